@@ -1,0 +1,76 @@
+-- Conversion paths: every deduplicated conversion with its user's touches in the 60 days before it.
+with cleaned as (
+    select * exclude (event_type, has_conversion, has_impression, has_click, conversion_count_type),
+        lower(trim(event_type)) as event_type,
+        coalesce(has_conversion, lower(trim(event_type)) = 'conversion') as has_conversion,
+        coalesce(has_impression, lower(trim(event_type)) = 'impression') as has_impression,
+        coalesce(has_click, lower(trim(event_type)) = 'click') as has_click,
+        coalesce(lower(trim(conversion_count_type)), 'multiple') as conversion_count_type
+    from (select distinct * from marketing_events)
+    where event_at is not null and not coalesce(is_test_event, false)
+),
+conv as (
+    select *, coalesce(conversion_event_id, event_id) as conv_id,
+        row_number() over (partition by anonymous_user_id, conversion_tracker_id,
+            coalesce(order_id, conversion_event_id, event_id) order by event_at, event_id) as conversion_rank
+    from cleaned where has_conversion
+),
+kept as (
+    select conv_id as conversion_event_id, anonymous_user_id, conversion_tracker_id, campaign_id,
+        event_at as conversion_at, max(coalesce(conversion_value, 0)) as conversion_value
+    from conv where conversion_count_type <> 'once' or conversion_rank = 1
+    group by all
+),
+touches as (select * from cleaned where has_impression or has_click),
+rolled as (
+    select k.conversion_event_id, k.anonymous_user_id, k.conversion_tracker_id, k.campaign_id, k.conversion_at,
+        k.conversion_value,
+        min(case when t.has_impression then t.event_at end) as first_impression_at,
+        max(case when t.has_impression then t.event_at end) as last_impression_at,
+        min(case when t.has_click then t.event_at end) as first_click_at,
+        max(case when t.has_click then t.event_at end) as last_click_at,
+        count(distinct case when t.has_impression then t.event_id end) as impression_touch_count,
+        count(distinct case when t.has_click then t.event_id end) as click_touch_count,
+        count(distinct t.campaign_id) as touched_campaign_count,
+        count(distinct t.creative_id) as touched_creative_count,
+        coalesce(sum(coalesce(t.cost_micros, 0)), 0) / 1e6 as pre_conversion_media_cost,
+        string_agg(distinct coalesce(trim(t.supply_inventory_type), 'Unknown'), ' / '
+            order by coalesce(trim(t.supply_inventory_type), 'Unknown')) as supply_inventory_type_list,
+        string_agg(distinct coalesce(trim(t.device_type), 'Unknown'), ' / '
+            order by coalesce(trim(t.device_type), 'Unknown')) as device_type_list
+    from kept k left join touches t
+        on t.anonymous_user_id = k.anonymous_user_id
+        and t.event_at <= k.conversion_at and t.event_at >= k.conversion_at - interval 60 day
+    group by all
+),
+camp as (
+    select cast(campaign_id as varchar) as campaign_id, coalesce(trim(campaign_name), 'Unnamed Campaign') as campaign_name,
+        coalesce(cast(account_id as varchar), 'No Account') as account_id,
+        coalesce(trim(channel), 'Unknown') as channel, coalesce(trim(campaign_type), 'Unknown') as campaign_type,
+        coalesce(trim(status), 'Unknown') as campaign_status, coalesce(trim(primary_goal), 'No Goal') as primary_goal
+    from ad_campaigns where not coalesce(is_deleted, false)
+)
+select r.conversion_event_id, r.anonymous_user_id, r.conversion_tracker_id, r.campaign_id,
+    coalesce(c.campaign_name, 'Unknown Campaign') as campaign_name, coalesce(c.account_id, 'No Account') as account_id,
+    coalesce(c.channel, 'Unknown') as channel, coalesce(c.campaign_type, 'Unknown') as campaign_type,
+    coalesce(c.primary_goal, 'No Goal') as primary_goal, coalesce(c.campaign_status, 'Unknown') as campaign_status,
+    r.conversion_at, cast(r.conversion_at as date) as conversion_date, r.conversion_value,
+    first_impression_at, last_impression_at, first_click_at, last_click_at,
+    (epoch_us(r.conversion_at) - epoch_us(first_impression_at)) // 3600000000 as hours_from_first_impression_to_conversion,
+    (epoch_us(r.conversion_at) - epoch_us(first_click_at)) // 3600000000 as hours_from_first_click_to_conversion,
+    case when first_impression_at is null then 'No prior impression'
+        when (epoch_us(r.conversion_at) - epoch_us(first_impression_at)) // 3600000000 < 24 then '< 1 day'
+        when (epoch_us(r.conversion_at) - epoch_us(first_impression_at)) // 86400000000 <= 5 then '1-5 days'
+        when (epoch_us(r.conversion_at) - epoch_us(first_impression_at)) // 86400000000 <= 10 then '6-10 days'
+        when (epoch_us(r.conversion_at) - epoch_us(first_impression_at)) // 86400000000 <= 20 then '11-20 days'
+        when (epoch_us(r.conversion_at) - epoch_us(first_impression_at)) // 86400000000 <= 30 then '21-30 days'
+        else '> 30 days' end as impression_to_conversion_bucket,
+    case when click_touch_count > 0 then 'Click path' when impression_touch_count > 0 then 'View path'
+        else 'Conversion only' end as conversion_path_type,
+    impression_touch_count > 0 as has_impression_before_conversion,
+    click_touch_count > 0 as has_click_before_conversion,
+    cast(impression_touch_count as bigint) as impression_touch_count, cast(click_touch_count as bigint) as click_touch_count,
+    cast(touched_campaign_count as bigint) as touched_campaign_count,
+    cast(touched_creative_count as bigint) as touched_creative_count,
+    pre_conversion_media_cost, supply_inventory_type_list, device_type_list
+from rolled r left join camp c on c.campaign_id = r.campaign_id

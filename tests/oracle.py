@@ -1,0 +1,49 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+from collections import Counter
+from pathlib import Path
+
+import duckdb
+
+from adsentry.sources.tables import SCHEMAS, table_path
+
+SQL_DIR = Path(__file__).resolve().parent.parent / "adsentry" / "plans"
+
+
+def duckdb_rows(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for name in SCHEMAS:
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{table_path(data_dir, name)}')")
+    rel = con.sql(sql)
+    return rel.columns, rel.fetchall()
+
+
+def _norm(v, digits: int):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "NaN"
+        return round(v, digits)
+    if isinstance(v, dt.datetime):
+        return v.replace(tzinfo=None)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x, digits) for x in v)
+    return v
+
+
+def compare(spark_df, data_dir: str, sql: str, ignore: tuple[str, ...] = (), digits: int = 6) -> None:
+    cols, rows = duckdb_rows(data_dir, sql)
+    keep = [c for c in cols if c not in ignore]
+    srows = spark_df.select(*keep).collect()
+    idx = [cols.index(c) for c in keep]
+    want = Counter(tuple(_norm(r[i], digits) for i in idx) for r in rows)
+    got = Counter(tuple(_norm(v, digits) for v in r) for r in srows)
+    missing, extra = want - got, got - want
+    assert not missing and not extra, (
+        f"{sum(missing.values())} rows missing, {sum(extra.values())} extra;"
+        f" e.g. missing {list(missing)[:2]} extra {list(extra)[:2]}"
+    )
