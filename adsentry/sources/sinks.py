@@ -67,7 +67,8 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
-def write_single_psv_gzip(df: DataFrame, folder: str, file_name: str) -> str:
+def write_single_psv_gzip(df: DataFrame, folder: str, file_name: str,
+                          timestamp_format: str = "yyyy-MM-dd HH:mm:ss.SSSSSS") -> str:
     """One gzip pipe-separated file with a header, named `file_name` inside `folder`.
 
     The data is written by one task (a single file cannot be split) into a
@@ -82,6 +83,7 @@ def write_single_psv_gzip(df: DataFrame, folder: str, file_name: str) -> str:
         .option("sep", "|")
         .option("header", True)
         .option("compression", "gzip")
+        .option("timestampNTZFormat", timestamp_format)
         .csv(staging)
     )
     parts = [p for p in list_files(spark, staging) if p.rsplit("/", 1)[-1].startswith("part-")]
