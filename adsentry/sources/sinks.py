@@ -19,10 +19,15 @@ def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def replace_partitions(df: DataFrame, path: str, partition_cols: list[str]) -> DataFrame:
-    """Idempotent load: the partitions present in `df` are replaced, all others kept."""
+def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], cluster: bool = False) -> DataFrame:
+    """Idempotent load: the partitions present in `df` are replaced, all others kept.
+
+    `cluster` shuffles rows by the partition columns first, so each partition is
+    written as one file; use it only for outputs whose partitions are small.
+    """
+    out = df.repartition(*partition_cols) if cluster else df
     (
-        df.write.mode("overwrite")
+        out.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(*partition_cols)
         .parquet(path)
