@@ -8,6 +8,7 @@ from collections import Counter
 from pathlib import Path
 
 import duckdb
+import importlib
 
 from adsentry.sources.tables import SCHEMAS, table_path
 
@@ -38,6 +39,7 @@ def _norm(v, digits: int):
 def compare(spark_df, data_dir: str, sql: str, ignore: tuple[str, ...] = (), digits: int = 6) -> None:
     cols, rows = duckdb_rows(data_dir, sql)
     keep = [c for c in cols if c not in ignore]
+    assert [c for c in spark_df.columns if c not in ignore] == keep, (spark_df.columns, keep)
     srows = spark_df.select(*keep).collect()
     idx = [cols.index(c) for c in keep]
     want = Counter(tuple(_norm(r[i], digits) for i in idx) for r in rows)
@@ -47,3 +49,16 @@ def compare(spark_df, data_dir: str, sql: str, ignore: tuple[str, ...] = (), dig
         f"{sum(missing.values())} rows missing, {sum(extra.values())} extra;"
         f" e.g. missing {list(missing)[:2]} extra {list(extra)[:2]}"
     )
+
+
+def oracle_cases() -> list[tuple[str, str, str]]:
+    """(query name, plan module, SQL module) for every SQL constant named after a job."""
+    cases = []
+    for sql_file in sorted(SQL_DIR.glob("*_sql.py")):
+        area = sql_file.stem[: -len("_sql")]
+        plan = importlib.import_module(f"adsentry.plans.{area}")
+        sql_mod = importlib.import_module(f"adsentry.plans.{sql_file.stem}")
+        for name in dir(sql_mod):
+            if name.isupper() and callable(getattr(plan, name.lower(), None)):
+                cases.append((name.lower(), f"adsentry.plans.{area}", f"adsentry.plans.{sql_file.stem}"))
+    return cases
