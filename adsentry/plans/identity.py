@@ -11,7 +11,7 @@ from adsentry.functions.zones import account_zones, to_local, with_zone
 from adsentry.operators import enrich
 from adsentry.operators import identity as idn
 from adsentry.session import run_dir
-from adsentry.sources.sinks import write_single_psv_gzip
+from adsentry.sources.sinks import READ_EXACT, write_single_psv_gzip
 from adsentry.sources.tables import Tables
 
 STITCH_COLUMNS = ["auction_id", "advertiser_id", "campaign_id", "request_duid_sha256", "most_associated_duid_sha256"]
@@ -150,6 +150,7 @@ def identity_export(spark: SparkSession, data_dir: str, output: str | None = Non
         .option("sep", "|")
         .option("header", True)
         .option("timestampNTZFormat", FILE_TIME_FORMAT)
+        .options(**READ_EXACT)
         .csv(target)
     )
 

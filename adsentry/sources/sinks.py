@@ -11,6 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BOM = "\ufeff"
+# Spark's CSV writer trims values unless told otherwise; delivered text keeps its spaces.
+KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Read back with a NUL null marker: an empty field is NULL and a quoted "" stays an empty string.
+READ_EXACT = {**KEEP_SPACES, "nullValue": "\u0000"}
 
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
@@ -43,11 +47,11 @@ def write_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = F
         out = out.withColumnRenamed(first, BOM + first)
     if single_file:
         out = out.repartition(1)
-    out.write.mode("overwrite").option("header", True).option("escape", '"').csv(path)
+    out.write.mode("overwrite").option("header", True).option("escape", '"').options(**KEEP_SPACES).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, bom: bool = False, **options) -> DataFrame:
-    reader = spark.read.option("header", True).option("escape", '"')
+    reader = spark.read.option("header", True).option("escape", '"').options(**READ_EXACT)
     for key, value in options.items():
         reader = reader.option(key, value)
     df = reader.schema(schema).csv(path)
@@ -89,6 +93,7 @@ def write_single_psv_gzip(df: DataFrame, folder: str, file_name: str,
         .option("header", True)
         .option("compression", "gzip")
         .option("timestampNTZFormat", timestamp_format)
+        .options(**KEEP_SPACES)
         .csv(staging)
     )
     parts = [p for p in list_files(spark, staging) if p.rsplit("/", 1)[-1].startswith("part-")]
