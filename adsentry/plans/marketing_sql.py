@@ -1,5 +1,7 @@
 """DuckDB SQL stating the results of the conversion-path and delivery-quality jobs, used to test them."""
 
+from adsentry.operators.delivery import REPORT_COLUMNS as REPORT_ORDER
+
 CLEANED_EVENTS_CTE = """
 cleaned as (
     select * exclude (event_type, has_conversion, has_impression, has_click, conversion_count_type),
@@ -207,9 +209,11 @@ report as (
     from flagged
 )"""
 
+REPORT_COLUMNS = ", ".join(c for c in REPORT_ORDER if c != "updated_timestamp")
+
 CAMPAIGN_DELIVERY_QUALITY = f"""
 with {REPORT_CTE}
-select * from report
+select {REPORT_COLUMNS} from report
 """
 
 DELIVERY_HEALTH_SCORE = f"""
