@@ -72,6 +72,24 @@ def person_reach_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
     return idn.person_reach_frequency(idn.stitch(won, _persons(t)))
 
 
+def person_frequency_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cross-device frequency per line item: persons reached and persons with at least k impressions.
+
+    Impressions are counted per matched person instead of per user id, so a
+    person seen on several devices is one member of the reach; rows without a
+    person are left out.
+    """
+    from adsentry.operators import reach as rf
+
+    t = Tables(spark, data_dir)
+    won = rf.won_rows(t.auction_log.select(*STITCH_COLUMNS, "line_item_id", "has_won"))
+    stitched = idn.stitch(won, _persons(t)).filter(F.col("matched_luid").isNotNull())
+    per_person = stitched.groupBy(F.col("line_item_id").alias("cg_id"), F.col("matched_luid").alias("luid")).agg(
+        F.sum("has_won").cast("bigint").alias("imps"))
+    out = rf.frequency_cumulative(per_person)
+    return out.withColumnRenamed("reach", "people").withColumnRenamed("avg_imp_per_user", "avg_imp_per_person")
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons grouped into clusters that share devices, directly or through chains."""
     return idn.identity_clusters(_snapshot(Tables(spark, data_dir)))

@@ -154,3 +154,14 @@ devices as (
 select l.luid, l.cluster_id, p.cluster_people, cast(coalesce(d.cluster_devices, 0) as bigint) as cluster_devices
 from labels l join people p using (cluster_id) left join devices d using (cluster_id)
 """
+
+PERSON_FREQUENCY_CUMULATIVE = f"""
+with {EDGES_CTE},
+per_person as (
+    select line_item_id as cg_id, matched_luid, cast(sum(has_won) as bigint) as imps
+    from stitched where has_won > 0 and matched_luid is not null group by all
+)
+select cg_id, count(*) as people, sum(imps) / count(*) as avg_imp_per_person, cast(sum(imps) as bigint) as impressions,
+    {", ".join(f"cast(count(*) filter (where imps >= {k}) as bigint) as freq_{k}_plus" for k in range(1, 51))}
+from per_person group by cg_id
+"""
