@@ -70,18 +70,29 @@ def frequency_cumulative(spark: SparkSession, data_dir: str) -> DataFrame:
     return _cumulative(t, rf.user_frequency(_won(t)))
 
 
-def frequency_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact-count (Nx) frequency distribution per line item."""
+def frequency_exact(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Exact-count (Nx) frequency distribution per line item.
+
+    The per-user counts are stored once: one small action reads the observed
+    counts (the pivot columns) and the pivot reads the same stored table.
+    """
     t = Tables(spark, data_dir)
-    uf = rf.user_frequency(_won(t))
+    uf = write_table(rf.user_frequency(_won(t)), output or f"{run_dir(spark, 'frequency_exact')}/user_frequency")
     out = rf.with_cg_name(rf.frequency_exact(uf, rf.observed_counts(uf)), _names(t))
     return out.select("cg_id", "cg_name", *[c for c in out.columns if c not in ("cg_id", "cg_name")])
 
 
-def frequency_trailing(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
-    """Cumulative distribution over the trailing `days` local days before the latest delivery day."""
+def frequency_trailing(spark: SparkSession, data_dir: str, days: int = 7, output: str | None = None) -> DataFrame:
+    """Cumulative distribution over the trailing `days` local days before the latest delivery day.
+
+    The log is read once, into per-(line item, user, local day) totals; the
+    latest day and the trailing distribution both come from those totals.
+    """
     t = Tables(spark, data_dir)
-    trailing = rf.trailing_window(_won_local(t), days)
+    daily = _won_local(t).groupBy(F.col("line_item_id").alias("cg_id"), "uniq_imp_id", "local_date").agg(
+        F.sum("has_won").alias("has_won"))
+    daily = write_table(daily, output or f"{run_dir(spark, 'frequency_trailing')}/daily_user_totals")
+    trailing = rf.trailing_window(daily, days)
     return _cumulative(t, rf.user_frequency(trailing))
 
 

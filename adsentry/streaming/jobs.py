@@ -154,6 +154,8 @@ def start_stitched_log(spark: SparkSession, data_dir: str, target: str, checkpoi
 # ------------------------------------------------------- conversion dedupe
 
 GROUP_KEY = "_group_key"
+BUCKET = "_bucket"
+STORE_BUCKETS = 64
 
 
 def _conversion_rows(events: DataFrame) -> DataFrame:
@@ -169,28 +171,33 @@ def _conversion_rows(events: DataFrame) -> DataFrame:
     )
     conv_id = F.coalesce("conversion_event_id", "event_id")
     key = F.to_json(F.array(F.col("anonymous_user_id"), F.col("conversion_tracker_id"), F.coalesce("order_id", conv_id)))
-    return cleaned.withColumn(GROUP_KEY, F.xxhash64(key)).withColumn("_group_text", key)
+    return (
+        cleaned.withColumn(GROUP_KEY, F.xxhash64(key))
+        .withColumn("_group_text", key)
+        .withColumn(BUCKET, F.pmod(F.col(GROUP_KEY), F.lit(STORE_BUCKETS)).cast("int"))
+    )
 
 
 def start_conversion_dedupe(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
                             options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Keeps deduplicated conversions current as events arrive, late ones included.
 
-    Each micro-batch appends its cleaned conversions to a store (by batch id),
-    re-ranks only the groups it touched from the store, and writes those
-    groups' kept rows under its batch id; a group's latest batch replaces
-    whatever was kept for it before.
+    Each micro-batch appends its cleaned conversions to a store (by batch id
+    and hash bucket of the dedupe group), re-ranks only the groups it touched,
+    reading only their buckets, and writes those groups' kept rows under its
+    batch id; a group's latest batch replaces whatever was kept for it before.
     """
     store = f"{target}/store"
     kept = f"{target}/kept"
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = _conversion_rows(batch)
-        _write_batch(rows, store, batch_id)
+        _write_batch(rows, store, batch_id, [BUCKET])
         touched = rows.select(GROUP_KEY, "_group_text").distinct()
-        history = spark.read.parquet(store).filter(F.col(BATCH) <= batch_id)
+        buckets = [r[0] for r in rows.select(BUCKET).distinct().collect()]
+        history = spark.read.parquet(store).filter((F.col(BATCH) <= batch_id) & F.col(BUCKET).isin(buckets))
         history = history.join(touched, [GROUP_KEY, "_group_text"], "left_semi").dropDuplicates(["event_id"])
-        regrouped = pth.deduped_conversions(history.drop(BATCH)).join(
+        regrouped = pth.deduped_conversions(history.drop(BATCH, BUCKET)).join(
             history.select(F.col("event_id").alias("source_event_id"), GROUP_KEY, "_group_text"), "source_event_id"
         )
         marker = touched.withColumn("source_event_id", F.lit(None).cast("string"))
