@@ -55,11 +55,17 @@ def whole_days(start: str | Column, end: str | Column) -> Column:
 
 
 def floor_days(start: str | Column, end: str | Column) -> Column:
-    """Days from start to end, rounded down (also for negative spans)."""
-    micros = F.unix_micros(col(end).cast("timestamp")) - F.unix_micros(col(start).cast("timestamp"))
+    """Days from start to end, rounded down (also for negative spans); zone-less, so no daylight shifts."""
+    micros = F.timestamp_diff("MICROSECOND", col(start), col(end))
     return F.floor(micros / F.lit(86_400 * MICROS)).cast("bigint")
 
 
+def epoch_micros_to_timestamp(c: str | Column) -> Column:
+    """Zone-less timestamp of an epoch-microsecond count, independent of the session zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", col(c).cast("long"), epoch)
+
+
 def sorted_join(values: str | Column, sep: str = " / ") -> Column:
     """Distinct values of an array in code-point order, joined by sep."""
     return F.array_join(F.array_sort(F.array_distinct(col(values))), sep)

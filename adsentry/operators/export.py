@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adsentry.functions.exprs import micros_to_units
+from adsentry.functions.exprs import epoch_micros_to_timestamp, micros_to_units
 from adsentry.functions.zones import coarse_utc_filter, local_days_filter, local_time_columns, with_zone
 from adsentry.operators.privacy import DEFAULT_POLICY, PrivacyPolicy, apply_privacy
 
@@ -146,7 +146,7 @@ def _parsed(field: T.StructField) -> Column | None:
     if isinstance(field.dataType, T.StringType):
         return c.try_cast("timestamp_ntz")
     if isinstance(field.dataType, (T.LongType, T.IntegerType, T.ShortType)):
-        return F.timestamp_micros(c.cast("long")).cast("timestamp_ntz")
+        return epoch_micros_to_timestamp(c)
     return None
 
 

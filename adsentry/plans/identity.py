@@ -158,7 +158,7 @@ def identity_export(spark: SparkSession, data_dir: str, output: str | None = Non
     """The partner's 17-column event file: one gzip pipe-separated file named by its last day."""
     folder = output or run_dir(spark, "identity_export")
     staged = f"{folder}/_rows"
-    _partner_layout(_export_rows(Tables(spark, data_dir))).write.mode("overwrite").parquet(staged)
+    _partner_layout(_export_rows(Tables(spark, data_dir))).write.mode("errorifexists").parquet(staged)
     rows = spark.read.parquet(staged)
     last_day = rows.agg(F.max(F.col("timestamp").cast("date"))).first()[0]
     name = f"{last_day:%Y%m%d}.psv.gz" if last_day else "empty.psv.gz"

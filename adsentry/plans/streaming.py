@@ -20,7 +20,7 @@ def _folders(spark: SparkSession, job: str) -> tuple[str, str]:
 def streaming_log_totals(spark: SparkSession, data_dir: str, options: StreamOptions = StreamOptions()) -> DataFrame:
     """Per-day, per-shard, per-account log totals maintained as log rows arrive."""
     target, checkpoint = _folders(spark, "streaming_log_totals")
-    jobs._finish(jobs.start_log_totals(spark, data_dir, target, checkpoint, options))
+    jobs.await_completion(jobs.start_log_totals(spark, data_dir, target, checkpoint, options))
     return jobs.read_log_totals(spark, target)
 
 
@@ -28,7 +28,7 @@ def streaming_masked_export(spark: SparkSession, data_dir: str, options: StreamO
                             ) -> DataFrame:
     """Privacy-masked log rows delivered continuously to a folder partitioned by log_date."""
     target, checkpoint = _folders(spark, "streaming_masked_export")
-    jobs._finish(jobs.start_masked_export(spark, data_dir, target, checkpoint, options))
+    jobs.await_completion(jobs.start_masked_export(spark, data_dir, target, checkpoint, options))
     columns = apply_privacy(Tables(spark, data_dir).auction_log, need_latlong=True).columns
     return jobs.read_masked_export(spark, target, columns)
 
@@ -39,7 +39,7 @@ def streaming_stitched_log(spark: SparkSession, data_dir: str, options: StreamOp
     target, checkpoint = _folders(spark, "streaming_stitched_log")
     t = Tables(spark, data_dir)
     persons = idn.device_person(idn.identity_edges(idn.latest_snapshot(t.identity_graph), t.auction_log))
-    jobs._finish(jobs.start_stitched_log(spark, data_dir, target, checkpoint, persons, options))
+    jobs.await_completion(jobs.start_stitched_log(spark, data_dir, target, checkpoint, persons, options))
     return spark.read.parquet(target)
 
 
@@ -47,7 +47,7 @@ def streaming_conversion_dedupe(spark: SparkSession, data_dir: str, options: Str
                                 ) -> DataFrame:
     """Deduplicated single-count conversions maintained as staged events arrive."""
     target, checkpoint = _folders(spark, "streaming_conversion_dedupe")
-    jobs._finish(jobs.start_conversion_dedupe(spark, data_dir, target, checkpoint, options))
+    jobs.await_completion(jobs.start_conversion_dedupe(spark, data_dir, target, checkpoint, options))
     return jobs.read_conversion_dedupe(spark, target)
 
 
@@ -55,5 +55,5 @@ def streaming_campaign_day_counts(spark: SparkSession, data_dir: str, options: S
                                   ) -> DataFrame:
     """Campaign-day delivery counts from staged events, leaving out events over two days late."""
     target, checkpoint = _folders(spark, "streaming_campaign_day_counts")
-    jobs._finish(jobs.start_campaign_day_counts(spark, data_dir, target, checkpoint, options))
+    jobs.await_completion(jobs.start_campaign_day_counts(spark, data_dir, target, checkpoint, options))
     return jobs.read_campaign_day_counts(spark, target)

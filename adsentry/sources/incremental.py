@@ -4,7 +4,8 @@ A destination holds the delivered rows partitioned by local delivery day and a
 small manifest of completed loads. A run on day D probes the manifest, loads
 every day from the day after the latest delivered one (or from the request's
 start day on a first run or a repull) through D - 1, replaces those days'
-partitions, archives the delivery as CSV named by its date range, and only
+partitions, archives the delivery as CSV named by its date range (with a unique suffix, so
+no earlier archive is replaced), and only
 then records the load in the manifest. A run that dies before the manifest
 write is simply redone by the next run, which replaces the same partitions,
 so no day is duplicated or lost.
@@ -13,6 +14,7 @@ so no day is duplicated or lost.
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -71,7 +73,8 @@ def run_daily_load(
     archived = spark.read.parquet(f"{destination}/data").filter(
         (F.col(DAY_COLUMN) >= F.lit(first_day)) & (F.col(DAY_COLUMN) <= F.lit(last_day))
     )
-    write_csv(archived.drop(DAY_COLUMN), f"{destination}/_archive/{first_day:%Y%m%d}_{last_day:%Y%m%d}")
+    archive = f"{destination}/_archive/{first_day:%Y%m%d}_{last_day:%Y%m%d}-{uuid.uuid4().hex[:8]}"
+    write_csv(archived.drop(DAY_COLUMN), archive)
     manifest = spark.createDataFrame(
         [(run_day, first_day, last_day, repull)], "run_day date, first_day date, last_day date, repull boolean"
     )

@@ -17,8 +17,11 @@ KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "
 READ_EXACT = {**KEEP_SPACES, "nullValue": "\u0000"}
 
 
-def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> DataFrame:
-    """Store a result as a Parquet table (the next job reads it instead of recomputing)."""
+def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
+    """Store a result as a Parquet table (the next job reads it instead of recomputing).
+
+    By default the path must not exist yet, so nothing already stored is replaced.
+    """
     df.write.mode(mode).parquet(path)
     return df.sparkSession.read.parquet(path)
 
@@ -39,7 +42,8 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], clus
     return df.sparkSession.read.parquet(path)
 
 
-def write_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = False) -> None:
+def write_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = False,
+              mode: str = "errorifexists") -> None:
     """CSV with a header; `bom` starts each file with a UTF-8 byte-order mark."""
     out = df
     if bom:
@@ -47,7 +51,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = F
         out = out.withColumnRenamed(first, BOM + first)
     if single_file:
         out = out.repartition(1)
-    out.write.mode("overwrite").option("header", True).option("escape", '"').options(**KEEP_SPACES).csv(path)
+    out.write.mode(mode).option("header", True).option("escape", '"').options(**KEEP_SPACES).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, bom: bool = False, **options) -> DataFrame:
@@ -58,21 +62,21 @@ def read_csv(spark: SparkSession, path: str, schema: T.StructType, bom: bool = F
     return df
 
 
-def _hadoop_fs(spark: SparkSession, path: str):
+def hadoop_fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath, jvm
 
 
 def list_files(spark: SparkSession, path: str) -> list[str]:
-    fs, hpath, _ = _hadoop_fs(spark, path)
+    fs, hpath, _ = hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return []
     return [s.getPath().toString() for s in fs.listStatus(hpath)]
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath, _ = _hadoop_fs(spark, path)
+    fs, hpath, _ = hadoop_fs(spark, path)
     return bool(fs.exists(hpath))
 
 
@@ -88,7 +92,7 @@ def write_single_psv_gzip(df: DataFrame, folder: str, file_name: str,
     staging = f"{folder}/_staging"
     (
         df.repartition(1)
-        .write.mode("overwrite")
+        .write.mode("errorifexists")
         .option("sep", "|")
         .option("header", True)
         .option("compression", "gzip")
@@ -99,7 +103,7 @@ def write_single_psv_gzip(df: DataFrame, folder: str, file_name: str,
     parts = [p for p in list_files(spark, staging) if p.rsplit("/", 1)[-1].startswith("part-")]
     if len(parts) != 1:
         raise RuntimeError(f"expected exactly one data file, found {len(parts)}")
-    fs, _, jvm = _hadoop_fs(spark, folder)
+    fs, _, jvm = hadoop_fs(spark, folder)
     target = f"{folder}/{file_name}"
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(parts[0]), jvm.org.apache.hadoop.fs.Path(target)):
         raise RuntimeError(f"could not move the data file to {target}")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adsentry.sources.sinks import READ_EXACT, _hadoop_fs
+from adsentry.sources.sinks import READ_EXACT, hadoop_fs
 
 SNAPSHOT_LEVELS = ("year", "month", "day", "hour")
 
@@ -20,7 +20,7 @@ CROSSWALK_FILE_SCHEMA = T.StructType([
 
 
 def _children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
-    fs, hpath, _ = _hadoop_fs(spark, path)
+    fs, hpath, _ = hadoop_fs(spark, path)
     if not fs.exists(hpath):
         return []
     return [(s.getPath().getName(), bool(s.isDirectory())) for s in fs.listStatus(hpath)]

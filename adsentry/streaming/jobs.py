@@ -23,7 +23,7 @@ from pyspark.sql.streaming import StreamingQuery
 from adsentry.operators import identity as idn
 from adsentry.operators import paths as pth
 from adsentry.operators.privacy import apply_privacy
-from adsentry.sources.sinks import _hadoop_fs, path_exists
+from adsentry.sources.sinks import hadoop_fs, path_exists
 from adsentry.sources.tables import SCHEMAS, table_path
 
 BATCH = "batch_id"
@@ -44,7 +44,7 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, options: StreamOp
     reader = spark.readStream.schema(SCHEMAS[name])
     if options.max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", options.max_files_per_trigger)
-    fs, hpath, _ = _hadoop_fs(spark, path)
+    fs, hpath, _ = hadoop_fs(spark, path)
     if fs.getFileStatus(hpath).isDirectory():
         return reader.parquet(path)
     folder, file_name = path.rsplit("/", 1)
@@ -57,7 +57,7 @@ def _run(writer, options: StreamOptions) -> StreamingQuery:
     return writer.start()
 
 
-def _finish(query: StreamingQuery) -> None:
+def await_completion(query: StreamingQuery) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()

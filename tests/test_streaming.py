@@ -33,11 +33,11 @@ def test_log_totals_resume_without_double_counting(spark, sf01, scratch):
     src = f"{scratch}/in"
     _split(spark, sf01, src, "auction_log", ["auction_id"], 3)
     target, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
-    jobs._finish(jobs.start_log_totals(spark, src, target, ckpt, ONE_FILE))
+    jobs.await_completion(jobs.start_log_totals(spark, src, target, ckpt, ONE_FILE))
     log = read_table(spark, sf01, "auction_log")
     log.limit(500).coalesce(1).write.mode("append").parquet(f"{src}/auction_log.parquet")
-    jobs._finish(jobs.start_log_totals(spark, src, target, ckpt, ONE_FILE))
-    jobs._finish(jobs.start_log_totals(spark, src, target, ckpt, ONE_FILE))
+    jobs.await_completion(jobs.start_log_totals(spark, src, target, ckpt, ONE_FILE))
+    jobs.await_completion(jobs.start_log_totals(spark, src, target, ckpt, ONE_FILE))
     both = read_table(spark, src, "auction_log")
     want = rc.log_totals(both).select(
         "log_date", "shard", "advertiser_id", F.col("log_cost").alias("cost"), F.col("log_imps").alias("imps"),
@@ -51,8 +51,8 @@ def test_masked_export_exactly_once(spark, sf01, scratch):
     src = f"{scratch}/in"
     _split(spark, sf01, src, "auction_log", ["request_time"], 2)
     target, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
-    jobs._finish(jobs.start_masked_export(spark, src, target, ckpt, ONE_FILE))
-    jobs._finish(jobs.start_masked_export(spark, src, target, ckpt, ONE_FILE))
+    jobs.await_completion(jobs.start_masked_export(spark, src, target, ckpt, ONE_FILE))
+    jobs.await_completion(jobs.start_masked_export(spark, src, target, ckpt, ONE_FILE))
     want = apply_privacy(read_table(spark, src, "auction_log"))
     got = jobs.read_masked_export(spark, target, want.columns)
     assert _rows(got) == _rows(want)
@@ -62,8 +62,8 @@ def test_conversion_dedupe_matches_batch_with_late_arrivals(spark, sf01, scratch
     src = f"{scratch}/in"
     _split(spark, sf01, src, "marketing_events", ["loaded_at", "event_id"], 4)
     target, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
-    jobs._finish(jobs.start_conversion_dedupe(spark, src, target, ckpt, ONE_FILE))
-    jobs._finish(jobs.start_conversion_dedupe(spark, src, target, ckpt, ONE_FILE))
+    jobs.await_completion(jobs.start_conversion_dedupe(spark, src, target, ckpt, ONE_FILE))
+    jobs.await_completion(jobs.start_conversion_dedupe(spark, src, target, ckpt, ONE_FILE))
     want = marketing.deduped_conversions(spark, src)
     assert _rows(jobs.read_conversion_dedupe(spark, target)) == _rows(want)
 
@@ -72,7 +72,7 @@ def test_campaign_day_counts_match_batch(spark, sf01, scratch):
     src = f"{scratch}/in"
     _split(spark, sf01, src, "marketing_events", ["loaded_at", "event_id"], 3)
     target, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
-    jobs._finish(jobs.start_campaign_day_counts(spark, src, target, ckpt, ONE_FILE))
+    jobs.await_completion(jobs.start_campaign_day_counts(spark, src, target, ckpt, ONE_FILE))
     got = jobs.read_campaign_day_counts(spark, target)
     from oracle import compare
     from adsentry.plans.streaming_sql import STREAMING_CAMPAIGN_DAY_COUNTS
