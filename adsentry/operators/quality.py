@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -149,12 +149,12 @@ def daily_row_counts(df: DataFrame, date_col: Column) -> DataFrame:
 
 def check_row_count_drop(history: DataFrame, table_name: str, threshold: float = 0.20) -> DataFrame:
     """Compares the two latest snapshots; fails when the count fell by more than threshold."""
-    ranked = history.withColumn(
-        "_recency", F.row_number().over(Window.orderBy(F.col("snapshot_date").desc()))
-    ).filter(F.col("_recency") <= 2)
-    both = ranked.agg(
-        F.max_by(F.struct("snapshot_date", "row_count"), "snapshot_date").alias("_cur"),
-        F.max(F.when(F.col("_recency") == 2, F.col("row_count"))).alias("_prev"),
+    newest = history.agg(F.max("snapshot_date").alias("_newest"))
+    marked = history.join(newest, history["snapshot_date"] == newest["_newest"], "left").withColumn(
+        "_is_newest", F.col("_newest").isNotNull())
+    both = marked.agg(
+        F.max(F.when(F.col("_is_newest"), F.struct("snapshot_date", "row_count"))).alias("_cur"),
+        F.max_by(F.col("row_count"), F.when(~F.col("_is_newest"), F.col("snapshot_date"))).alias("_prev"),
     )
     cur, previous = F.col("_cur.row_count"), F.col("_prev")
     drop = F.when(previous.isNull() | (previous == 0), F.lit(0.0)).otherwise((previous - cur) / previous)
