@@ -153,41 +153,83 @@ def ensure_checkpoint_dir(spark, folder: str) -> None:
         sc.setCheckpointDir(folder)
 
 
-def identity_clusters(snapshot: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _star_edges(snapshot: DataFrame) -> DataFrame:
+    """Undirected person-device edges as (a, b) over one node space, both directions.
+
+    Person nodes sort before device nodes ('0' + luid < '1' + duid), so the
+    smallest node of a component is its smallest person.
+    """
+    edges = graph_edges(snapshot).distinct()
+    person = F.concat(F.lit("0"), F.col("luid"))
+    device = F.concat(F.lit("1"), F.col("duid"))
+    one_way = edges.select(person.alias("a"), device.alias("b"))
+    return one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b")))
+
+
+def _large_star(edges: DataFrame) -> DataFrame:
+    """Each node's larger neighbours are re-linked to the smallest node of its neighbourhood."""
+    low = edges.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
+    out = edges.join(low, "a").filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
+    return _both_ways(out)
+
+
+def _small_star(edges: DataFrame) -> DataFrame:
+    """Each node and its smaller neighbours are re-linked to the smallest of them."""
+    smaller = edges.filter(F.col("b") < F.col("a"))
+    low = smaller.groupBy("a").agg(F.min("b").alias("m"))
+    linked = smaller.join(low, "a").select(F.col("b").alias("a"), "m").filter(F.col("a") != F.col("m"))
+    own = low.select("a", "m")
+    return _both_ways(linked.unionByName(own).select("a", F.col("m").alias("b")))
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    directed = edges.filter(F.col("a") != F.col("b"))
+    return directed.unionByName(directed.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+
+
+def identity_clusters(snapshot: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of the person-device graph; cluster_id is the smallest luid of each.
 
-    Min-label propagation: each round a device takes the smallest label of its
-    persons and each person the smallest label of its devices, both as
-    map-side-combined min aggregates. Rounds stop when no label changes; the
-    labels are checkpointed each round so the plan does not grow with the
-    number of rounds.
+    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
+    every component into a star around its smallest node in O(log^2 n) rounds,
+    each round a min-aggregate and a join over the edge list, so a device shared
+    by many persons is combined map-side and no pairs of persons are formed.
+    Edges are checkpointed each round so the plan does not grow, and the loop
+    stops when a round leaves the edge count unchanged and every edge touches
+    its component's smallest node.
     """
     spark = snapshot.sparkSession
     from adsentry.session import shared_dir
 
     ensure_checkpoint_dir(spark, f"{shared_dir(spark)}/checkpoints")
-    edges = graph_edges(snapshot).distinct().checkpoint()
-    labels = snapshot.select("luid").distinct().withColumn("label", F.col("luid")).checkpoint()
+    edges = _star_edges(snapshot).distinct().checkpoint()
     for _ in range(max_rounds):
-        dev = edges.join(labels, "luid").groupBy("duid").agg(F.min("label").alias("label"))
-        via_dev = edges.join(dev, "duid").select("luid", "label")
-        new = via_dev.unionByName(labels).groupBy("luid").agg(F.min("label").alias("label")).checkpoint()
-        changed = new.join(labels.withColumnRenamed("label", "old"), "luid").filter(
-            F.col("label") != F.col("old")
+        edges = _small_star(_large_star(edges)).checkpoint()
+        low = edges.groupBy("a").agg(F.min("b").alias("m"))
+        unsettled = edges.join(low, "a").filter(
+            (F.col("b") < F.col("a")) & (F.col("b") != F.col("m"))
         ).limit(1).count()
-        labels = new
-        if changed == 0:
+        centres_linked = edges.filter(F.col("a") > F.col("b")).select(F.col("b").alias("c")).distinct()
+        chained = centres_linked.join(edges.filter(F.col("b") < F.col("a")), F.col("c") == F.col("a")).limit(1).count()
+        if unsettled == 0 and chained == 0:
             break
     else:
         raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
-    people = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_people"))
-    devices = edges.join(labels, "luid").groupBy("label").agg(F.count_distinct("duid").alias("cluster_devices"))
+    persons = snapshot.select("luid").distinct()
+    leaf = edges.filter(F.col("a") > F.col("b")).select(F.col("a").alias("node"), F.col("b").alias("root"))
+    nodes = persons.select(F.concat(F.lit("0"), F.col("luid")).alias("node"), "luid")
+    labelled = nodes.join(leaf, "node", "left").select(
+        "luid", F.coalesce("root", "node").alias("root"))
+    device_nodes = _star_edges(snapshot).filter(F.col("a").startswith("1")).select(
+        F.col("a").alias("node")).distinct()
+    device_roots = device_nodes.join(leaf, "node").groupBy("root").agg(F.count(F.lit(1)).alias("cluster_devices"))
+    people = labelled.groupBy("root").agg(F.count(F.lit(1)).alias("cluster_people"))
     return (
-        labels.join(people, "label")
-        .join(devices, "label", "left")
+        labelled.join(people, "root")
+        .join(device_roots, "root", "left")
         .select(
             "luid",
-            F.col("label").alias("cluster_id"),
+            F.expr("substring(root, 2)").alias("cluster_id"),
             "cluster_people",
             F.coalesce("cluster_devices", F.lit(0)).cast("bigint").alias("cluster_devices"),
         )

@@ -67,6 +67,17 @@ def test_clusters_follow_chains(spark):
     assert got["z"] == ("z", 1, 1) and got["lonely"] == ("lonely", 1, 0)
 
 
+def test_long_chains_and_hubs(spark):
+    chain = [(f"p{i:03d}", [f"d{i}", f"d{i + 1}"]) for i in range(60)]
+    hub = [(f"q{i:03d}", ["hub", f"own{i}"]) for i in range(30)]
+    graph = _graph(spark, chain + hub + [("solo", ["x", "x"])])
+    got = {r.luid: (r.cluster_id, r.cluster_people, r.cluster_devices)
+           for r in idn.identity_clusters(graph).collect()}
+    assert {got[f"p{i:03d}"] for i in range(60)} == {("p000", 60, 61)}
+    assert {got[f"q{i:03d}"] for i in range(30)} == {("q000", 30, 31)}
+    assert got["solo"] == ("solo", 1, 1)
+
+
 def test_crosswalk_file_round_trip(spark, scratch):
     import gzip
     import os
