@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from adsentry.operators import identity as idn
 from adsentry.operators.privacy import apply_privacy
 from adsentry.session import run_dir
+from adsentry.sources.sinks import write_table
 from adsentry.sources.tables import Tables
 from adsentry.streaming import jobs
 from adsentry.streaming.jobs import StreamOptions
@@ -38,7 +39,10 @@ def streaming_stitched_log(spark: SparkSession, data_dir: str, options: StreamOp
     """Log rows stitched to persons as they arrive, against the newest graph snapshot."""
     target, checkpoint = _folders(spark, "streaming_stitched_log")
     t = Tables(spark, data_dir)
-    persons = idn.device_person(idn.identity_edges(idn.latest_snapshot(t.identity_graph), t.auction_log))
+    # A device's person depends only on the graph, so the picks of every device in the newest snapshot
+    # are stored once and every micro-batch joins the stored table instead of re-deriving it.
+    edges = idn.graph_edges(idn.latest_snapshot(t.identity_graph)).distinct()
+    persons = write_table(idn.device_person(edges), f"{target}_persons")
     jobs.await_completion(jobs.start_stitched_log(spark, data_dir, target, checkpoint, persons, options))
     return spark.read.parquet(target)
 
