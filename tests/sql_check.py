@@ -58,7 +58,7 @@ def compare(spark_df, data_dir: str, sql: str, ignore: tuple[str, ...] = (), dig
     )
 
 
-def oracle_cases() -> list[tuple[str, str, str]]:
+def sql_cases() -> list[tuple[str, str, str]]:
     """(query name, plan module, SQL module) for every SQL constant named after a job."""
     cases = []
     for sql_file in sorted(SQL_DIR.glob("*_sql.py")):

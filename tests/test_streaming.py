@@ -74,7 +74,7 @@ def test_campaign_day_counts_match_batch(spark, sf01, scratch):
     target, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
     jobs.await_completion(jobs.start_campaign_day_counts(spark, src, target, ckpt, ONE_FILE))
     got = jobs.read_campaign_day_counts(spark, target)
-    from oracle import compare
+    from sql_check import compare
     from adsentry.plans.streaming_sql import STREAMING_CAMPAIGN_DAY_COUNTS
 
     compare(got, src.removeprefix("file:"), STREAMING_CAMPAIGN_DAY_COUNTS)
