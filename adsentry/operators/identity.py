@@ -9,7 +9,7 @@ device shared by many people does not land whole in one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from adsentry.functions.exprs import md5_pick_key, safe_div
@@ -68,12 +68,24 @@ def device_person(edges: DataFrame, seed: str = PICK_SEED) -> DataFrame:
     return edges.groupBy("duid").agg(best.alias("b")).select("duid", F.col("b.luid").alias("luid"))
 
 
-def stitch(log: DataFrame, persons: DataFrame) -> DataFrame:
+def spread_missing_keys(key: Column, salt: Column) -> Column:
+    """A join key that leaves real keys alone and gives NULL or blank ones a per-row value that can never
+    match (it starts with a NUL character), so rows without a key spread over all shuffle partitions instead
+    of piling into one."""
+    missing = key.isNull() | (F.trim(key) == "")
+    return F.when(missing, F.concat(F.lit("\u0000"), F.xxhash64(salt).cast("string"))).otherwise(key)
+
+
+def stitch(log: DataFrame, persons: DataFrame, salt: str = "auction_id") -> DataFrame:
     """Adds matched_luid (request device first, then the most-associated device) and its source column."""
     req = persons.select(F.col("duid").alias("_req_duid"), F.col("luid").alias("_req_luid"))
     assoc = persons.select(F.col("duid").alias("_as_duid"), F.col("luid").alias("_as_luid"))
-    out = log.join(req, log["request_duid_sha256"] == req["_req_duid"], "left")
-    out = out.join(assoc, out["most_associated_duid_sha256"] == assoc["_as_duid"], "left")
+    keyed = log.withColumns({
+        "_req_key": spread_missing_keys(F.col("request_duid_sha256"), F.col(salt)),
+        "_as_key": spread_missing_keys(F.col("most_associated_duid_sha256"), F.col(salt)),
+    })
+    out = keyed.join(req, keyed["_req_key"] == req["_req_duid"], "left")
+    out = out.join(assoc, out["_as_key"] == assoc["_as_duid"], "left").drop("_req_key", "_as_key")
     source = (
         F.when(F.col("_req_luid").isNotNull(), F.lit("request_duid_sha256"))
         .when(F.col("_as_luid").isNotNull(), F.lit("most_associated_duid_sha256"))

@@ -124,7 +124,9 @@ def _export_rows(t: Tables) -> DataFrame:
     picks = idn.partner_key_pick(
         idn.stitch(t.auction_log.select(*STITCH_COLUMNS), _persons(t)), idn.crosswalk_pairs(t.partner_crosswalk)
     ).select(F.col("luid").alias("_pk_luid"), "partner_id")
-    keyed = stitched.join(picks, stitched["matched_luid"] == picks["_pk_luid"], "left").drop("_pk_luid")
+    person_key = idn.spread_missing_keys(F.col("matched_luid"), F.col("auction_id"))
+    keyed = stitched.withColumn("_person_key", person_key)
+    keyed = keyed.join(picks, keyed["_person_key"] == picks["_pk_luid"], "left").drop("_pk_luid", "_person_key")
     named = enrich.with_hierarchy_names(keyed, t.accounts, t.ad_campaigns, t.ad_lookups)
     aud = enrich.audience_dimension(t.ad_lookups).select("_aud_code", "audience_name")
     named = named.join(aud, named["matched_cseg_and_rt"] == aud["_aud_code"], "left").drop("_aud_code")
