@@ -65,6 +65,34 @@ def local_window_events(
     return local_time_columns(zoned).drop("zone_id")
 
 
+# Entity filter levels and the log column each one filters on; any other level filters on the account.
+FILTER_COLUMNS = {
+    "creative": "nativead_id",
+    "campaign": "campaign_id",
+    "line_item": "line_item_id",
+    "sub_advertiser": "sub_advertiser_id",
+}
+
+
+def entity_filter(log: DataFrame, level: str | None, ids: list[int] | tuple[int, ...], account_id: int | None) -> DataFrame:
+    """IN-list on creative, campaign, line item or sub-advertiser; any other level keeps the account's rows."""
+    if level in FILTER_COLUMNS and ids:
+        return log.filter(F.col(FILTER_COLUMNS[level]).isin(*ids))
+    if account_id is not None:
+        return log.filter(F.col("advertiser_id") == account_id)
+    return log
+
+
+def activity_filter(log: DataFrame) -> DataFrame:
+    """Rows that were won, clicked or converted."""
+    return log.filter((F.col("has_won") == 1) | (F.col("has_click") == 1) | (F.col("has_conv") == 1))
+
+
+def sample_rows(df: DataFrame, n: int = 20, order: str = "auction_id") -> DataFrame:
+    """The first n rows by a key: a per-partition top-n, merged, never a full sort."""
+    return df.orderBy(order).limit(n)
+
+
 def parse_requested(spec: str | list[str]) -> list[str]:
     if isinstance(spec, str):
         spec = spec.split(",")

@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from adsentry.functions.exprs import micros_to_units
 from adsentry.functions.zones import account_zones, to_local, with_zone
-from adsentry.operators import enrich
+from adsentry.operators import enrich, export
 from adsentry.operators import identity as idn
 from adsentry.session import run_dir
 from adsentry.sources.sinks import READ_EXACT, write_single_psv_gzip
@@ -119,7 +119,7 @@ FILE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 def _export_rows(t: Tables) -> DataFrame:
     """Active log rows (won, clicked or converted) with person, partner key, names and local time."""
-    log = t.auction_log.filter((F.col("has_won") == 1) | (F.col("has_click") == 1) | (F.col("has_conv") == 1))
+    log = export.activity_filter(t.auction_log)
     stitched = idn.stitch(log, _persons(t))
     picks = idn.partner_key_pick(
         idn.stitch(t.auction_log.select(*STITCH_COLUMNS), _persons(t)), idn.crosswalk_pairs(t.partner_crosswalk)

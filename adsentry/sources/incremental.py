@@ -59,7 +59,7 @@ def run_daily_load(
     first_day = start_day if (first_run or repull) else last + dt.timedelta(days=1)
     last_day = run_day - dt.timedelta(days=1)
     if first_run:
-        sample = rows_for_days(start_day, last_day).orderBy(sample_order).limit(SAMPLE_ROWS)
+        sample = rows_for_days(start_day, last_day).orderBy(sample_order).limit(SAMPLE_ROWS)  # top-n, no full sort
         write_csv(sample, f"{destination}/_sample", single_file=True)
     if first_day > last_day:
         return LoadResult(run_day, None, None, first_run)

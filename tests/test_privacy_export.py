@@ -130,3 +130,34 @@ def test_text_table_columns(spark):
     df = spark.createDataFrame([(1, None, dt.datetime(2026, 1, 1, 1, 2, 3, 500000), dt.datetime(2026, 1, 1))],
                                "a bigint, b string, t timestamp_ntz, u timestamp_ntz")
     assert tuple(as_text_columns(df).collect()[0]) == ("1", "", "2026-01-01 01:02:03.5", "2026-01-01 00:00:00")
+
+
+def test_entity_and_activity_filters(spark):
+    log = frame(spark, "auction_log", [
+        {"auction_id": "a", "advertiser_id": 1, "campaign_id": 10, "has_won": 1, "has_click": 0, "has_conv": 0},
+        {"auction_id": "b", "advertiser_id": 1, "campaign_id": 11, "has_won": 0, "has_click": 0, "has_conv": 0},
+        {"auction_id": "c", "advertiser_id": 2, "campaign_id": 10, "has_won": 0, "has_click": 0, "has_conv": 1},
+    ])
+    def pick(df):
+        return sorted(r.auction_id for r in df.collect())
+
+    assert pick(export.entity_filter(log, "campaign", [10], 1)) == ["a", "c"]
+    assert pick(export.entity_filter(log, "account", [10], 1)) == ["a", "b"]
+    assert pick(export.activity_filter(log)) == ["a", "c"]
+    assert pick(export.sample_rows(log, 2)) == ["a", "b"]
+
+
+def test_daily_log_scan_and_shard_union(spark, sf01):
+    from pyspark.sql import functions as F
+
+    from adsentry.sources.tables import daily_log_scan, read_table, union_shards
+
+    start, end = dt.datetime(2026, 9, 1), dt.datetime(2026, 9, 3)
+    got = daily_log_scan(spark, sf01, start, end)
+    full = read_table(spark, sf01, "auction_log").filter(
+        (F.col("request_time") >= F.lit(start)) & (F.col("request_time") < F.lit(end)))
+    assert got.count() == full.count() > 0
+    parts = {s: got.filter(F.col("shard") == s).drop("shard") for s in range(4)}
+    merged = union_shards(parts)
+    assert merged.count() == got.count()
+    assert sorted(r.shard for r in merged.select("shard").distinct().collect()) == ["0", "1", "2", "3"]
