@@ -58,9 +58,6 @@ def run_daily_load(
     first_run = last is None
     first_day = start_day if (first_run or repull) else last + dt.timedelta(days=1)
     last_day = run_day - dt.timedelta(days=1)
-    if first_run:
-        sample = rows_for_days(start_day, last_day).orderBy(sample_order).limit(SAMPLE_ROWS)  # top-n, no full sort
-        write_csv(sample, f"{destination}/_sample", single_file=True)
     if first_day > last_day:
         return LoadResult(run_day, None, None, first_run)
     rows = day_of_row(rows_for_days(first_day, last_day))
@@ -75,6 +72,11 @@ def run_daily_load(
     )
     archive = f"{destination}/_archive/{first_day:%Y%m%d}_{last_day:%Y%m%d}-{uuid.uuid4().hex[:8]}"
     write_csv(archived.drop(DAY_COLUMN), archive)
+    if first_run and not path_exists(spark, f"{destination}/_sample"):
+        # The first run delivered everything from the start day, so its sample comes from the written rows;
+        # a retried first run keeps the sample it already wrote.
+        sample = archived.drop(DAY_COLUMN).orderBy(sample_order).limit(SAMPLE_ROWS)
+        write_csv(sample, f"{destination}/_sample", single_file=True)
     manifest = spark.createDataFrame(
         [(run_day, first_day, last_day, repull)], "run_day date, first_day date, last_day date, repull boolean"
     )
