@@ -27,20 +27,22 @@ ISSUE_ORDER = [
 ]
 
 
+DEAL_ORDER = ["updated_at", "amount", "close_date", "account_id", "stage_name", "created_at"]
+
+
 def latest_deals(opportunities: DataFrame) -> DataFrame:
-    """One row per opportunity_id: latest updated_at (NULL oldest), then greatest amount (NaN as NULL)."""
-    amount = nan_to_null("amount")
-    w = Window.partitionBy("opportunity_id").orderBy(
-        F.col("updated_at").desc_nulls_last(), amount.desc_nulls_last(),
-        F.col("close_date").desc_nulls_last(), F.col("account_id").desc_nulls_last(),
-        F.col("stage_name").desc_nulls_last(), F.col("created_at").desc_nulls_last(),
-    )
-    return (
-        opportunities.withColumn("_rank", F.row_number().over(w))
-        .filter(F.col("_rank") == 1)
-        .drop("_rank")
-        .withColumn("amount", amount)
-    )
+    """One row per opportunity_id: latest updated_at (NULL oldest), then greatest amount (NaN as NULL).
+
+    A max over a struct that leads with the ordering columns (NULL sorts
+    lowest), so Spark combines versions map-side instead of ranking them in a
+    window per deal.
+    """
+    rest = [c for c in opportunities.columns if c not in DEAL_ORDER and c != "opportunity_id"]
+    ordered = opportunities.withColumn("amount", nan_to_null("amount"))
+    best = F.max(F.struct(*[F.col(c) for c in DEAL_ORDER + rest])).alias("_best")
+    return ordered.groupBy("opportunity_id").agg(best).select(
+        "opportunity_id", *[F.col(f"_best.{c}").alias(c) for c in DEAL_ORDER + rest]
+    ).select(*opportunities.columns)
 
 
 def labelled_touches(touchpoints: DataFrame) -> DataFrame:
@@ -67,9 +69,12 @@ def eligible_touchpoints(deals: DataFrame, touchpoints: DataFrame) -> DataFrame:
 
 
 def dedupe_touchpoints(touches: DataFrame) -> DataFrame:
-    """Smallest touchpoint_id per business key (NULLs equal)."""
-    w = Window.partitionBy(*BUSINESS_KEY).orderBy("touchpoint_id")
-    return touches.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+    """Smallest touchpoint_id per business key (NULLs equal), as a min over a struct led by the id."""
+    rest = [c for c in touches.columns if c not in BUSINESS_KEY and c != "touchpoint_id"]
+    best = F.min(F.struct("touchpoint_id", *rest)).alias("_best")
+    return touches.groupBy(*BUSINESS_KEY).agg(best).select(
+        *BUSINESS_KEY, "_best.touchpoint_id", *[F.col(f"_best.{c}").alias(c) for c in rest]
+    ).select(*touches.columns)
 
 
 def sequence_touchpoints(touches: DataFrame, as_of: dt.datetime) -> DataFrame:
