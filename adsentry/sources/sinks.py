@@ -13,8 +13,10 @@ from pyspark.sql import types as T
 BOM = "\ufeff"
 # Spark's CSV writer trims values unless told otherwise; delivered text keeps its spaces.
 KEEP_SPACES = {"ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# Timestamps keep their microseconds in text files.
+TIME_TEXT = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 # Read back with a NUL null marker: an empty field is NULL and a quoted "" stays an empty string.
-READ_EXACT = {**KEEP_SPACES, "nullValue": "\u0000"}
+READ_EXACT = {**KEEP_SPACES, **TIME_TEXT, "nullValue": "\u0000"}
 
 
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
@@ -51,7 +53,7 @@ def write_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = F
         out = out.withColumnRenamed(first, BOM + first)
     if single_file:
         out = out.repartition(1)
-    out.write.mode(mode).option("header", True).option("escape", '"').options(**KEEP_SPACES).csv(path)
+    out.write.mode(mode).option("header", True).option("escape", '"').options(**KEEP_SPACES, **TIME_TEXT).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType, bom: bool = False, **options) -> DataFrame:
