@@ -100,3 +100,17 @@ def late_row_profile(log: DataFrame) -> DataFrame:
     )
     return agg.select("log_date", "request_date", F.datediff("log_date", "request_date").cast("int").alias("lag_days"),
                       "row_count", "impressions", "cost")
+
+
+def account_trend(audit: DataFrame) -> DataFrame:
+    """Per account over the audited days: days audited, days flagged, days without stats and the largest
+    absolute variances, to find accounts whose reporting drifts repeatedly."""
+    day = F.col("log_date")
+    return audit.groupBy("advertiser_id").agg(
+        F.count_distinct(day).alias("days_audited"),
+        F.count_distinct(F.when(F.col("flagged"), day)).alias("days_flagged"),
+        F.count_distinct(F.when(F.col("stats_missing"), day)).alias("days_without_stats"),
+        F.min(day).alias("first_day"),
+        F.max(day).alias("last_day"),
+        *[F.max(F.abs(f"{m}_pct")).alias(f"max_abs_{m}_pct") for m, _, _ in MEASURES],
+    )

@@ -31,3 +31,8 @@ def discrepancy_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 def late_row_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Late-arriving log rows by load day and request day."""
     return rc.late_row_profile(Tables(spark, data_dir).auction_log)
+
+
+def reconciliation_account_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per account: how often its reporting totals drift from the log across the audited days."""
+    return rc.account_trend(_audit(Tables(spark, data_dir)))

@@ -62,3 +62,13 @@ select log_date, cast(request_time as date) as request_date, cast(log_date - cas
     as lag_days, count(*) as row_count, cast(sum(has_won) as bigint) as impressions, sum(cost) / 1e6 as cost
 from auction_log group by 1, 2, 3
 """
+
+RECONCILIATION_ACCOUNT_TREND = f"""
+with {AUDIT_CTE}
+select advertiser_id, count(distinct log_date) as days_audited,
+    count(distinct case when flagged then log_date end) as days_flagged,
+    count(distinct case when stats_missing then log_date end) as days_without_stats,
+    min(log_date) as first_day, max(log_date) as last_day,
+    {", ".join(f"max(abs({m}_pct)) as max_abs_{m}_pct" for m, _, _ in MEASURES)}
+from audit group by advertiser_id
+"""

@@ -51,3 +51,32 @@ def test_log_level_export_request(spark, sf01, scratch):
     delivered = spark.read.schema(got.schema).option("header", True).options(**READ_EXACT).csv(
         f"{scratch}/delivery/{request.first_day:%Y%m%d}_{request.last_day:%Y%m%d}")
     assert Counter(tuple(r) for r in delivered.collect()) == Counter(tuple(r) for r in got.collect())
+
+
+def test_conversion_lag_quantiles_within_rank_error(spark, sf01):
+    import math
+
+    from adsentry.plans import marketing
+
+    paths = marketing.conversion_paths(spark, sf01)
+    lists = {}
+    for r in paths.select("campaign_id", "hours_from_first_impression_to_conversion",
+                          "hours_from_first_click_to_conversion").collect():
+        imp, click = lists.setdefault(r.campaign_id, ([], []))
+        if r[1] is not None:
+            imp.append(r[1])
+        if r[2] is not None:
+            click.append(r[2])
+    for row in marketing.conversion_lag_quantiles(spark, sf01).collect():
+        imp, click = lists[row.campaign_id]
+        assert (row.with_impression, row.with_click) == (len(imp), len(click))
+        checks = ((imp, 0.5, row.p50_hours_from_impression), (imp, 0.9, row.p90_hours_from_impression),
+                  (click, 0.5, row.p50_hours_from_click), (click, 0.9, row.p90_hours_from_click))
+        for values, q, got in checks:
+            if not values:
+                assert got is None
+                continue
+            values = sorted(values)
+            target = math.ceil(q * len(values))
+            ranks = [i + 1 for i, v in enumerate(values) if v == got]
+            assert ranks and min(abs(k - target) for k in ranks) <= max(1, math.ceil(0.01 * len(values)))
