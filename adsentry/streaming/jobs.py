@@ -33,9 +33,11 @@ DEDUPE_DELAY = "1 day"
 
 @dataclass(frozen=True)
 class StreamOptions:
-    """How a stream is read and triggered: files per micro-batch, and whether to stop when caught up."""
+    """How a stream is read and triggered: files per micro-batch, and either stop when caught up
+    (`available_now`) or run continuously with a micro-batch every `processing_time` (e.g. "1 minute")."""
     max_files_per_trigger: int | None = None
     available_now: bool = True
+    processing_time: str | None = None
 
 
 def read_stream(spark: SparkSession, data_dir: str, name: str, options: StreamOptions = StreamOptions()) -> DataFrame:
@@ -52,7 +54,9 @@ def read_stream(spark: SparkSession, data_dir: str, name: str, options: StreamOp
 
 
 def _run(writer, options: StreamOptions) -> StreamingQuery:
-    if options.available_now:
+    if options.processing_time:
+        writer = writer.trigger(processingTime=options.processing_time)
+    elif options.available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
 

@@ -78,3 +78,15 @@ def test_campaign_day_counts_match_batch(spark, sf01, scratch):
     from adsentry.plans.streaming_sql import STREAMING_CAMPAIGN_DAY_COUNTS
 
     compare(got, src.removeprefix("file:"), STREAMING_CAMPAIGN_DAY_COUNTS)
+
+
+def test_continuous_trigger_can_be_stopped_and_resumed(spark, sf01, scratch):
+    src = f"{scratch}/in"
+    _split(spark, sf01, src, "auction_log", ["auction_id"], 2)
+    target, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
+    query = jobs.start_log_totals(spark, src, target, ckpt, StreamOptions(processing_time="1 second"))
+    query.processAllAvailable()
+    query.stop()
+    jobs.await_completion(jobs.start_log_totals(spark, src, target, ckpt, ONE_FILE))
+    got = jobs.read_log_totals(spark, target)
+    assert got.agg(F.sum("imps")).first()[0] == read_table(spark, src, "auction_log").agg(F.sum("has_won")).first()[0]
