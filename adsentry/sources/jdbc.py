@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 
-def read_jdbc(
+def jdbc_scan(
     spark: SparkSession,
     url: str,
     table: str,

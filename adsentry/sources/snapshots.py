@@ -40,7 +40,7 @@ def latest_partition_path(spark: SparkSession, base: str, levels: tuple[str, ...
     return path
 
 
-def read_latest_snapshot(spark: SparkSession, base: str, schema: T.StructType | None = None) -> DataFrame:
+def latest_partition_scan(spark: SparkSession, base: str, schema: T.StructType | None = None) -> DataFrame:
     """Reads only the newest snapshot folder; no older snapshot is listed or scanned."""
     reader = spark.read
     if schema is not None:
