@@ -218,12 +218,11 @@ def identity_clusters(snapshot: DataFrame, max_rounds: int = 200) -> DataFrame:
     for _ in range(max_rounds):
         edges = _small_star(_large_star(edges)).checkpoint()
         low = edges.groupBy("a").agg(F.min("b").alias("m"))
-        unsettled = edges.join(low, "a").filter(
-            (F.col("b") < F.col("a")) & (F.col("b") != F.col("m"))
-        ).limit(1).count()
-        centres_linked = edges.filter(F.col("a") > F.col("b")).select(F.col("b").alias("c")).distinct()
-        chained = centres_linked.join(edges.filter(F.col("b") < F.col("a")), F.col("c") == F.col("a")).limit(1).count()
-        if unsettled == 0 and chained == 0:
+        unsettled = edges.join(low, "a").filter((F.col("b") < F.col("a")) & (F.col("b") != F.col("m")))
+        centres = edges.filter(F.col("a") > F.col("b")).select(F.col("b").alias("c")).distinct()
+        chained = centres.join(edges.filter(F.col("b") < F.col("a")), F.col("c") == F.col("a"))
+        open_edges = unsettled.select(F.lit(1).alias("x")).unionByName(chained.select(F.lit(1).alias("x")))
+        if open_edges.limit(1).count() == 0:
             break
     else:
         raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
