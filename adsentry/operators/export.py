@@ -74,7 +74,9 @@ FILTER_COLUMNS = {
 }
 
 
-def entity_filter(log: DataFrame, level: str | None, ids: list[int] | tuple[int, ...], account_id: int | None) -> DataFrame:
+def entity_filter(
+    log: DataFrame, level: str | None, ids: list[int] | tuple[int, ...], account_id: int | None
+) -> DataFrame:
     """IN-list on creative, campaign, line item or sub-advertiser; any other level keeps the account's rows."""
     if level in FILTER_COLUMNS and ids:
         return log.filter(F.col(FILTER_COLUMNS[level]).isin(*ids))
