@@ -28,7 +28,6 @@ from adsentry.sources.tables import SCHEMAS, table_path
 
 BATCH = "batch_id"
 LATE_AFTER = "2 days"
-DEDUPE_DELAY = "1 day"
 
 
 @dataclass(frozen=True)
@@ -231,20 +230,10 @@ def read_conversion_dedupe(spark: SparkSession, target: str) -> DataFrame:
 COUNT_KEYS = ["campaign_id", "event_date"]
 
 
-def start_campaign_day_counts(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
-                              options: StreamOptions = StreamOptions()) -> StreamingQuery:
-    """Impressions, clicks, conversions and cost per campaign and event day, late events (over two days
-    after the event) left out and counted.
-
-    Repeated deliveries of an event are dropped by a streaming dedupe whose
-    state is bounded by an arrival-time watermark; each micro-batch writes its
-    partial counts under its batch id, and the reader sums them.
-    """
-    events = read_stream(spark, data_dir, "marketing_events", options)
-    arrival = events.withColumn("_arrival", F.col("loaded_at").cast("timestamp"))
-    unique = arrival.withWatermark("_arrival", DEDUPE_DELAY).dropDuplicates(["event_id", "_arrival"])
-    cleaned = (
-        unique.filter(F.col("event_at").isNotNull() & ~F.coalesce(F.col("is_test_event"), F.lit(False)))
+def _cleaned_events(events: DataFrame) -> DataFrame:
+    """Timed, non-test events with flags from the normalized type, their event day and lateness."""
+    return (
+        events.filter(F.col("event_at").isNotNull() & ~F.coalesce(F.col("is_test_event"), F.lit(False)))
         .withColumn("event_type", F.lower(F.trim("event_type")))
         .withColumns({
             "has_impression": F.coalesce("has_impression", F.col("event_type") == "impression"),
@@ -255,22 +244,49 @@ def start_campaign_day_counts(spark: SparkSession, data_dir: str, target: str, c
         })
     )
 
-    def partials(batch: DataFrame, batch_id: int) -> None:
+
+def start_campaign_day_counts(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
+                              options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    """Impressions, clicks, conversions and cost per campaign and event day, late events (over two days
+    after the event) left out and counted.
+
+    Repeated deliveries of an event count once in whatever order files arrive:
+    each micro-batch keeps the event ids no earlier batch has seen, looking them
+    up only in the event days the batch touches (the seen-id store is
+    partitioned by event day), records its own ids, and writes its partial
+    counts under its batch id; the reader sums the partials. A replayed batch
+    checks against earlier batches only and overwrites its own output, so
+    restarts neither lose nor double a row, and no streaming state is kept in
+    memory.
+    """
+    seen_path = f"{target}/seen"
+    partials_path = f"{target}/partials"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = _cleaned_events(batch).dropDuplicates(["event_id"])
+        if path_exists(spark, seen_path):
+            days = [r[0] for r in rows.select("event_date").distinct().collect()]
+            seen = spark.read.parquet(seen_path).filter(
+                (F.col(BATCH) < batch_id) & F.col("event_date").isin(days)).select("event_id")
+            rows = rows.join(seen, "event_id", "left_anti")
         on_time = ~F.col("_late")
-        agg = batch.groupBy(*COUNT_KEYS).agg(
+        agg = rows.groupBy(*COUNT_KEYS).agg(
             F.count_if(on_time & F.col("has_impression")).alias("impressions"),
             F.count_if(on_time & F.col("has_click")).alias("clicks"),
             F.count_if(on_time & F.col("has_conversion")).alias("conversions"),
             F.sum(F.when(on_time, F.coalesce("cost_micros", F.lit(0.0)))).alias("cost_micros"),
             F.count_if(F.col("_late")).alias("late_events"),
         )
-        _write_batch(agg, target, batch_id)
+        _write_batch(agg, partials_path, batch_id)
+        _write_batch(rows.select("event_id", "event_date"), seen_path, batch_id, ["event_date"])
 
-    writer = cleaned.writeStream.outputMode("append").option("checkpointLocation", checkpoint).foreachBatch(partials)
+    events = read_stream(spark, data_dir, "marketing_events", options)
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
     return _run(writer, options)
 
 
 def read_campaign_day_counts(spark: SparkSession, target: str) -> DataFrame:
+    target = f"{target}/partials"
     if not path_exists(spark, target):
         schema = T.StructType([
             T.StructField("campaign_id", T.StringType()), T.StructField("event_date", T.DateType()),

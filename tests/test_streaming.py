@@ -1,5 +1,8 @@
 """Streams are stopped and resumed from their checkpoints; the sinks must equal the batch results."""
 
+import glob
+import os
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -90,3 +93,22 @@ def test_continuous_trigger_can_be_stopped_and_resumed(spark, sf01, scratch):
     jobs.await_completion(jobs.start_log_totals(spark, src, target, ckpt, ONE_FILE))
     got = jobs.read_log_totals(spark, target)
     assert got.agg(F.sum("imps")).first()[0] == read_table(spark, src, "auction_log").agg(F.sum("has_won")).first()[0]
+
+
+def test_campaign_day_counts_with_files_out_of_arrival_order(spark, sf01, scratch):
+    from sql_check import compare
+
+    from adsentry.plans.streaming_sql import STREAMING_CAMPAIGN_DAY_COUNTS
+
+    src = f"{scratch}/in"
+    # Newest arrivals first, then the oldest, with a repeated slice delivered again at the end.
+    _split(spark, sf01, src, "marketing_events", ["loaded_at", "event_id"], 3)
+    files = sorted(glob.glob(src.removeprefix("file:") + "/marketing_events.parquet/*.parquet"))
+    for offset, path in enumerate(reversed(files)):
+        os.utime(path, (time.time() + offset, time.time() + offset))
+    read_table(spark, sf01, "marketing_events").limit(300).coalesce(1).write.mode("append").parquet(
+        f"{src}/marketing_events.parquet")
+    target, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
+    jobs.await_completion(jobs.start_campaign_day_counts(spark, src, target, ckpt, ONE_FILE))
+    jobs.await_completion(jobs.start_campaign_day_counts(spark, src, target, ckpt, ONE_FILE))
+    compare(jobs.read_campaign_day_counts(spark, target), src.removeprefix("file:"), STREAMING_CAMPAIGN_DAY_COUNTS)
