@@ -112,3 +112,15 @@ def test_campaign_day_counts_with_files_out_of_arrival_order(spark, sf01, scratc
     jobs.await_completion(jobs.start_campaign_day_counts(spark, src, target, ckpt, ONE_FILE))
     jobs.await_completion(jobs.start_campaign_day_counts(spark, src, target, ckpt, ONE_FILE))
     compare(jobs.read_campaign_day_counts(spark, target), src.removeprefix("file:"), STREAMING_CAMPAIGN_DAY_COUNTS)
+
+
+def test_conversion_dedupe_with_files_out_of_arrival_order(spark, sf01, scratch):
+    src = f"{scratch}/in"
+    _split(spark, sf01, src, "marketing_events", ["event_at", "event_id"], 4)
+    files = sorted(glob.glob(src.removeprefix("file:") + "/marketing_events.parquet/*.parquet"))
+    for offset, path in enumerate(reversed(files)):
+        os.utime(path, (time.time() + offset, time.time() + offset))
+    target, ckpt = f"{scratch}/sink", f"{scratch}/ckpt"
+    jobs.await_completion(jobs.start_conversion_dedupe(spark, src, target, ckpt, ONE_FILE))
+    want = marketing.deduped_conversions(spark, src)
+    assert _rows(jobs.read_conversion_dedupe(spark, target)) == _rows(want)
