@@ -110,8 +110,8 @@ def reach_frequency_report(spark: SparkSession, data_dir: str, output: str | Non
     """The windowed reach and frequency report, stored as a table and delivered as CSV with a byte-order mark."""
     base = output or run_dir(spark, "reach_frequency_report")
     report = write_table(_reach_report(Tables(spark, data_dir)), f"{base}/table")
-    write_csv(report.orderBy(rf.window_order(REPORT_WINDOWS), F.desc("avg_imp_per_user"), "cg_id"),
-              f"{base}/csv", bom=True, single_file=True)
+    write_csv(report, f"{base}/csv", bom=True, single_file=True,
+              order_by=[rf.window_order(REPORT_WINDOWS), F.desc("avg_imp_per_user"), "cg_id"])
     return report
 
 

@@ -45,14 +45,19 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], clus
 
 
 def write_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = False,
-              mode: str = "errorifexists") -> None:
-    """CSV with a header; `bom` starts each file with a UTF-8 byte-order mark."""
+              mode: str = "errorifexists", order_by: list | None = None) -> None:
+    """CSV with a header; `bom` starts each file with a UTF-8 byte-order mark; rows in `order_by` order
+    (within the one file, or across the part files by range)."""
     out = df
+    if single_file:
+        out = out.repartition(1)
+        if order_by:
+            out = out.sortWithinPartitions(*order_by)
+    elif order_by:
+        out = out.orderBy(*order_by)
     if bom:
         first = out.columns[0]
         out = out.withColumnRenamed(first, BOM + first)
-    if single_file:
-        out = out.repartition(1)
     out.write.mode(mode).option("header", True).option("escape", '"').options(**KEEP_SPACES, **TIME_TEXT).csv(path)
 
 

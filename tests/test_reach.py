@@ -95,3 +95,23 @@ def test_approximate_quantiles_within_rank_error(spark, sf01):
             slack = max(1, math.ceil(0.01 * n))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= slack, (r.cg_id, q)
+
+
+def test_report_csv_has_bom_and_report_order(spark, sf01, scratch):
+    import glob
+
+    from adsentry.plans import reach
+
+    report = reach.reach_frequency_report(spark, sf01, output=scratch)
+    files = glob.glob(scratch.removeprefix("file:") + "/csv/part-*.csv")
+    assert len(files) == 1
+    raw = open(files[0], "rb").read()
+    assert raw.startswith(b"\xef\xbb\xbfcg_id,")
+    import csv
+    import io
+
+    rows = list(csv.DictReader(io.StringIO(raw.decode("utf-8-sig"))))
+    order = [w[0] for w in reach.REPORT_WINDOWS]
+    keys = [(order.index(r["window"]), -float(r["avg_imp_per_user"]), int(r["cg_id"])) for r in rows
+            if r["window"] in order]
+    assert len(keys) == report.count() and keys == sorted(keys)
