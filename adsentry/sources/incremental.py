@@ -76,7 +76,7 @@ def run_daily_load(
         # The first run delivered everything from the start day, so its sample comes from the written rows;
         # a retried first run keeps the sample it already wrote.
         sample = archived.drop(DAY_COLUMN).orderBy(sample_order).limit(SAMPLE_ROWS)
-        write_csv(sample, f"{destination}/_sample", single_file=True)
+        write_csv(sample, f"{destination}/_sample", single_file=True, order_by=[sample_order])
     manifest = spark.createDataFrame(
         [(run_day, first_day, last_day, repull)], "run_day date, first_day date, last_day date, repull boolean"
     )
