@@ -90,6 +90,29 @@ def person_frequency_cumulative(spark: SparkSession, data_dir: str) -> DataFrame
     return out.withColumnRenamed("reach", "people").withColumnRenamed("avg_imp_per_user", "avg_imp_per_person")
 
 
+def person_reach_frequency_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The windowed reach and frequency report counted in persons: weekly and flight-total windows of local
+    days per line item, persons reached and persons with at least k impressions (k = 1 to 50).
+
+    Log rows are stitched to persons first; rows without a person are left out, so one person seen on
+    several devices counts once in each window.
+    """
+    from adsentry.functions.zones import account_zones, local_date, with_zone
+    from adsentry.operators import reach as rf
+    from adsentry.plans.reach import REPORT_WINDOWS
+
+    t = Tables(spark, data_dir)
+    won = rf.won_rows(t.auction_log.select(*STITCH_COLUMNS, "line_item_id", "has_won", "request_time"))
+    stitched = idn.stitch(won, _persons(t)).filter(F.col("matched_luid").isNotNull())
+    local = with_zone(stitched, account_zones(t.accounts, t.ad_lookups)).withColumn("local_date", local_date())
+    per_person = rf.windowed_user_frequency(local.withColumn("uniq_imp_id", F.col("matched_luid")), REPORT_WINDOWS)
+    dist = rf.with_cg_name(rf.frequency_cumulative(per_person, ["window", "cg_id"]),
+                           rf.line_item_names(t.ad_campaigns))
+    buckets = [rf.bucket_name(k) for k in rf.THRESHOLDS]
+    return dist.select("cg_id", "cg_name", "window", F.col("reach").alias("people"),
+                       F.col("avg_imp_per_user").alias("avg_imp_per_person"), "impressions", *buckets)
+
+
 def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Persons grouped into clusters that share devices, directly or through chains."""
     return idn.identity_clusters(_snapshot(Tables(spark, data_dir)))

@@ -1,7 +1,7 @@
 """DuckDB SQL stating the results of the identity jobs, used to test them."""
 
 from adsentry.plans.export_sql import AUDIENCE_CTE, HIERARCHY_CTE
-from adsentry.plans.reach_sql import ZONES_CTE
+from adsentry.plans.reach_sql import BUCKETS, NAMES_CTE, WINDOWS_VALUES, ZONES_CTE
 
 SNAPSHOT_CTE = """
 newest as (
@@ -165,3 +165,24 @@ select cg_id, count(*) as people, sum(imps) / count(*) as avg_imp_per_person, ca
     {", ".join(f"cast(count(*) filter (where imps >= {k}) as bigint) as freq_{k}_plus" for k in range(1, 51))}
 from per_person group by cg_id
 """
+
+PERSON_REACH_FREQUENCY_REPORT = f"""
+with {EDGES_CTE},
+{ZONES_CTE},
+{NAMES_CTE},
+windows(idx, label, first_day, last_day) as (values {WINDOWS_VALUES}),
+won_local as (
+    select s.*, cast(timezone(coalesce(z.zone_id, 'UTC'), timezone('UTC', s.request_time)) as date) as local_date
+    from stitched s left join zones z on z.account_id = s.advertiser_id
+    where s.has_won > 0 and s.matched_luid is not null
+),
+uf as (
+    select w.label, line_item_id as cg_id, matched_luid, cast(sum(has_won) as bigint) as imps
+    from won_local join windows w on local_date between w.first_day and w.last_day
+    group by all
+)
+select uf.cg_id, n.cg_name, uf.label as "window", count(*) as people, sum(imps) / count(*) as avg_imp_per_person,
+    cast(sum(imps) as bigint) as impressions, {BUCKETS}
+from uf left join names n on n.cg_id = uf.cg_id
+group by uf.cg_id, n.cg_name, uf.label
+"""
