@@ -72,8 +72,18 @@ def sorted_join(values: str | Column, sep: str = " / ") -> Column:
 
 
 def py_list_repr(values: str | Column) -> Column:
-    """A sorted array of strings printed the way Python prints a list of strings."""
-    quoted = F.transform(F.array_sort(col(values)), lambda x: F.concat(F.lit("'"), x, F.lit("'")))
+    """A sorted array of strings printed the way Python prints a list of strings: single quotes, or double
+    quotes for a value that holds a single quote and no double quote; backslashes are doubled."""
+    def quote(x: Column) -> Column:
+        x = F.replace(x, F.lit("\\"), F.lit("\\\\"))
+        has_single = F.instr(x, "'") > 0
+        has_double = F.instr(x, '"') > 0
+        return (
+            F.when(has_single & ~has_double, F.concat(F.lit('"'), x, F.lit('"')))
+            .otherwise(F.concat(F.lit("'"), F.replace(x, F.lit("'"), F.lit("\\'")), F.lit("'")))
+        )
+
+    quoted = F.transform(F.array_sort(col(values)), quote)
     return F.concat(F.lit("["), F.array_join(quoted, ", "), F.lit("]"))
 
 

@@ -106,3 +106,10 @@ def test_health_score_rounding(spark):
     assert (r.total_checks, r.passed_checks, r.failed_checks, r.health_score) == (3, 2, 1, 66.7)
     empty = q.health_score(df.limit(0)).collect()[0]
     assert empty.health_score == 0.0
+
+
+def test_offender_list_quotes_like_python(spark):
+    values = ["it's", 'say "hi"', "both ' and \"", "back\\slash", "plain"]
+    df = _keys(spark, values)
+    r = q.check_valid_values(df, "t", "k", ["none"]).collect()[0]
+    assert r.detail == "k has invalid values: " + str(sorted(values))
