@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adsentry.operators.graph import component_roots
 from adsentry.functions.exprs import md5_pick_key, safe_div
 
 PICK_SEED = "42"
@@ -155,16 +156,6 @@ def fill_rates(rows: DataFrame) -> DataFrame:
     )
 
 
-def ensure_checkpoint_dir(spark, folder: str) -> None:
-    sc = spark.sparkContext
-    try:
-        current = sc.getCheckpointDir()
-    except AttributeError:
-        current = None
-    if not current:
-        sc.setCheckpointDir(folder)
-
-
 def _star_edges(snapshot: DataFrame) -> DataFrame:
     """Undirected person-device edges as (a, b) over one node space, both directions.
 
@@ -178,56 +169,15 @@ def _star_edges(snapshot: DataFrame) -> DataFrame:
     return one_way.unionByName(one_way.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
 
-def _large_star(edges: DataFrame) -> DataFrame:
-    """Each node's larger neighbours are re-linked to the smallest node of its neighbourhood."""
-    low = edges.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    out = edges.join(low, "a").filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return _both_ways(out)
-
-
-def _small_star(edges: DataFrame) -> DataFrame:
-    """Each node and its smaller neighbours are re-linked to the smallest of them."""
-    smaller = edges.filter(F.col("b") < F.col("a"))
-    low = smaller.groupBy("a").agg(F.min("b").alias("m"))
-    linked = smaller.join(low, "a").select(F.col("b").alias("a"), "m").filter(F.col("a") != F.col("m"))
-    own = low.select("a", "m")
-    return _both_ways(linked.unionByName(own).select("a", F.col("m").alias("b")))
-
-
-def _both_ways(edges: DataFrame) -> DataFrame:
-    directed = edges.filter(F.col("a") != F.col("b"))
-    return directed.unionByName(directed.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
-
-
 def identity_clusters(snapshot: DataFrame, max_rounds: int = 200) -> DataFrame:
     """Connected components of the person-device graph; cluster_id is the smallest luid of each.
 
-    Alternating large-star and small-star rounds (Kiveris et al., 2014) turn
-    every component into a star around its smallest node in O(log^2 n) rounds,
-    each round a min-aggregate and a join over the edge list, so a device shared
-    by many persons is combined map-side and no pairs of persons are formed.
-    Edges are checkpointed each round so the plan does not grow, and the loop
-    stops when a round leaves the edge count unchanged and every edge touches
-    its component's smallest node.
+    Persons are linked to their devices, never to each other, so a device shared by many
+    persons makes no pairs of persons.
     """
-    spark = snapshot.sparkSession
-    from adsentry.session import shared_dir
-
-    ensure_checkpoint_dir(spark, f"{shared_dir(spark)}/checkpoints")
-    edges = _star_edges(snapshot).distinct().checkpoint()
-    for _ in range(max_rounds):
-        edges = _small_star(_large_star(edges)).checkpoint()
-        low = edges.groupBy("a").agg(F.min("b").alias("m"))
-        unsettled = edges.join(low, "a").filter((F.col("b") < F.col("a")) & (F.col("b") != F.col("m")))
-        centres = edges.filter(F.col("a") > F.col("b")).select(F.col("b").alias("c")).distinct()
-        chained = centres.join(edges.filter(F.col("b") < F.col("a")), F.col("c") == F.col("a"))
-        open_edges = unsettled.select(F.lit(1).alias("x")).unionByName(chained.select(F.lit(1).alias("x")))
-        if open_edges.limit(1).count() == 0:
-            break
-    else:
-        raise RuntimeError(f"identity clusters did not converge in {max_rounds} rounds")
+    edges = _star_edges(snapshot)
+    leaf = component_roots(edges.filter(F.col("a") < F.col("b")), max_rounds)
     persons = snapshot.select("luid").distinct()
-    leaf = edges.filter(F.col("a") > F.col("b")).select(F.col("a").alias("node"), F.col("b").alias("root"))
     nodes = persons.select(F.concat(F.lit("0"), F.col("luid")).alias("node"), "luid")
     labelled = nodes.join(leaf, "node", "left").select(
         "luid", F.coalesce("root", "node").alias("root"))
