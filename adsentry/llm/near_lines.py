@@ -2,24 +2,32 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsentry.llm.linking import link_groups, shared_buckets
 from adsentry.llm.tables import in_cells, stored
 
 SHINGLE_CHARS = 8
+BLOCK_CHARS = 64
 SIMILARITY = 0.8
 #: A pair at similarity 0.8 agrees in at least one of 8 bands of 3 minima with probability 0.997.
 BANDS, MINIMA = 8, 3
 
 
-def _shingles(line: Column) -> Column:
-    """Hashes of all runs of 8 characters of a line; of the whole line if it is shorter."""
-    wide = F.encode(line, "UTF-16BE")
-    last = F.greatest(F.lit(0), F.length(line) - SHINGLE_CHARS)
-    return F.transform(F.sequence(F.lit(0), last), lambda i: F.xxhash64(
-        F.substring(wide, 2 * i + 1, F.lit(2 * SHINGLE_CHARS))))
+def _with_shingles(lines: DataFrame, name: str) -> DataFrame:
+    """Add the hashes of all runs of 8 characters of `line`; of the whole line if it is shorter.
+
+    The runs are taken from overlapping blocks, as finding a character takes time with its distance
+    from the start of its string.
+    """
+    last = F.greatest(F.lit(0), F.length("line") - SHINGLE_CHARS)
+    blocks = F.transform(F.sequence(F.lit(0), last, F.lit(BLOCK_CHARS)), lambda at: F.substring(
+        "line", at + 1, F.lit(BLOCK_CHARS + SHINGLE_CHARS - 1)))
+    runs = lambda block: F.transform(
+        F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(block) - (SHINGLE_CHARS - 1))),
+        lambda at: F.xxhash64(F.substring(block, at, F.lit(SHINGLE_CHARS))))
+    return lines.withColumn(name, F.flatten(F.transform(blocks, runs)))
 
 
 def _with_bands(lines: DataFrame) -> DataFrame:
@@ -31,7 +39,7 @@ def _with_bands(lines: DataFrame) -> DataFrame:
     """
     starts = [-(1 << 63) + band * ((1 << 64) // BANDS) for band in range(BANDS)]
     marks = F.array(*[F.lit(start) for start in starts])
-    steps = lines.withColumn("hashes", F.sort_array(_shingles(F.col("line"))))
+    steps = _with_shingles(lines, "shingles").withColumn("hashes", F.sort_array("shingles"))
     steps = steps.withColumn("marked", F.sort_array(F.concat("hashes", marks))).withColumn(
         "ring", F.concat("hashes", F.slice("hashes", 1, MINIMA)))
     below = lambda band: F.array_position("marked", F.lit(starts[band])).cast("int") - (1 + band)
@@ -58,8 +66,8 @@ def near_duplicate_lines(docs: DataFrame) -> DataFrame:
     banded = _with_bands(lines).select("id", F.explode("bands").alias("bucket"))
     buckets = shared_buckets(stored(banded, job), job)
     ids = buckets.select("id").distinct()
-    bodies = stored(in_cells(lines, "id", ids, "id").select("id", "line").join(ids, "id", "left_semi")
-                    .dropDuplicates(["id"]).select("id", F.array_distinct(_shingles(F.col("line"))).alias("set")), job)
+    texts = in_cells(lines, "id", ids, "id").select("id", "line").join(ids, "id", "left_semi").dropDuplicates(["id"])
+    bodies = stored(_with_shingles(texts, "shingles").select("id", F.array_distinct("shingles").alias("set")), job)
 
     def similar(pairs: DataFrame) -> DataFrame:
         a = bodies.select(F.col("id").alias("a"), F.col("set").alias("set_a"))
