@@ -20,7 +20,9 @@ from adsentry.llm.tables import stored
 from adsentry.llm.words import WordBlock, mix, text_blocks
 
 #: Bytes of text in a chunk, and bytes of text for each part that counts are dealt out to.
-CHUNK_BYTES, PART_BYTES = 16 << 20, 16 << 20
+CHUNK_BYTES, PART_BYTES = 8 << 20, 16 << 20
+#: Bytes of a pair's hash that are sent: two pairs in 2 ** 20 or more share them. Words are sent in full.
+PAIR_BYTES = 6
 #: Contexts are grouped by the power of 8 of their frequency; each group has its own mixture weight.
 GROUPS = 7
 #: Weights that a mixture can take.
@@ -93,6 +95,17 @@ def _chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch,
                                   batch.column("texts")[i].as_py())
 
 
+def _pack_keys(keys: np.ndarray, width: int) -> bytes:
+    """The first `width` bytes of each key."""
+    return keys.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :width].tobytes()
+
+
+def _unpack_keys(packed: bytes, width: int) -> np.ndarray:
+    keys = np.zeros((len(packed) // width, 8), np.uint8)
+    keys[:, :width] = np.frombuffer(packed, np.uint8).reshape(-1, width)
+    return keys.view(">u8").ravel().astype(np.uint64)
+
+
 def _ask(bits: int):
     """Questions by part: the hashes' first `bits` bits, plus 2 ** bits for pairs."""
 
@@ -104,7 +117,8 @@ def _ask(bits: int):
                 yield pa.record_batch({
                     "part": pa.array(parts + (kind << bits), pa.int64()),
                     "chunk": pa.array([batch.column("chunk")[i].as_py()] * len(parts), pa.int64()),
-                    "keys": pa.array([keys[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary()),
+                    "keys": pa.array([_pack_keys(keys[cuts[p] : cuts[p + 1]], PAIR_BYTES if kind else 8)
+                                      for p in parts], pa.binary()),
                     "counts": pa.array([counts[cuts[p] : cuts[p + 1]].tobytes() for p in parts], pa.binary())})
 
     return ask
@@ -112,7 +126,8 @@ def _ask(bits: int):
 
 def _answer(part: pa.Table) -> pa.Table:
     """Total counts for each chunk's questions in one part; the first row also has the part's sums."""
-    keys = [np.frombuffer(k, np.uint64) for k in part["keys"].to_pylist()]
+    width = len(part["keys"][0].as_py()) * 4 // len(part["counts"][0].as_py())
+    keys = [_unpack_keys(k, width) for k in part["keys"].to_pylist()]
     counts = np.concatenate([np.frombuffer(c, np.uint32) for c in part["counts"].to_pylist()])
     found, which = np.unique(np.concatenate(keys), return_inverse=True)
     totals = np.bincount(which, counts, len(found)).astype(np.uint64)
