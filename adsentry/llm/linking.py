@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from adsentry.llm.tables import in_cells, stored
 from adsentry.operators.graph import component_roots
 
-#: Rounds in which each bucket compares its members with one leader only.
-LEADER_ROUNDS = 3
+#: Least and most rounds in which each bucket compares its members with one leader only.
+LEADER_ROUNDS, MOST_LEADER_ROUNDS = 3, 10
+#: Pairs for each bucket row that may be left to compare one by one; more call for another leader round.
+PAIRS_PER_ROW = 2
 
 
 def shared_buckets(members: DataFrame, job: str) -> DataFrame:
@@ -23,24 +25,33 @@ def shared_buckets(members: DataFrame, job: str) -> DataFrame:
     return stored(rest.join(shared, "bucket", "left_semi").distinct(), job)
 
 
+def _many_pairs(grouped: DataFrame) -> bool:
+    """Whether the buckets' pairs across groups far outnumber their rows."""
+    sizes = grouped.groupBy("bucket", "g").count().groupBy("bucket").agg(
+        F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count").cast("double")).alias("same"))
+    pairs, rows = sizes.agg(F.sum(F.col("n") * F.col("n").cast("double") - F.col("same")) / 2, F.sum("n")).first()
+    return (pairs or 0) > PAIRS_PER_ROW * (rows or 0)
+
+
 def link_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], job: str) -> DataFrame:
     """(node, root) of the groups that links between bucket mates form; ids without a link are left out.
 
     `buckets` comes from `shared_buckets`; `similar` takes distinct pairs (a < b) and returns
     those that are similar enough. In each leader round a bucket compares its members only
-    with one member, another in each round, and only across groups that are still apart. What
-    then remains apart in a bucket is compared pair by pair, so that no link is lost that
+    with one member, another in each round, and only across groups that are still apart; large
+    buckets that stay apart get more rounds. What then remains apart in a bucket is compared pair by pair, so that no link is lost that
     could still join two groups. The groups are those that all pairs of each bucket would give.
     """
     links, roots = None, None
-    for turn in range(LEADER_ROUNDS + 1):
+    for turn in range(MOST_LEADER_ROUNDS + 1):
         grouped = buckets if roots is None else buckets.join(
             roots.withColumnRenamed("node", "id"), "id", "left")
         grouped = grouped.select("bucket", "id", (F.col("id") if roots is None else F.coalesce("root", "id")).alias("g"))
         apart = grouped.groupBy("bucket").agg(
             F.min("g").alias("low"), F.max("g").alias("high"),
             F.min_by("id", F.xxhash64("id", "bucket", F.lit(turn))).alias("leader")).filter("low < high")
-        if turn < LEADER_ROUNDS:
+        by_leader = turn < LEADER_ROUNDS or (turn < MOST_LEADER_ROUNDS and _many_pairs(grouped))
+        if by_leader:
             leaders = apart.select("bucket", "leader")
             with_group = grouped.join(leaders, "bucket")
             own = with_group.filter("id = leader").select("bucket", F.col("g").alias("leader_g"))
@@ -55,4 +66,6 @@ def link_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], j
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             roots = component_roots(links)
+        if not by_leader:
+            break
     return roots if roots is not None else buckets.select(F.col("id").alias("node"), F.col("id").alias("root")).limit(0)
