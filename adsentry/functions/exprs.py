@@ -73,9 +73,11 @@ def sorted_join(values: str | Column, sep: str = " / ") -> Column:
 
 def py_list_repr(values: str | Column) -> Column:
     """A sorted array of strings printed the way Python prints a list of strings: single quotes, or double
-    quotes for a value that holds a single quote and no double quote; backslashes are doubled."""
+    quotes for a value that holds a single quote and no double quote; backslashes are doubled, and
+    line breaks and tabs print as escapes."""
     def quote(x: Column) -> Column:
-        x = F.replace(x, F.lit("\\"), F.lit("\\\\"))
+        for char, printed in (("\\", "\\\\"), ("\n", "\\n"), ("\r", "\\r"), ("\t", "\\t")):
+            x = F.replace(x, F.lit(char), F.lit(printed))
         has_single = F.instr(x, "'") > 0
         has_double = F.instr(x, '"') > 0
         return (
@@ -90,3 +92,8 @@ def py_list_repr(values: str | Column) -> Column:
 def md5_pick_key(seed: str, *parts: str | Column) -> Column:
     """Lower-case hex md5 of 'seed|part1|part2|...', the reproducible tie-break of one-of-many picks."""
     return F.md5(F.concat_ws("|", F.lit(seed), *[col(p) for p in parts]))
+
+
+def strip_space(c: str | Column) -> Column:
+    """Text without surrounding white space of any kind (spaces, tabs, line breaks)."""
+    return F.regexp_replace(col(c), r"^\s+|\s+$", "")

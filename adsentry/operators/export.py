@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import datetime as dt
 
 from pyspark.sql import Column, DataFrame
@@ -167,7 +168,7 @@ def is_time_like(name: str) -> bool:
         low in KNOWN_TIME_COLUMNS
         or low.endswith("_time")
         or low.endswith("_date")
-        or any(word in TIME_WORDS for word in low.split("_"))
+        or any(word in TIME_WORDS for word in re.split(r"\W+", low))
     )
 
 

@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from adsentry.functions.exprs import md5_pick_key, safe_div, strip_space
 from adsentry.operators.graph import component_roots
-from adsentry.functions.exprs import md5_pick_key, safe_div
 
 PICK_SEED = "42"
 SNAPSHOT_LEVELS = ["snapshot_year", "snapshot_month", "snapshot_day", "snapshot_hour"]
@@ -47,13 +47,13 @@ def crosswalk_pairs(crosswalk: DataFrame) -> DataFrame:
 def log_devices(log: DataFrame, columns: list[str] = DEVICE_COLUMNS) -> DataFrame:
     """Distinct non-blank device ids of the log, from both device columns, as stored."""
     dev = log.select(F.explode(F.array(*[F.col(c) for c in columns])).alias("duid"))
-    return dev.filter(F.col("duid").isNotNull() & (F.trim("duid") != "")).distinct()
+    return dev.filter(F.col("duid").isNotNull() & (strip_space("duid") != "")).distinct()
 
 
 def graph_edges(snapshot: DataFrame) -> DataFrame:
     """(duid, luid) for every trimmed, non-blank device id of each person."""
     exploded = snapshot.select("luid", F.explode("duids").alias("d")).select(
-        F.trim(F.col("d.id")).alias("duid"), "luid"
+        strip_space(F.col("d.id")).alias("duid"), "luid"
     )
     return exploded.filter(F.col("duid").isNotNull() & (F.col("duid") != ""))
 
@@ -73,7 +73,7 @@ def spread_missing_keys(key: Column, salt: Column) -> Column:
     """A join key that leaves real keys alone and gives NULL or blank ones a per-row value that can never
     match (it starts with a NUL character), so rows without a key spread over all shuffle partitions instead
     of piling into one."""
-    missing = key.isNull() | (F.trim(key) == "")
+    missing = key.isNull() | (strip_space(key) == "")
     return F.when(missing, F.concat(F.lit("\u0000"), F.xxhash64(salt).cast("string"))).otherwise(key)
 
 

@@ -27,7 +27,7 @@ NEVER_SHARED = [
 MASKED_IDENTIFIERS = [
     "device_id", "last_ip", "user_agent", "liveramp_id", "request_duid", "most_associated_duid",
     "most_associated_ip", "most_associated_duid_tier", "request_duid_hashed", "most_associated_duid_hashed",
-    "most_associated_ip_hashed", "hashed_ip",
+    "most_associated_ip_hashed", "hashed_ip", "click_req_ip", "cookie_req_ip", "win_notice_ip",
 ]
 
 # A conversion on any of these flags lets the hashed IP address through, even for restricted traffic.
@@ -112,6 +112,20 @@ def apply_privacy(df: DataFrame, policy: PrivacyPolicy = DEFAULT_POLICY, need_la
     return out.drop(*drop)
 
 
+def truncate_to_hour(df: DataFrame, zone: str | Column, columns: tuple[str, ...] = ("request_time",)) -> DataFrame:
+    """Coarsen UTC times to the full hour of an account's zone, for recipients who may not see exact times.
+
+    The result is UTC again. `zone` is a column or its name; without a zone, hours are those of UTC.
+    """
+    zone = F.coalesce(F.col(zone) if isinstance(zone, str) else zone, F.lit("UTC"))
+    utc = F.lit("UTC")
+    hour = lambda c: F.date_trunc("hour", F.convert_timezone(utc, zone, F.col(c))).cast("timestamp_ntz")
+    # minutes past the local hour are taken off the UTC time, so that a repeated hour stays the right one
+    past = lambda c: F.unix_micros(F.convert_timezone(utc, zone, F.col(c)).cast("timestamp")) - F.unix_micros(
+        hour(c).cast("timestamp"))
+    return df.withColumns({c: F.timestamp_add("MICROSECOND", -past(c), F.col(c)) for c in columns if c in df.columns})
+
+
 def restriction_summary(log: DataFrame, policy: PrivacyPolicy = DEFAULT_POLICY) -> DataFrame:
     """Rows, restricted rows and conversion rows per account and UTC request day."""
     restricted = F.coalesce(is_restricted(policy), F.lit(True))

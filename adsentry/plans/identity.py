@@ -182,7 +182,7 @@ def _partner_layout(rows: DataFrame) -> DataFrame:
 def identity_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The partner's 17-column event file: one gzip pipe-separated file named by its last day."""
     folder = output or run_dir(spark, "identity_export")
-    staged = f"{folder}/_rows"
+    staged = run_dir(spark, "identity_export_rows")
     _partner_layout(_export_rows(Tables(spark, data_dir))).write.mode("errorifexists").parquet(staged)
     rows = spark.read.parquet(staged)
     last_day = rows.agg(F.max(F.col("timestamp").cast("date"))).first()[0]

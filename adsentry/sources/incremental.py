@@ -1,29 +1,31 @@
 """Incremental daily delivery of an export to a folder.
 
-A destination holds the delivered rows partitioned by local delivery day and a
-small manifest of completed loads. A run on day D probes the manifest, loads
+A destination holds the rows of each load, partitioned by local delivery day, and a
+small manifest of completed loads; a day's rows are those of the latest load that covered it. A run on day D probes the manifest, loads
 every day from the day after the latest delivered one (or from the request's
-start day on a first run or a repull) through D - 1, replaces those days'
-partitions, archives the delivery as CSV named by its date range (with a unique suffix, so
+start day on a first run or a repull) through D - 1 under an id of its own, archives the delivery as CSV named by its date range (with a unique suffix, so
 no earlier archive is replaced), and only
 then records the load in the manifest. A run that dies before the manifest
-write is simply redone by the next run, which replaces the same partitions,
-so no day is duplicated or lost.
+write is simply redone by the next run, and its rows are never read, so no day
+is duplicated or lost.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import time
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from adsentry.sources.sinks import path_exists, write_csv
 
 DAY_COLUMN = "delivery_day"
+LOAD_COLUMN = "_load"
 SAMPLE_ROWS = 20
 
 
@@ -61,15 +63,9 @@ def run_daily_load(
     if first_day > last_day:
         return LoadResult(run_day, None, None, first_run)
     rows = day_of_row(rows_for_days(first_day, last_day))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(DAY_COLUMN)
-        .parquet(f"{destination}/data")
-    )
-    archived = spark.read.parquet(f"{destination}/data").filter(
-        (F.col(DAY_COLUMN) >= F.lit(first_day)) & (F.col(DAY_COLUMN) <= F.lit(last_day))
-    )
+    load = uuid.uuid4().hex
+    rows.write.partitionBy(DAY_COLUMN).parquet(f"{destination}/data/{LOAD_COLUMN}={load}")
+    archived = spark.read.schema(rows.schema).parquet(f"{destination}/data/{LOAD_COLUMN}={load}")
     archive = f"{destination}/_archive/{first_day:%Y%m%d}_{last_day:%Y%m%d}-{uuid.uuid4().hex[:8]}"
     write_csv(archived.drop(DAY_COLUMN), archive)
     if first_run and not path_exists(spark, f"{destination}/_sample"):
@@ -78,11 +74,25 @@ def run_daily_load(
         sample = archived.drop(DAY_COLUMN).orderBy(sample_order).limit(SAMPLE_ROWS)
         write_csv(sample, f"{destination}/_sample", single_file=True, order_by=[sample_order])
     manifest = spark.createDataFrame(
-        [(run_day, first_day, last_day, repull)], "run_day date, first_day date, last_day date, repull boolean"
+        [(run_day, first_day, last_day, repull, load, time.time_ns())],
+        "run_day date, first_day date, last_day date, repull boolean, load string, loaded_ns long",
     )
     manifest.write.mode("append").parquet(f"{destination}/_manifest")
     return LoadResult(run_day, first_day, last_day, first_run)
 
 
-def delivered_rows(spark: SparkSession, destination: str, columns: list[str]) -> DataFrame:
-    return spark.read.parquet(f"{destination}/data").select(*columns)
+def delivered_rows(spark: SparkSession, destination: str, like: DataFrame) -> DataFrame:
+    """What the destination holds: for each day, the rows of the latest load that covered it.
+
+    A day that the latest load left empty is empty, whatever earlier loads had for it. `like`
+    gives the columns.
+    """
+    if delivered_through(spark, destination) is None:
+        return like.limit(0)
+    owners = spark.read.parquet(f"{destination}/_manifest").select(
+        F.explode(F.sequence("first_day", "last_day")).alias(DAY_COLUMN), "load", "loaded_ns",
+    ).groupBy(DAY_COLUMN).agg(F.max_by("load", "loaded_ns").alias(LOAD_COLUMN))
+    schema = T.StructType([*like.schema.fields, T.StructField(DAY_COLUMN, T.DateType()),
+                           T.StructField(LOAD_COLUMN, T.StringType())])
+    rows = spark.read.schema(schema).parquet(f"{destination}/data")
+    return rows.join(owners, [DAY_COLUMN, LOAD_COLUMN], "left_semi").select(*like.columns)

@@ -6,6 +6,8 @@ read back, so a caller sees exactly what landed in storage.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -41,7 +43,7 @@ def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], clus
         .partitionBy(*partition_cols)
         .parquet(path)
     )
-    return df.sparkSession.read.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def write_csv(df: DataFrame, path: str, bom: bool = False, single_file: bool = False,
@@ -96,7 +98,7 @@ def write_single_psv_gzip(df: DataFrame, folder: str, file_name: str,
     file results.
     """
     spark = df.sparkSession
-    staging = f"{folder}/_staging"
+    staging = f"{folder}/_staging-{uuid.uuid4().hex[:8]}"
     (
         df.repartition(1)
         .write.mode("errorifexists")
@@ -112,6 +114,11 @@ def write_single_psv_gzip(df: DataFrame, folder: str, file_name: str,
         raise RuntimeError(f"expected exactly one data file, found {len(parts)}")
     fs, _, jvm = hadoop_fs(spark, folder)
     target = f"{folder}/{file_name}"
+    if path_exists(spark, target):
+        # an earlier delivery of the same day stays; this one gets a folder of its own
+        again = f"{folder}/again-{uuid.uuid4().hex[:8]}"
+        fs.mkdirs(jvm.org.apache.hadoop.fs.Path(again))
+        target = f"{again}/{file_name}"
     if not fs.rename(jvm.org.apache.hadoop.fs.Path(parts[0]), jvm.org.apache.hadoop.fs.Path(target)):
         raise RuntimeError(f"could not move the data file to {target}")
     return target

@@ -110,27 +110,21 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
-def daily_log_scan(spark: SparkSession, data_dir: str, start_utc, end_utc, late_days: int = 3) -> DataFrame:
-    """Log rows whose UTC request_time lies in [start_utc, end_utc).
+def daily_log_scan(spark: SparkSession, data_dir: str, start_utc, end_utc) -> DataFrame:
+    """Log rows whose UTC request_time lies in [start_utc, end_utc), whatever day they were loaded on.
 
-    Both bounds are literals on the stored column, so they reach the Parquet
-    scan; rows are loaded into daily tables on or after their request day (up to
-    `late_days` later), so the load-day filter prunes every other day as well.
+    Both bounds are literals on the stored column, so they reach the Parquet scan, whose
+    statistics skip other times; rows loaded late or early are kept.
     """
-    import datetime as _dt
-
     from pyspark.sql import functions as F
 
-    first_day = start_utc.date() if isinstance(start_utc, _dt.datetime) else start_utc
-    last_day = (end_utc.date() if isinstance(end_utc, _dt.datetime) else end_utc) + _dt.timedelta(days=late_days)
-    log = read_table(spark, data_dir, "auction_log")
-    return log.filter(
-        (F.col("log_date") >= F.lit(first_day)) & (F.col("log_date") <= F.lit(last_day))
-        & (F.col("request_time") >= F.lit(start_utc).cast("timestamp_ntz"))
+    return read_table(spark, data_dir, "auction_log").filter(
+        (F.col("request_time") >= F.lit(start_utc).cast("timestamp_ntz"))
         & (F.col("request_time") < F.lit(end_utc).cast("timestamp_ntz"))
     )
 
 
+
 def union_shards(frames: dict[int, DataFrame], column: str = "shard") -> DataFrame:
     """UNION ALL of per-shard results, each tagged with its shard number as text."""
     from pyspark.sql import functions as F

@@ -76,6 +76,11 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, extra: list[str] | Non
     )
 
 
+def _stored_batches(spark: SparkSession, like: DataFrame, path: str) -> DataFrame:
+    """Rows that `_write_batch` has stored, with the columns of `like`; none if every batch so far was empty."""
+    return spark.read.schema(T.StructType([*like.schema.fields, T.StructField(BATCH, T.LongType())])).parquet(path)
+
+
 # ---------------------------------------------------------------- log totals
 
 TOTAL_KEYS = ["log_date", "shard", "advertiser_id"]
@@ -198,7 +203,7 @@ def start_conversion_dedupe(spark: SparkSession, data_dir: str, target: str, che
         _write_batch(rows, store, batch_id, [BUCKET])
         touched = rows.select(GROUP_KEY, "_group_text").distinct()
         buckets = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        history = spark.read.parquet(store).filter((F.col(BATCH) <= batch_id) & F.col(BUCKET).isin(buckets))
+        history = _stored_batches(spark, rows, store).filter((F.col(BATCH) <= batch_id) & F.col(BUCKET).isin(buckets))
         history = history.join(touched, [GROUP_KEY, "_group_text"], "left_semi").dropDuplicates(["event_id"])
         regrouped = pth.deduped_conversions(history.drop(BATCH, BUCKET)).join(
             history.select(F.col("event_id").alias("source_event_id"), GROUP_KEY, "_group_text"), "source_event_id"
@@ -219,7 +224,9 @@ DEDUPE_COLUMNS = [
 
 def read_conversion_dedupe(spark: SparkSession, target: str) -> DataFrame:
     """Kept conversions: for each group, the rows of the latest batch that touched it."""
-    kept = spark.read.parquet(f"{target}/kept")
+    rows = _conversion_rows(spark.createDataFrame([], SCHEMAS["marketing_events"]))
+    like = pth.deduped_conversions(rows).select("*", F.lit("").alias("_group_text"), F.lit(0).cast("long").alias(GROUP_KEY))
+    kept = _stored_batches(spark, like.select(*DEDUPE_COLUMNS, GROUP_KEY, "_group_text"), f"{target}/kept")
     latest = Window.partitionBy(GROUP_KEY, "_group_text")
     current = kept.withColumn("_latest", F.max(BATCH).over(latest)).filter(F.col(BATCH) == F.col("_latest"))
     return current.filter(F.col("source_event_id").isNotNull()).select(*DEDUPE_COLUMNS)
@@ -266,7 +273,7 @@ def start_campaign_day_counts(spark: SparkSession, data_dir: str, target: str, c
         rows = _cleaned_events(batch).dropDuplicates(["event_id"])
         if path_exists(spark, seen_path):
             days = [r[0] for r in rows.select("event_date").distinct().collect()]
-            seen = spark.read.parquet(seen_path).filter(
+            seen = _stored_batches(spark, rows.select("event_id", "event_date"), seen_path).filter(
                 (F.col(BATCH) < batch_id) & F.col("event_date").isin(days)).select("event_id")
             rows = rows.join(seen, "event_id", "left_anti")
         on_time = ~F.col("_late")
@@ -295,7 +302,9 @@ def read_campaign_day_counts(spark: SparkSession, target: str) -> DataFrame:
             T.StructField("late_events", T.LongType()),
         ])
         return spark.createDataFrame([], schema)
-    parts = spark.read.parquet(target)
+    stored = ("campaign_id string, event_date date, impressions long, clicks long, conversions long, "
+              "cost_micros double, late_events long")
+    parts = spark.read.schema(stored).parquet(target)
     return parts.groupBy(*COUNT_KEYS).agg(
         F.sum("impressions").cast("bigint").alias("impressions"),
         F.sum("clicks").cast("bigint").alias("clicks"),

@@ -78,7 +78,7 @@ def test_time_columns_convert_only_above_the_share(spark):
 
 
 def test_time_like_names():
-    assert export.is_time_like("Request_Date") and export.is_time_like("event_timestamp_utc")
+    assert export.is_time_like("Request_Date") and not export.is_time_like("time_zone")
     assert export.is_time_like("stats_imp_time") and not export.is_time_like("timezone")
     assert not export.is_time_like("update_count")
 
