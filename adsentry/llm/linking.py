@@ -12,8 +12,11 @@ from adsentry.operators.graph import component_roots
 
 #: Least and most rounds in which each bucket compares its members with one leader only.
 LEADER_ROUNDS, MOST_LEADER_ROUNDS = 3, 10
-#: Pairs for each bucket row that may be left to compare one by one; more call for another leader round.
+#: Pairs for each bucket row that are compared one by one; buckets with more are compared in blocks
+#: where the caller can do so, and otherwise call for another leader round.
 PAIRS_PER_ROW = 2
+#: Members and text length that a block of a large bucket holds on average.
+BLOCK_MEMBERS, BLOCK_CHARS = 1000, 2_000_000
 
 
 def shared_buckets(members: DataFrame, job: str) -> DataFrame:
@@ -25,22 +28,52 @@ def shared_buckets(members: DataFrame, job: str) -> DataFrame:
     return stored(rest.join(shared, "bucket", "left_semi").distinct(), job)
 
 
+def _pairs_left(grouped: DataFrame) -> DataFrame:
+    """Per bucket: its rows, its pairs of members in different groups, and its largest group."""
+    return grouped.groupBy("bucket", "g").count().groupBy("bucket").agg(
+        F.sum("count").alias("rows"), F.max_by("g", "count").alias("main"),
+        ((F.pow(F.sum("count"), 2) - F.sum(F.pow("count", F.lit(2)))) / 2).alias("pairs"))
+
+
 def _many_pairs(grouped: DataFrame) -> bool:
     """Whether the buckets' pairs across groups far outnumber their rows."""
-    sizes = grouped.groupBy("bucket", "g").count().groupBy("bucket").agg(
-        F.sum("count").alias("n"), F.sum(F.col("count") * F.col("count").cast("double")).alias("same"))
-    pairs, rows = sizes.agg(F.sum(F.col("n") * F.col("n").cast("double") - F.col("same")) / 2, F.sum("n")).first()
+    pairs, rows = _pairs_left(grouped).agg(F.sum("pairs"), F.sum("rows")).first()
     return (pairs or 0) > PAIRS_PER_ROW * (rows or 0)
 
 
-def link_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], job: str) -> DataFrame:
+def block_pairs(members: DataFrame, large: DataFrame, bodies: DataFrame) -> DataFrame:
+    """Rows (bucket, i, j, side, id, g, text) that bring each pair of blocks of a large bucket together.
+
+    Side 0 holds the members outside the bucket's largest group, side 1 all members, so members of
+    the largest group never meet each other, and a few outsiders cost one pass over the bucket.
+    """
+    placed = members.join(large, "bucket").join(bodies, "id").withColumn("outside", F.col("g") != F.col("main"))
+    blocks = lambda part: F.ceil(F.greatest(
+        F.count(F.when(part, 1)) / BLOCK_MEMBERS, F.sum(F.when(part, F.length("text")).otherwise(0)) / BLOCK_CHARS,
+        F.lit(1e-9))).cast("int")
+    sizes = placed.groupBy("bucket").agg(blocks(F.col("outside")).alias("n0"), blocks(F.lit(True)).alias("n1"))
+    dealt = placed.join(sizes, "bucket")
+    own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
+    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
+    left = dealt.filter("outside").select(
+        "bucket", own("n0").alias("i"), every("n1").alias("j"), F.lit(0).alias("side"), "id", "g", "text")
+    right = dealt.select("bucket", every("n0").alias("i"), own("n1").alias("j"), F.lit(1).alias("side"), "id", "g", "text")
+    return left.unionByName(right)
+
+
+def link_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], job: str,
+                similar_in_blocks: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
     """(node, root) of the groups that links between bucket mates form; ids without a link are left out.
 
     `buckets` comes from `shared_buckets`; `similar` takes distinct pairs (a < b) and returns
     those that are similar enough. In each leader round a bucket compares its members only
-    with one member, another in each round, and only across groups that are still apart; large
-    buckets that stay apart get more rounds. What then remains apart in a bucket is compared pair by pair, so that no link is lost that
-    could still join two groups. The groups are those that all pairs of each bucket would give.
+    with one member, another in each round, and only across groups that are still apart. What
+    then remains apart in a bucket is compared pair by pair, so that no link is lost that could
+    still join two groups. The groups are those that all pairs of each bucket would give.
+
+    `similar_in_blocks` takes the members (bucket, id, g) and the large buckets (bucket, main)
+    and returns links between members of different groups g. Without it, large buckets that
+    stay apart get more leader rounds before their pairs are compared.
     """
     links, roots = None, None
     for turn in range(MOST_LEADER_ROUNDS + 1):
@@ -50,7 +83,8 @@ def link_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], j
         apart = grouped.groupBy("bucket").agg(
             F.min("g").alias("low"), F.max("g").alias("high"),
             F.min_by("id", F.xxhash64("id", "bucket", F.lit(turn))).alias("leader")).filter("low < high")
-        by_leader = turn < LEADER_ROUNDS or (turn < MOST_LEADER_ROUNDS and _many_pairs(grouped))
+        by_leader = turn < LEADER_ROUNDS or (
+            similar_in_blocks is None and turn < MOST_LEADER_ROUNDS and _many_pairs(grouped))
         if by_leader:
             leaders = apart.select("bucket", "leader")
             with_group = grouped.join(leaders, "bucket")
@@ -58,11 +92,20 @@ def link_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], j
             pairs = with_group.join(own, "bucket").filter("g != leader_g").select(
                 F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
         else:
+            if similar_in_blocks is not None:
+                grouped = stored(grouped, job)
+                apart = stored(_pairs_left(grouped).filter("pairs > 0"), job)
+                is_large = (F.col("rows") > BLOCK_MEMBERS // 10) & (F.col("pairs") > PAIRS_PER_ROW * F.col("rows"))
+                in_blocks = similar_in_blocks(grouped, apart.filter(is_large).select("bucket", "main"))
+                apart = apart.filter(~is_large)
             left = grouped.join(apart.select("bucket"), "bucket", "left_semi")
             right = left.select("bucket", F.col("id").alias("id2"), F.col("g").alias("g2"))
             pairs = left.join(right, "bucket").filter("id < id2 and g != g2").select(
                 F.col("id").alias("a"), F.col("id2").alias("b"))
-        found = stored(similar(pairs.distinct()), job)
+        found = similar(pairs.distinct())
+        if not by_leader and similar_in_blocks is not None:
+            found = found.unionByName(in_blocks)
+        found = stored(found, job)
         if not found.isEmpty():
             links = found if links is None else links.unionByName(found)
             roots = component_roots(links)

@@ -6,6 +6,7 @@ from math import log
 
 import pytest
 
+from adsentry.llm import linking
 from adsentry.llm.near_documents import near_duplicates
 from adsentry.llm.near_lines import drop_lines, near_duplicate_lines
 
@@ -63,6 +64,27 @@ def test_near_documents_match_brute_force(spark):
     assert {r["doc_id"] for r in rows if r["kept"]} == set(got.values())
 
 
+def test_large_group_of_loose_copies_matches_brute_force(spark, monkeypatch):
+    """Copies around the threshold share buckets with everyone, but link to few."""
+    monkeypatch.setattr(linking, "BLOCK_MEMBERS", 150)
+    draw = random.Random(8)
+    base = [f"w{k}" for k in range(150)]
+    texts = sorted({" ".join(edited(base, draw.choice([2, 3, 3, 4, 5, 6, 8]), draw)) for _ in range(900)})
+    bags = [{tuple(w[i : i + 5]) for i in range(146)} for w in map(str.split, texts)]
+    alike = [(a, b) for b in range(len(bags)) for a in range(b) if len(bags[a] & bags[b]) >= 0.8 * len(bags[a] | bags[b])]
+    root = list(range(len(texts)))
+    for _ in range(12):
+        for a, b in alike:
+            root[a] = root[b] = min(root[a], root[b])
+    # other texts keep the weight of all shingles the same, so that plain Jaccard similarity decides
+    others = [(10_000 + i, f"other text {i}") for i in range(20 * len(texts))]
+    rows = near_duplicates(spark.createDataFrame([*enumerate(texts), *others], "doc_id long, text string")).collect()
+    got = {r["doc_id"]: r["class_id"] for r in rows}
+    assert all(got[i] == i for i, _ in others)
+    assert len({root[i] for i in range(len(texts))}) > 100
+    assert sum(got[i] != root[i] for i in range(len(texts))) <= 0.01 * len(texts)
+
+
 def test_near_documents_with_odd_rows(odd_docs):
     rows = near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
