@@ -4,14 +4,13 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from adsentry.functions.exprs import micros_to_units
 from adsentry.functions.zones import account_zones, to_local, with_zone
 from adsentry.operators import enrich, export
 from adsentry.operators import identity as idn
 from adsentry.session import run_dir
-from adsentry.sources.sinks import READ_EXACT, write_single_psv_gzip
+from adsentry.sources.sinks import write_single_psv_gzip, write_table
 from adsentry.sources.tables import Tables
 
 STITCH_COLUMNS = ["auction_id", "advertiser_id", "campaign_id", "request_duid_sha256", "most_associated_duid_sha256"]
@@ -118,39 +117,27 @@ def identity_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     return idn.identity_clusters(_snapshot(Tables(spark, data_dir)))
 
 
-EXPORT_SCHEMA = T.StructType([
-    T.StructField("partner_id", T.StringType()),
-    T.StructField("campaign_id", T.LongType()),
-    T.StructField("campaign_name", T.StringType()),
-    T.StructField("ad_group_id", T.LongType()),
-    T.StructField("ad_group_name", T.StringType()),
-    T.StructField("advertiser_id", T.LongType()),
-    T.StructField("advertiser_name", T.StringType()),
-    T.StructField("media_type", T.StringType()),
-    T.StructField("audience_id", T.StringType()),
-    T.StructField("audience_name", T.StringType()),
-    T.StructField("creative_id", T.LongType()),
-    T.StructField("creative_name", T.StringType()),
-    T.StructField("device_type", T.StringType()),
-    T.StructField("event_type", T.StringType()),
-    T.StructField("event_id", T.StringType()),
-    T.StructField("total_cost", T.DoubleType()),
-    T.StructField("timestamp", T.TimestampNTZType()),
-])
 FILE_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 
 
-def _export_rows(t: Tables) -> DataFrame:
-    """Active log rows (won, clicked or converted) with person, partner key, names and local time."""
+def _keyed_rows(t: Tables) -> DataFrame:
+    """Active log rows (won, clicked or converted) with person and partner key.
+
+    The device-to-person table is stored once; it serves both device columns and tells whose keys to pick.
+    """
     log = export.activity_filter(t.auction_log)
-    stitched = idn.stitch(log, _persons(t))
+    persons = write_table(idn.device_person(idn.identity_edges(_snapshot(t), log)), run_dir(t.spark, "device_persons"))
     picks = idn.partner_key_pick(
-        idn.stitch(t.auction_log.select(*STITCH_COLUMNS), _persons(t)), idn.crosswalk_pairs(t.partner_crosswalk)
+        persons.select(F.col("luid").alias("matched_luid")), idn.crosswalk_pairs(t.partner_crosswalk)
     ).select(F.col("luid").alias("_pk_luid"), "partner_id")
     person_key = idn.spread_missing_keys(F.col("matched_luid"), F.col("auction_id"))
-    keyed = stitched.withColumn("_person_key", person_key)
-    keyed = keyed.join(picks, keyed["_person_key"] == picks["_pk_luid"], "left").drop("_pk_luid", "_person_key")
-    named = enrich.with_hierarchy_names(keyed, t.accounts, t.ad_campaigns, t.ad_lookups)
+    keyed = idn.stitch(log, persons).withColumn("_person_key", person_key)
+    return keyed.join(picks, keyed["_person_key"] == picks["_pk_luid"], "left").drop("_pk_luid", "_person_key")
+
+
+def _export_rows(t: Tables) -> DataFrame:
+    """Keyed rows with the names and the zone that the partner's file needs."""
+    named = enrich.with_hierarchy_names(_keyed_rows(t), t.accounts, t.ad_campaigns, t.ad_lookups)
     aud = enrich.audience_dimension(t.ad_lookups).select("_aud_code", "audience_name")
     named = named.join(aud, named["matched_cseg_and_rt"] == aud["_aud_code"], "left").drop("_aud_code")
     return with_zone(named, account_zones(t.accounts, t.ad_lookups))
@@ -180,24 +167,15 @@ def _partner_layout(rows: DataFrame) -> DataFrame:
 
 
 def identity_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """The partner's 17-column event file: one gzip pipe-separated file named by its last day."""
+    """The partner's 17-column event file: one gzip pipe-separated file named by its last day; returns its rows."""
     folder = output or run_dir(spark, "identity_export")
-    staged = run_dir(spark, "identity_export_rows")
-    _partner_layout(_export_rows(Tables(spark, data_dir))).write.mode("errorifexists").parquet(staged)
-    rows = spark.read.parquet(staged)
+    rows = write_table(_partner_layout(_export_rows(Tables(spark, data_dir))), run_dir(spark, "identity_export_rows"))
     last_day = rows.agg(F.max(F.col("timestamp").cast("date"))).first()[0]
     name = f"{last_day:%Y%m%d}.psv.gz" if last_day else "empty.psv.gz"
-    target = write_single_psv_gzip(rows, folder, name, timestamp_format=FILE_TIME_FORMAT)
-    return (
-        spark.read.schema(EXPORT_SCHEMA)
-        .option("sep", "|")
-        .option("header", True)
-        .option("timestampNTZFormat", FILE_TIME_FORMAT)
-        .options(**READ_EXACT)
-        .csv(target)
-    )
+    write_single_psv_gzip(rows, folder, name, timestamp_format=FILE_TIME_FORMAT)
+    return rows
 
 
 def identity_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the partner export with a person and with a partner key."""
-    return idn.fill_rates(_export_rows(Tables(spark, data_dir)))
+    return idn.fill_rates(_keyed_rows(Tables(spark, data_dir)))

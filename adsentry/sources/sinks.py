@@ -6,6 +6,7 @@ read back, so a caller sees exactly what landed in storage.
 
 from __future__ import annotations
 
+import datetime as dt
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +31,16 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
     return df.sparkSession.read.parquet(path)
 
 
+def write_run(df: DataFrame, folder: str) -> DataFrame:
+    """Store a daily model's result in a folder of its own under `folder`; earlier runs stay. Returns this run."""
+    return write_table(df, f"{folder}/{dt.datetime.now(dt.timezone.utc):%Y%m%dT%H%M%S%f}")
+
+
+def latest_run(spark: SparkSession, folder: str) -> DataFrame:
+    """The newest complete result that `write_run` stored under `folder`."""
+    return spark.read.parquet(max(run for run in list_files(spark, folder) if path_exists(spark, f"{run}/_SUCCESS")))
+
+
 def replace_partitions(df: DataFrame, path: str, partition_cols: list[str], cluster: bool = False) -> DataFrame:
     """Idempotent load: the partitions present in `df` are replaced, all others kept.
 

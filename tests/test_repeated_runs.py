@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 
 from adsentry.operators.identity import graph_edges, log_devices
 from adsentry.operators.privacy import apply_privacy, truncate_to_hour
-from adsentry.plans import export, identity
+from adsentry.plans import export, identity, marketing
 from adsentry.sources.incremental import DAY_COLUMN, delivered_rows, run_daily_load
+from adsentry.sources.sinks import latest_run, write_single_psv_gzip
 from adsentry.sources.tables import SCHEMAS, daily_log_scan
 from adsentry.streaming.jobs import _write_batch, read_campaign_day_counts
 
@@ -40,17 +41,38 @@ def test_late_and_early_log_rows_are_scanned(spark, scratch):
 
 
 def test_second_delivery_to_the_same_output(spark, sf01, scratch):
-    request = export.ExportRequest(columns="auction_id,cost", custom_columns=(("twice", "cost * 2"),), destination="table")
+    request = export.ExportRequest(columns="auction_id,cost,request_time", custom_columns=(("twice", "cost * 2"),), destination="table")
     first = export.log_level_export(spark, sf01, request, scratch)
     export.log_level_export(spark, sf01, request, scratch)
     assert "twice" in first.columns
-    assert spark.read.parquet(f"{scratch}/delivery_table").count() == 2 * first.count()
+    table = spark.read.parquet(f"{scratch}/delivery_table")
+    assert table.count() == 2 * first.count()
+    assert dict(table.dtypes)["request_time"] == "string"
 
 
 def test_identity_export_twice(spark, sf01, scratch):
     assert identity.identity_export(spark, sf01, scratch).count() == identity.identity_export(spark, sf01, scratch).count()
 
 
+def test_partner_file_keeps_line_breaks(spark, scratch):
+    rows = [("two\nlines", 1), ("a|b", 2), (None, 3)]
+    target = write_single_psv_gzip(spark.createDataFrame(rows, "name string, n int").coalesce(1), scratch, "day.psv.gz")
+    back = spark.read.option("sep", "|").option("header", True).option("multiLine", True).schema("name string, n int").csv(target)
+    assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == rows
+
+
+def test_fill_rates_read_the_log_once_after_the_device_table(spark, sf01):
+    leaves = identity.identity_fill_rates(spark, sf01)._jdf.queryExecution().optimizedPlan().collectLeaves()
+    assert sum("auction_id#" in leaves.apply(i).toString() for i in range(leaves.size())) == 1
+
+
+def test_conversion_paths_twice(spark, sf01, scratch):
+    first = marketing.conversion_paths(spark, sf01, scratch)
+    second = marketing.conversion_paths(spark, sf01, scratch)
+    assert first.count() == second.count() > 0
+    assert latest_run(spark, f"{scratch}/table").inputFiles() == second.inputFiles()
+
+
 def test_counts_after_an_empty_first_batch(spark, scratch):
     empty = spark.createDataFrame([], "campaign_id string, event_date date, impressions long, clicks long, "
                                       "conversions long, cost_micros double, late_events long")
