@@ -195,3 +195,28 @@ def identity_clusters(snapshot: DataFrame, max_rounds: int = 200) -> DataFrame:
             F.coalesce("cluster_devices", F.lit(0)).cast("bigint").alias("cluster_devices"),
         )
     )
+
+
+def snapshot_changes(graph: DataFrame, levels: list[str] = SNAPSHOT_LEVELS) -> DataFrame:
+    """Persons added and removed, and devices that moved between persons, from the previous snapshot to the newest.
+
+    A device moved if some person lost it and another gained it. Without a previous snapshot all persons are added.
+    """
+    order = [F.col(c).desc() for c in levels]
+    keys = [tuple(k) for k in graph.select(*levels).dropna().distinct().orderBy(*order).limit(2).collect()]
+    is_one = lambda key: F.forall(F.array(*[F.col(c) == F.lit(v) for c, v in zip(levels, key)]), lambda same: same)
+    in_new = is_one(keys[0]) if keys else F.lit(False)
+    in_old = is_one(keys[1]) if len(keys) > 1 else F.lit(False)
+    rows = graph.filter((in_new | in_old) & F.col("luid").isNotNull()).select("luid", "duids", in_new.alias("is_new"))
+    held = [F.bool_or("is_new").alias("after"), F.bool_or(~F.col("is_new")).alias("before")]
+    none = F.lit(None).cast("array<string>")
+    people = rows.groupBy("luid").agg(*held).filter("after != before").select(
+        F.when(F.col("after"), "person_added").otherwise("person_removed").alias("change"), F.col("luid").alias("id"),
+        none.alias("lost_by"), none.alias("gained_by"))
+    links = rows.select("luid", "is_new", F.explode("duids").alias("d")).select(
+        "luid", "is_new", strip_space(F.col("d.id")).alias("duid")).filter("duid != ''")
+    changed = links.groupBy("duid", "luid").agg(*held).filter("after != before")
+    persons = lambda side: F.sort_array(F.collect_list(F.when(F.col(side), F.col("luid"))))
+    moved = changed.groupBy("duid").agg(persons("before").alias("lost_by"), persons("after").alias("gained_by")).filter(
+        (F.size("lost_by") > 0) & (F.size("gained_by") > 0))
+    return people.unionByName(moved.select(F.lit("device_moved").alias("change"), F.col("duid").alias("id"), "lost_by", "gained_by"))

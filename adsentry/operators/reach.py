@@ -216,3 +216,30 @@ def approx_daily_cumulative_reach(won_local: DataFrame, lg_k: int = 14) -> DataF
         F.hll_sketch_estimate(F.hll_union_agg("sketch").over(running)).cast("bigint").alias("approx_cumulative_reach"),
         F.sum("rows").over(running).cast("bigint").alias("cumulative_impressions"),
     )
+
+
+def cap_periods(caps: DataFrame) -> DataFrame:
+    """(cap_line_item, max_impressions, valid_from, valid_to): each setting until the next one, whose day is excluded.
+
+    Of several settings for one day the smallest holds; a NULL one lifts the cap. Undated settings are ignored.
+    """
+    settings = caps.filter("valid_from is not null").groupBy(F.col("line_item_id").alias("cap_line_item"), "valid_from").agg(
+        F.min("max_impressions").alias("max_impressions"))
+    following = F.lead("valid_from").over(Window.partitionBy("cap_line_item").orderBy("valid_from"))
+    return settings.withColumn("valid_to", following).filter("max_impressions is not null")
+
+
+def frequency_cap_breaches(won_local: DataFrame, caps: DataFrame) -> DataFrame:
+    """Per capped line item and local day: users, impressions, users over the cap and impressions above it.
+
+    `won_local` has auction_id, line_item_id, local_date, uniq_imp_id and has_won; replayed auctions count once.
+    """
+    columns = ["line_item_id", "local_date", "uniq_imp_id", "has_won"]
+    once = won_local.filter("uniq_imp_id is not null").groupBy("auction_id").agg(F.min(F.struct(*columns)).alias("r")).select("r.*")
+    per_user = once.groupBy("line_item_id", "local_date", "uniq_imp_id").agg(F.sum("has_won").alias("imps"))
+    holds = (F.col("line_item_id") == F.col("cap_line_item")) & (F.col("local_date") >= F.col("valid_from")) & (
+        F.col("valid_to").isNull() | (F.col("local_date") < F.col("valid_to")))
+    over = F.greatest(F.col("imps") - F.col("max_impressions"), F.lit(0))
+    return per_user.join(cap_periods(caps), holds).groupBy("line_item_id", "local_date", "max_impressions").agg(
+        F.count(F.lit(1)).alias("users"), F.sum("imps").alias("impressions"),
+        F.count_if(over > 0).alias("users_over_cap"), F.sum(over).alias("impressions_over_cap"))

@@ -179,3 +179,8 @@ def identity_export(spark: SparkSession, data_dir: str, output: str | None = Non
 def identity_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows of the partner export with a person and with a partner key."""
     return idn.fill_rates(_keyed_rows(Tables(spark, data_dir)))
+
+
+def identity_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What changed from the previous person-device graph snapshot to the newest."""
+    return idn.snapshot_changes(Tables(spark, data_dir).identity_snapshots)

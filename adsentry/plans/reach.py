@@ -146,3 +146,11 @@ def approx_frequency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_daily_cumulative_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated cumulative reach per line item and local day from running sketch unions."""
     return rf.approx_daily_cumulative_reach(_won_local(Tables(spark, data_dir)))
+
+
+def frequency_cap_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Audit of frequency caps per line item and local day."""
+    t = Tables(spark, data_dir)
+    won = rf.won_rows(t.auction_log.select("auction_id", *LOG_COLUMNS))
+    local = with_zone(won, account_zones(t.accounts, t.ad_lookups)).withColumn("local_date", local_date())
+    return rf.frequency_cap_breaches(local, t.frequency_caps)

@@ -85,6 +85,12 @@ DAILY_DELIVERY = _schema(
     ("media_cost", D),
 )
 
+FREQUENCY_CAPS = T.StructType([
+    T.StructField("line_item_id", T.LongType()),
+    T.StructField("max_impressions", T.IntegerType()),
+    T.StructField("valid_from", T.DateType()),
+])
+
 SCHEMAS: dict[str, T.StructType] = {
     "auction_log": AUCTION_LOG,
     "reporting_stats": REPORTING_STATS,
@@ -92,6 +98,8 @@ SCHEMAS: dict[str, T.StructType] = {
     "ad_campaigns": AD_CAMPAIGNS,
     "ad_lookups": AD_LOOKUPS,
     "identity_graph": IDENTITY_GRAPH,
+    "identity_snapshots": IDENTITY_GRAPH,
+    "frequency_caps": FREQUENCY_CAPS,
     "partner_crosswalk": PARTNER_CROSSWALK,
     "crm_opportunities": CRM_OPPORTUNITIES,
     "crm_touchpoints": CRM_TOUCHPOINTS,
