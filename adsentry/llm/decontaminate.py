@@ -31,12 +31,10 @@ class ItemIndex:
         for at, to, block in word_blocks(pa.array(texts, pa.string()), lower=True):
             hashes, first = block.shingles(SHINGLE_WORDS)
             self.items += [(item_ids[at + i], np.unique(hashes[first[i] : first[i + 1]]))
-                           for i in range(to - at) if first[i + 1] > first[i]]
+                           for i in np.flatnonzero(block.counts >= SHINGLE_WORDS)]
         # shorter items than a shingle are looked for as runs of their own length
         self.short = [(item_ids[i], n, h) for i, n, h in _short_items(texts)]
         by_class: dict[int, list[int]] = {}
-        short = {i for i, _, _ in self.short}
-        self.items = [x for x in self.items if x[0] not in short]
         for i, (_, hashes) in enumerate(self.items):
             by_class.setdefault(max(0, int(np.ceil(np.log2(len(hashes) / SMALLEST_CLASS)))), []).append(i)
         self.classes = []

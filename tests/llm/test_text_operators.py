@@ -116,6 +116,15 @@ def test_contained_items_match_brute_force(spark, documents, odd_docs):
         assert {r["doc_id"] for r in clean.collect()} == {i for i, _ in texts_of(docs)} - {i for i, _ in expected}
 
 
+def test_items_that_share_an_id_are_all_searched_for(spark):
+    items = spark.createDataFrame(
+        [(None, "so short"), (None, "one two three four five six"), (7, "just this"), (7, "a b c d e f g")],
+        "item_id long, text string")
+    docs = spark.createDataFrame([(1, "x one two three four five six y"), (2, "a b c d e f g"), (3, "clean")],
+                                 "doc_id long, text string")
+    assert {(r[0], r[1]) for r in contained_items(docs, items).collect()} == {(1, None), (2, 7)}
+
+
 @pytest.mark.parametrize("fixture", ["documents", "odd_docs"])
 def test_license_phrases(request, fixture):
     docs = request.getfixturevalue(fixture)
