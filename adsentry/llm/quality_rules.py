@@ -67,6 +67,14 @@ def _line_lists(block: WordBlock) -> tuple[np.ndarray, ...]:
     return text, exact, normal, words[some]
 
 
+def _digests(lines: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """Per text, one hash of all its lines in their order."""
+    place = np.arange(len(lines)) - np.repeat(offsets[:-1], np.diff(offsets))
+    spread = mix(lines + place.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+    total = np.concatenate([np.zeros(1, np.uint64), np.cumsum(spread)])
+    return mix(total[offsets[1:]] - total[offsets[:-1]])
+
+
 def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for at, to, data, bounds in text_blocks(batch.column(2)):
@@ -85,11 +93,12 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_symbols": pa.array(_sums(_SYMBOL[data], bounds)),
                 "n_dup_lines": pa.array(lines - distinct),
                 "n_repeat_words": pa.array(_repeated_words(block)),
+                "digest": pa.array(_digests(normal, offsets).view(np.int64)),
                 "lines": listed(normal.view(np.int64)), "line_words": listed(words.astype(np.int64))})
 
 
 _MEASURED = ("doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-             "n_repeat_words long, lines array<long>, line_words array<long>")
+             "n_repeat_words long, digest long, lines array<long>, line_words array<long>")
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -98,20 +107,17 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     base_failed: fewer than 50 words, or more than half of them in repeated three-word windows.
     The method then removes lines, compared by their words without ASCII case, that stand in more
     than 20 documents of a host (`source`), and rejects a document that this leaves with under a
-    fifth of its words or under 10. Documents that agree in their first other line, as copies of
-    one text do, count as one document, so that a text isn't lost because it was copied.
+    fifth of its words or under 10. Copies, whose lines all agree, count as one document, so that a
+    text isn't lost because it was copied. Texts that differ in any line count separately, as pages
+    that share a long menu do: of more than 20 near copies on one host only their own lines are left.
     Null texts are empty and fail; null hosts are one host; repeated rows are judged alike.
     """
     job = "quality_rules"
     measured = stored(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string").alias("host"), "text")
                       .mapInArrow(_measure, _MEASURED).withColumn("row", F.monotonically_increasing_id()), job)
-    # a document's smallest other line stands for the document: copies and near copies share it
-    low = measured.withColumn("low", F.slice(F.array_sort(F.array_distinct("lines")), 1, 2))
-    lines = low.select("row", "host", "low", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
-        "row", "host", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"),
-        F.when(F.get("low", F.lit(0)) != F.col("l.lines"), F.get("low", F.lit(0))).otherwise(
-            F.get("low", F.lit(1))).alias("other"))
-    common = lines.groupBy("host", "line").agg(F.countDistinct(F.coalesce("other", F.lit(0))).alias("documents")).filter(
+    lines = measured.select("row", "host", "digest", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
+        "row", "host", "digest", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
+    common = lines.groupBy("host", "line").agg(F.countDistinct("digest").alias("documents")).filter(
         F.col("documents") > MOST_DOCUMENTS).select(F.col("host").alias("_host"), F.col("line").alias("_line"))
     removed = lines.join(common, (F.col("line") == F.col("_line")) & F.col("host").eqNullSafe(F.col("_host"))).groupBy(
         F.col("row").alias("_row")).agg(F.sum("words").alias("removed"))

@@ -56,6 +56,16 @@ def test_lines_of_many_documents_deplete_but_copies_do_not(spark):
     assert kept == {100, 101, 102, 103, 104, *range(200, 240)}
 
 
+@pytest.mark.parametrize("menu_lines, own_lines, pages", [(2, 1, 30), (10, 2, 100)])
+def test_menus_of_several_lines_are_counted_in_full(spark, menu_lines, own_lines, pages):
+    menu = [" ".join(f"menu{line}x{k}" for k in range(60)) for line in range(menu_lines)]
+    rows = [(i, "\n".join(menu + [f"own{i}x{k} line" for k in range(own_lines)]), "h") for i in range(pages)]
+    rows += [(1000 + i, "\n".join(menu), "other") for i in range(pages)]
+    left = {r["doc_id"]: r["words_left"] for r in quality_verdicts(
+        spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()}
+    assert left == {i: 2 * own_lines if i < 1000 else 60 * menu_lines for i, _, _ in rows}
+
+
 @pytest.mark.parametrize("fixture", ["documents", "odd_docs"])
 def test_language_model_base_score(request, fixture):
     docs = request.getfixturevalue(fixture)
