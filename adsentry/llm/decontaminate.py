@@ -1,4 +1,7 @@
-"""Benchmark items inside documents: size-partitioned MinHash containment search, then an exact check."""
+"""Benchmark items inside documents: size-partitioned MinHash containment search, then an exact check.
+
+Items of few words are looked up exactly.
+"""
 
 from __future__ import annotations
 
@@ -13,7 +16,10 @@ from adsentry.llm.words import word_blocks
 
 SHINGLE_WORDS = 5
 CONTAINMENT = 0.8
-#: Items of up to this many shingles form the smallest size class; each further class doubles it.
+#: Items of up to this many shingles are looked up by the shingles themselves: beside so few, the
+#: other shingles of a window would often hold all minima.
+FEW_SHINGLES = 8
+#: Longer items of up to this many shingles form the smallest size class; each further class doubles it.
 SMALLEST_CLASS = 16
 #: An item of the smallest size in its class, 0.8 contained, shares one of 32 minima with probability 0.998.
 HASHES = 32
@@ -35,8 +41,15 @@ class ItemIndex:
         # shorter items than a shingle are looked for as runs of their own length
         self.short = [(item_ids[i], n, h) for i, n, h in _short_items(texts)]
         by_class: dict[int, list[int]] = {}
+        few: list[tuple[np.uint64, int]] = []
         for i, (_, hashes) in enumerate(self.items):
+            if len(hashes) <= FEW_SHINGLES:
+                # a text that lacks all of these lacks too many
+                few += [(h, i) for h in hashes[: len(hashes) - int(np.ceil(CONTAINMENT * len(hashes))) + 1]]
+                continue
             by_class.setdefault(max(0, int(np.ceil(np.log2(len(hashes) / SMALLEST_CLASS)))), []).append(i)
+        few.sort()
+        self.few = np.array([h for h, _ in few], np.uint64), np.array([i for _, i in few], np.int64)
         self.classes = []
         for level, members in sorted(by_class.items()):
             minima = np.array([[(self.items[i][1] ^ m).min() for i in members] for m in _MASKS])
@@ -47,7 +60,7 @@ class ItemIndex:
         """(row, item_id, containment) of each item that a text contains to 0.8 or more."""
         for at, _, block in word_blocks(texts, lower=True):
             hashes, first = block.shingles(SHINGLE_WORDS)
-            for row, i in sorted(self._candidates(hashes, first)):
+            for row, i in sorted(self._candidates(hashes, first) | self._few_candidates(hashes, first)):
                 item_id, wanted = self.items[i]
                 share = float(np.isin(wanted, hashes[first[row] : first[row + 1]]).mean())
                 if share >= CONTAINMENT:
@@ -60,6 +73,16 @@ class ItemIndex:
                         for row in np.unique(np.searchsorted(bounds, places, side="right") - 1):
                             yield at + int(row), item_id, 1.0
 
+    def _few_candidates(self, hashes: np.ndarray, first: np.ndarray) -> set[tuple[int, int]]:
+        wanted, members = self.few
+        if not len(wanted):
+            return set()
+        left = np.searchsorted(wanted, hashes)
+        places = np.flatnonzero(wanted[np.minimum(left, len(wanted) - 1)] == hashes)
+        rows = np.searchsorted(first, places, side="right") - 1
+        ends = np.searchsorted(wanted, hashes[places], side="right")
+        return {(int(row), int(i)) for row, at, end in set(zip(rows, left[places], ends)) for i in members[at:end]}
+
     def _candidates(self, hashes: np.ndarray, first: np.ndarray) -> set[tuple[int, int]]:
         if not len(hashes) or not self.classes:
             return set()

@@ -126,6 +126,18 @@ def test_contained_items_match_brute_force(spark, documents, odd_docs):
         assert {r["doc_id"] for r in clean.collect()} == {i for i, _ in texts_of(docs)} - {i for i, _ in expected}
 
 
+def test_short_items_are_found_in_long_documents(spark):
+    words = lambda name, n: " ".join(f"{name}x{k}" for k in range(n))
+    items = [(i, words(f"item{i}", 5 + i % 10)) for i in range(400)]
+    docs = [(i, f"{words(f'a{i}', 60)} {text} {words(f'b{i}', 60)}") for i, text in items]
+    # eight shingles of which the text lacks one
+    items.append((900, words("cut", 12)))
+    docs.append((900, f"{words('c', 60)} {words('cut', 11)} {words('d', 60)}"))
+    found = contained_items(spark.createDataFrame(docs, "doc_id long, text string"),
+                            spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r["doc_id"], r["item_id"]) for r in found) == [(i, i) for i, _ in items]
+
+
 def test_items_that_share_an_id_are_all_searched_for(spark):
     items = spark.createDataFrame(
         [(None, "so short"), (None, "one two three four five six"), (7, "just this"), (7, "a b c d e f g")],
