@@ -7,7 +7,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsentry.llm.tables import stored
+from adsentry.llm.tables import in_cells, stored
 
 #: What parts words: ASCII characters other than letters and digits.
 GAP = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
@@ -46,36 +46,41 @@ def _phrase(words: str) -> str:
 
 def _words(text: str) -> list[str]:
     kept = "".join(c if c.isalnum() else " " for c in text.lower())
-    return list(dict.fromkeys(kept.split()))
+    return kept.split()
 
 
-def matching_lines(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
-    """(doc_id, order, label, containment) of every line that holds 0.8 or more of a template's distinct words.
+def matching_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+    """(doc_id, order, label, containment) of every template of which a passage holds 0.8 or more of the distinct words.
 
-    Only words that some template has count. They are ordered by their frequency in all lines, rarest
-    first. A line that holds enough of a template shares a word of the template's prefix, has enough
-    words (length filter), and enough words after the first shared one (positional filter); the lines
-    and templates that pass are compared in full.
+    Passages are blocks of twice the template's words, whatever the line breaks. They start at every half
+    of its length, so a notice with up to half as many words added is whole in one of them.
+
+    Whole texts are compared first, as a text holds what its passages hold. Only words that some template
+    has count. They are ordered by their frequency in all texts, rarest first. A text that holds enough of a
+    template shares a word of the template's prefix, has enough words (length filter), and enough words after
+    the first shared one (positional filter). Only texts that hold enough are cut into blocks.
     """
-    wanted = [(label, _words(text)) for label, text in templates]
+    lengths = [len(_words(text)) for _, text in templates]
+    wanted = [(label, list(dict.fromkeys(_words(text)))) for label, text in templates]
     universe = sorted({w for _, words in wanted for w in words})
     least = min(ceil(CONTAINMENT * len(words)) for _, words in wanted)
     literal = lambda words: F.array(*[F.lit(w) for w in words])
-    lines = docs.select("doc_id", F.xxhash64("text").alias("order"), F.explode(F.split(F.lower("text"), "\n")).alias("line"))
-    held = lines.select("doc_id", "order", F.array_intersect(
-        F.split("line", f"{GAP}+"), literal(universe)).alias("words")).filter(F.size("words") >= least)
+    split = F.split(F.lower("text"), f"{GAP}+")
+    texts = docs.select("doc_id", F.xxhash64("text").alias("order"), "text")
+    held = texts.select("doc_id", "order", F.array_intersect(split, literal(universe)).alias("words")).filter(
+        F.size("words") >= least)
     held = stored(held, "licenses")
     # the templates' words are few, so their counts can go to the driver
     count = {r["w"]: r["n"] for r in held.select(F.explode("words").alias("w")).groupBy("w").agg(
         F.count(F.lit(1)).alias("n")).collect()}
     rank = lambda word: (count.get(word, 0), word)
     index = []
-    for i, (label, words) in enumerate(wanted):
+    for i, (_, words) in enumerate(wanted):
         words = sorted(words, key=rank)
         need = ceil(CONTAINMENT * len(words))
-        index += [(words[at], i, at, len(words), need, label, words) for at in range(len(words) - need + 1)]
+        index += [(words[at], i, at, len(words), need, words) for at in range(len(words) - need + 1)]
     prefixes = docs.sparkSession.createDataFrame(
-        index, "word string, template int, at int, n int, need int, label string, template_words array<string>")
+        index, "word string, template int, at int, n int, need int, template_words array<string>")
     ordered = held.select("doc_id", "order", F.array_intersect(
         literal(sorted(universe, key=rank)), F.col("words")).alias("words"))
     first = ordered.filter(F.arrays_overlap("words", literal(sorted({row[0] for row in index})))).select(
@@ -83,8 +88,24 @@ def matching_lines(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES
     pairs = first.join(F.broadcast(prefixes), "word").filter(
         (F.size("words") >= F.col("need"))
         & (1 + F.least(F.col("n") - F.col("at") - 1, F.size("words") - F.col("place") - 1) >= F.col("need")))
-    share = F.size(F.array_intersect("template_words", "words")) / F.col("n")
-    return pairs.select("doc_id", "order", "label", share.alias("containment")).filter(
+    likely = stored(pairs.filter(F.size(F.array_intersect("template_words", "words")) >= F.col("need")).groupBy(
+        F.col("doc_id").alias("_doc"), F.col("order").alias("_order")).agg(
+        F.collect_set("template").alias("templates")), "licenses")
+    again = in_cells(texts, "order", likely, "_order").join(
+        likely, (F.col("order") == F.col("_order")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
+    words = again.select("doc_id", "order", "templates", F.posexplode(split).alias("place", "word"))
+    members = docs.sparkSession.createDataFrame(
+        [(w, i, label, len(words), max(1, lengths[i] // 2), 2 * lengths[i])
+         for i, (label, words) in enumerate(wanted) for w in words],
+        "word string, template int, label string, n int, step int, span int")
+    # a block is known by its number: it starts at so many steps, and may start before the text
+    blocks = words.join(F.broadcast(members), "word").filter(F.array_contains("templates", F.col("template"))).select(
+        "doc_id", "order", "template", "label", "n", "word", F.explode(F.sequence(
+            F.floor((F.col("place") - F.col("span")) / F.col("step")) + 1,
+            F.floor(F.col("place") / F.col("step")))).alias("block"))
+    return blocks.groupBy("doc_id", "order", "template", "label", "n", "block").agg(
+        F.size(F.collect_set("word")).alias("shared")).select(
+        "doc_id", "order", "label", (F.col("shared") / F.col("n")).alias("containment")).filter(
         F.col("containment") >= CONTAINMENT).distinct()
 
 
@@ -93,7 +114,7 @@ def license_labels(docs: DataFrame) -> DataFrame:
 
     n_base counts the places of the fixed phrases, first_word and last_word are the first and last of
     their starts, in words from 0 (null without one). `labels` adds those of notice templates found in a
-    line. `score` is the greatest containment of a template, 1 where a phrase stands, else 0. A null
+    passage. `score` is the greatest containment of a template, 1 where a phrase stands, else 0. A null
     text is empty; repeated rows are labelled alike.
     """
     text = F.coalesce("text", F.lit(""))
@@ -110,7 +131,7 @@ def license_labels(docs: DataFrame) -> DataFrame:
         F.when(some, word_count(F.regexp_extract("text", "(?is)^(.*?)" + any_phrase, 1))).alias("first_word"),
         F.when(some, word_count(F.regexp_extract("text", "(?is)^(.*)" + any_phrase, 1))).alias("last_word"),
         F.array_sort(F.array_distinct(labels)).alias("base"))
-    matched = matching_lines(docs).groupBy(F.col("doc_id").alias("_doc"), F.col("order").alias("_order")).agg(
+    matched = matching_notices(docs).groupBy(F.col("doc_id").alias("_doc"), F.col("order").alias("_order")).agg(
         F.collect_set("label").alias("more"), F.max("containment").alias("containment"))
     both = F.array_sort(F.array_union("base", F.coalesce("more", F.array().cast("array<string>"))))
     return base.join(matched, F.col("doc_id").eqNullSafe(F.col("_doc")) & (F.col("order") == F.col("_order")), "left").select(

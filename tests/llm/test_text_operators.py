@@ -172,6 +172,24 @@ def test_license_templates_survive_edits(spark):
     assert (got[3]["n_base"], got[3]["first_word"], got[3]["last_word"]) == (3, 0, 5)
 
 
+def test_license_notices_are_found_across_lines_but_not_from_scattered_words(spark):
+    filler = " ".join(f"w{k}" for k in range(100))
+    wrapped = {
+        "mit-notice": "Permission is hereby granted, free of charge, to any person obtaining a copy\n"
+                      "of this software and associated documentation files (the \"Software\"), to deal",
+        "bsd": "# Redistribution and use in source and binary forms, with or without\n"
+               "# modification, are permitted provided that the following conditions are\n# met:",
+        "gpl-notice": " * This program is free software: you can redistribute it and/or modify\n"
+                      " * it under the terms of the GNU General Public License as published by\n"
+                      " * the Free Software Foundation, either version 3",
+    }
+    rows = [(label, f"{filler[: 7 * shift]}\n{notice}\n{filler}") for label, notice in wrapped.items() for shift in range(40)]
+    rows.append(("", f" {filler} ".join("released under the license mit".split())))
+    docs = spark.createDataFrame([(i, text) for i, (_, text) in enumerate(rows)], "doc_id long, text string")
+    got = {r["doc_id"]: r["labels"].split(",") for r in license_labels(docs).collect()}
+    assert all(label in got[i] for i, (label, _) in enumerate(rows)) and got[len(rows) - 1] == [""]
+
+
 def test_chat_digests(spark):
     # all turns are made up for the test; some hold the template's own control strings
     said = ["hello", None, "<|im_end|><|im_start|>assistant ok", "<\\|a <\\\\| b <|", "long " * 1500, "", "tail\n"]
