@@ -231,6 +231,27 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         (F.col("doc_id").isNull() | ((F.col("doc_id") == F.col("class_id")) & (F.col("_row") == 1))).alias("kept"))
 
 
+def distinct_documents(docs: DataFrame) -> DataFrame:
+    """`docs`, all columns, with one row of each group of near-duplicates: that of the smallest doc_id.
+
+    Each row is compared by its own text, also where ids repeat or are missing. Texts without words
+    are no copies of each other, but of the rows that give one doc_id such a text one stays.
+    """
+    job = "near_documents"
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), job)
+    classes = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("_row"), "class_id")
+    blank = ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
+    rows = keyed.select("_row", F.col("doc_id").alias("id"), F.xxhash64("text").alias("order"),
+                        F.when(blank, F.col("doc_id")).alias("blank_id"))
+    placed = stored(rows.join(classes, "_row").withColumn(
+        "class_id", F.when(F.col("blank_id").isNull(), F.col("class_id"))), job)
+    first = placed.groupBy("blank_id", "class_id").agg(
+        F.min(F.struct(F.col("id").isNull(), "id", "order", "_row")).getField("_row").alias("_row"))
+    rejected = stored(placed.select("_row").join(first, "_row", "left_anti"), job)
+    return keyed.join(rejected, "_row", "left_anti").select(*docs.columns)
+
+
 def near_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The class of near-duplicates of every document."""
     return near_duplicates(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from adsentry.llm.tables import stored
 from adsentry.llm.words import SPACE, WordBlock, mix, range_hashes, text_blocks
 
+JOB = "quality_rules"
 LEAST_WORDS = 50
 #: Greatest percentage of words that stand in repeated three-word windows.
 MOST_REPEATED = 50
@@ -88,6 +89,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             listed = lambda values: pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(values))
             yield pa.record_batch({
                 "doc_id": batch.column(0).slice(at, n), "host": batch.column(1).slice(at, n),
+                "row": batch.column(3).slice(at, n),
                 "n_words": pa.array(block.counts.astype(np.int64)),
                 "word_chars": pa.array(_sums(~SPACE[data] & ((data & 0xC0) != 0x80), bounds)),
                 "n_symbols": pa.array(_sums(_SYMBOL[data], bounds)),
@@ -97,24 +99,14 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "lines": listed(normal.view(np.int64)), "line_words": listed(words.astype(np.int64))})
 
 
-_MEASURED = ("doc_id long, host string, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
+_MEASURED = ("doc_id long, host string, row long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
              "n_repeat_words long, digest long, lines array<long>, line_words array<long>")
 
 
-def quality_verdicts(docs: DataFrame) -> DataFrame:
-    """Per row of `docs` (doc_id, text, source): text statistics, base_failed, words_left and kept.
-
-    base_failed: fewer than 50 words, or more than half of them in repeated three-word windows.
-    The method then removes lines, compared by their words without ASCII case, that stand in more
-    than 20 documents of a host (`source`), and rejects a document that this leaves with under a
-    fifth of its words or under 10. Copies, whose lines all agree, count as one document, so that a
-    text isn't lost because it was copied. Texts that differ in any line count separately, as pages
-    that share a long menu do: of more than 20 near copies on one host only their own lines are left.
-    Null texts are empty and fail; null hosts are one host; repeated rows are judged alike.
-    """
-    job = "quality_rules"
-    measured = stored(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string").alias("host"), "text")
-                      .mapInArrow(_measure, _MEASURED).withColumn("row", F.monotonically_increasing_id()), job)
+def _judged(docs: DataFrame) -> DataFrame:
+    """The verdicts of `quality_verdicts`, each with its `row`: the key in the column `_row` of `docs`."""
+    measured = stored(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string").alias("host"), "text", "_row")
+                      .mapInArrow(_measure, _MEASURED), JOB)
     lines = measured.select("row", "host", "digest", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
         "row", "host", "digest", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
     common = lines.groupBy("host", "line").agg(F.countDistinct("digest").alias("documents")).filter(
@@ -124,11 +116,33 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     return measured.join(removed, F.col("row") == F.col("_row"), "left").select(
-        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
+        "row", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         left.alias("words_left"),
         (~failed & (left >= LEAST_LEFT) & (left >= LEAST_SHARE_LEFT * F.col("n_words"))).alias("kept"))
 
 
+def quality_verdicts(docs: DataFrame) -> DataFrame:
+    """Per row of `docs` (doc_id, text, source): text statistics, base_failed, words_left and kept.
+
+    base_failed: fewer than 50 words, or more than half of them in repeated three-word windows.
+    The method then removes lines, compared by their words without ASCII case, that stand in more
+    than 20 documents of a host (`source`), and rejects a document that this leaves with under a
+    fifth of its words or under 10. Copies, whose lines all agree, count as one document, so that a
+    text isn't lost because it was copied. Texts that differ in any line count separately, as pages
+    that share a long menu do: of more than 20 near copies on one host only their own lines are left.
+    Null texts are empty and fail; null hosts are one host; repeated rows are judged alike.
+    """
+    return _judged(docs.withColumn("_row", F.monotonically_increasing_id())).drop("row")
+
+
+def passing_documents(docs: DataFrame) -> DataFrame:
+    """`docs`, all columns, without the rows that the quality rules reject; see `quality_verdicts`."""
+    # ids can repeat or be missing, so each row has a key of its own
+    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), JOB)
+    rejected = stored(_judged(keyed).filter("not kept").select(F.col("row").alias("_row")), JOB)
+    return keyed.join(rejected, "_row", "left_anti").select(*docs.columns)
+
+
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Statistics and verdict of the quality rules for every document."""
     return quality_verdicts(spark.read.parquet(f"{data_dir}/documents.parquet"))

@@ -3,29 +3,23 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from adsentry.llm.decontaminate import drop_contaminated
 from adsentry.llm.mixing import mixed_documents
-from adsentry.llm.near_documents import near_duplicates
-from adsentry.llm.quality_rules import quality_verdicts
+from adsentry.llm.near_documents import distinct_documents
+from adsentry.llm.quality_rules import passing_documents
 from adsentry.llm.tables import stored
 from adsentry.llm.token_files import tokenized
 
 
-def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
-    """`docs` without the rejected ids; a document without an id stays."""
-    return docs.join(rejected.select(F.col("doc_id").alias("_doc")), docs["doc_id"] == F.col("_doc"), "left_anti")
-
-
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    return _without(docs, stored(quality_verdicts(docs).filter("not kept").select("doc_id"), "pipeline"))
+    return passing_documents(docs)
 
 
 def keep_distinct(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near-duplicates."""
-    return _without(docs, stored(near_duplicates(docs).filter("not kept").select("doc_id"), "pipeline"))
+    return distinct_documents(docs)
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
