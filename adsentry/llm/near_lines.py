@@ -33,13 +33,13 @@ def _with_shingles(lines: DataFrame, name: str) -> DataFrame:
 def _with_bands(lines: DataFrame) -> DataFrame:
     """Add `bands`, one hash each: of the smallest shingle hashes from the band's share of the hash range up.
 
-    One hash function serves all bands: sorted once, the hashes fall into equal shares of their
+    One hash function serves all bands: sorted once, the distinct hashes fall into equal shares of their
     range, and a band's minima go on into the next share, and round to the first, where its own
     holds too few. Each step is a column of its own, so that it is computed once.
     """
     starts = [-(1 << 63) + band * ((1 << 64) // BANDS) for band in range(BANDS)]
     marks = F.array(*[F.lit(start) for start in starts])
-    steps = _with_shingles(lines, "shingles").withColumn("hashes", F.sort_array("shingles"))
+    steps = _with_shingles(lines, "shingles").withColumn("hashes", F.sort_array(F.array_distinct("shingles")))
     steps = steps.withColumn("marked", F.sort_array(F.concat("hashes", marks))).withColumn(
         "ring", F.concat("hashes", F.slice("hashes", 1, MINIMA)))
     below = lambda band: F.array_position("marked", F.lit(starts[band])).cast("int") - (1 + band)

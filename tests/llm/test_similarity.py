@@ -99,6 +99,9 @@ def test_near_lines_match_brute_force(spark):
     for family in range(25):
         base = [f"{draw.choice('abcdefgh')}{family}{draw.choice(['on', 'er', 'ing'])}{k}" for k in range(30)]
         lines += [" ".join(edited(base, draw.choice([0, 1, 1, 2, 6]), draw)) for _ in range(8)]
+    for phrase in range(20):
+        words = " ".join(f"{draw.choice('abcdefgh')}p{phrase}k{k}" for k in range(20))
+        lines += [" ".join([words] * times) for times in (1, 2, 3)]
     draw.shuffle(lines)
     docs = spark.createDataFrame([(i, "\n".join(lines[i * 5 : i * 5 + 5])) for i in range(len(lines) // 5)] + [(999, None)],
                                  "doc_id long, text string")
