@@ -50,7 +50,7 @@ def _repeated_words(block: WordBlock) -> np.ndarray:
 
 
 def _line_lists(block: WordBlock) -> tuple[np.ndarray, ...]:
-    """Lines that hold a word: text, exact hash, hash of the words in lower case, number of words."""
+    """Lines that hold a word: text, exact hash, hash of the words in lower case, number of words, place in the text."""
     breaks = np.flatnonzero(block.data == _NEWLINE)
     starts = np.unique(np.concatenate([block.bounds[:-1], breaks + 1]))
     starts = starts[starts < len(block.data)]
@@ -65,7 +65,8 @@ def _line_lists(block: WordBlock) -> tuple[np.ndarray, ...]:
     spread = np.concatenate([np.zeros(1, np.uint64), np.cumsum(mix(lower + place * np.uint64(0x9E3779B97F4A7C15)))])
     normal = mix(spread[first[1:]] - spread[first[:-1]])[some]
     text = np.searchsorted(block.bounds, starts[some], side="right") - 1
-    return text, exact, normal, words[some]
+    place = np.flatnonzero(some) - np.searchsorted(starts, block.bounds[text])
+    return text, exact, normal, words[some], place
 
 
 def _digests(lines: np.ndarray, offsets: np.ndarray) -> np.ndarray:
@@ -81,7 +82,7 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for at, to, data, bounds in text_blocks(batch.column(2)):
             block = WordBlock(data, bounds)
             n = to - at
-            text, exact, normal, words = _line_lists(block)
+            text, exact, normal, words, place = _line_lists(block)
             lines = np.bincount(text, minlength=n)
             _, first_seen = np.unique(mix(exact ^ mix(text.astype(np.uint64))), return_index=True)
             distinct = np.bincount(text[first_seen], minlength=n)
@@ -96,29 +97,35 @@ def _measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 "n_dup_lines": pa.array(lines - distinct),
                 "n_repeat_words": pa.array(_repeated_words(block)),
                 "digest": pa.array(_digests(normal, offsets).view(np.int64)),
-                "lines": listed(normal.view(np.int64)), "line_words": listed(words.astype(np.int64))})
+                "lines": listed(normal.view(np.int64)), "line_words": listed(words.astype(np.int64)),
+                "line_places": listed(place.astype(np.int32))})
 
 
 _MEASURED = ("doc_id long, host string, row long, n_words long, word_chars long, n_symbols long, n_dup_lines long, "
-             "n_repeat_words long, digest long, lines array<long>, line_words array<long>")
+             "n_repeat_words long, digest long, lines array<long>, line_words array<long>, line_places array<int>")
 
 
 def _judged(docs: DataFrame) -> DataFrame:
-    """The verdicts of `quality_verdicts`, each with its `row`: the key in the column `_row` of `docs`."""
+    """The verdicts of `quality_verdicts`, with `row`, the key in the column `_row` of `docs`, and `places`.
+
+    `places` are the numbers, from 0, of the lines to remove; null if there are none.
+    """
     measured = stored(docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string").alias("host"), "text", "_row")
                       .mapInArrow(_measure, _MEASURED), JOB)
-    lines = measured.select("row", "host", "digest", F.explode(F.arrays_zip("lines", "line_words")).alias("l")).select(
-        "row", "host", "digest", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"))
+    lines = measured.select("row", "host", "digest", F.explode(
+        F.arrays_zip("lines", "line_words", "line_places")).alias("l")).select(
+        "row", "host", "digest", F.col("l.lines").alias("line"), F.col("l.line_words").alias("words"),
+        F.col("l.line_places").alias("place"))
     common = lines.groupBy("host", "line").agg(F.countDistinct("digest").alias("documents")).filter(
         F.col("documents") > MOST_DOCUMENTS).select(F.col("host").alias("_host"), F.col("line").alias("_line"))
     removed = lines.join(common, (F.col("line") == F.col("_line")) & F.col("host").eqNullSafe(F.col("_host"))).groupBy(
-        F.col("row").alias("_row")).agg(F.sum("words").alias("removed"))
+        F.col("row").alias("_row")).agg(F.sum("words").alias("removed"), F.collect_set("place").alias("places"))
     failed = (F.col("n_words") < LEAST_WORDS) | (100 * F.col("n_repeat_words") > MOST_REPEATED * F.col("n_words"))
     left = F.col("n_words") - F.coalesce("removed", F.lit(0))
     return measured.join(removed, F.col("row") == F.col("_row"), "left").select(
         "row", "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", failed.alias("base_failed"),
         left.alias("words_left"),
-        (~failed & (left >= LEAST_LEFT) & (left >= LEAST_SHARE_LEFT * F.col("n_words"))).alias("kept"))
+        (~failed & (left >= LEAST_LEFT) & (left >= LEAST_SHARE_LEFT * F.col("n_words"))).alias("kept"), "places")
 
 
 def quality_verdicts(docs: DataFrame) -> DataFrame:
@@ -132,15 +139,22 @@ def quality_verdicts(docs: DataFrame) -> DataFrame:
     that share a long menu do: of more than 20 near copies on one host only their own lines are left.
     Null texts are empty and fail; null hosts are one host; repeated rows are judged alike.
     """
-    return _judged(docs.withColumn("_row", F.monotonically_increasing_id())).drop("row")
+    return _judged(docs.withColumn("_row", F.monotonically_increasing_id())).drop("row", "places")
 
 
 def passing_documents(docs: DataFrame) -> DataFrame:
-    """`docs`, all columns, without the rows that the quality rules reject; see `quality_verdicts`."""
+    """`docs`, all columns, without the rows that the quality rules reject; see `quality_verdicts`.
+
+    The lines that many documents of a host repeat are taken out of the texts of the others.
+    """
     # ids can repeat or be missing, so each row has a key of its own
     keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), JOB)
-    rejected = stored(_judged(keyed).filter("not kept").select(F.col("row").alias("_row")), JOB)
-    return keyed.join(rejected, "_row", "left_anti").select(*docs.columns)
+    changes = stored(_judged(keyed).filter("not kept or places is not null").select(
+        F.col("row").alias("_row"), F.col("kept").alias("_kept"), F.col("places").alias("_places")), JOB)
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_places", i)), "\n")
+    text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(rest).alias("text")
+    return keyed.join(changes, "_row", "left").filter("_kept is null or _kept").select(
+        *[text if c == "text" else keyed[c] for c in docs.columns])
 
 
 def document_quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Stages of the corpus pipeline on rows whose ids repeat or are missing."""
+"""Stages of the corpus pipeline: what they keep, also where ids repeat or are missing."""
 
 from collections import Counter
 
@@ -39,3 +39,11 @@ def test_decontamination_and_mixing_treat_repeated_rows_alike(spark, repeated, t
     assert found(clean) == Counter({k: n for k, n in found(repeated).items() if k[1] != "b"})
     # one source is taken once in full
     assert found(corpus_pipeline.mix(spark, clean, "")) == found(clean)
+
+
+def test_quality_stage_takes_frequent_lines_out(spark):
+    own = lambda i: f"{words(f'a{i}')}\n\n{words(f'b{i}')}\n"
+    rows = [(i, f"\nHome  page\n{own(i)}All rights\n", "s") for i in range(30)] + [(100, f"home page\n{own(100)}", "t")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    assert {r["doc_id"]: r["text"] for r in corpus_pipeline.keep_good(spark, docs, "").collect()} == {
+        100: rows[30][1]} | {i: f"\n{own(i)}" for i in range(30)}
