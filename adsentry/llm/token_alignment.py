@@ -25,7 +25,7 @@ from adsentry.llm.tables import stored
 from adsentry.llm.words import SPACE, range_hashes, text_blocks
 
 #: Bytes of text aligned at once; pieces of this size in characters are encoded in one call.
-BLOCK_BYTES, PIECE_BYTES = 6 << 20, 1 << 15
+BLOCK_BYTES, PIECE_BYTES = 3 << 20, 1 << 15
 #: Pairs whose counts are broadcast at once, some 9 bytes each. More pairs take more passes.
 PAIRS_PER_PASS = 1 << 24
 #: Partial counts that a task holds before it merges them, length of a piece of a count vector, and vectors summed at once.
