@@ -223,3 +223,37 @@ select activity_date, campaign_id, has_missing_primary_goal, has_delivery_withou
     primary_health_note, primary_health_note_sort
 from report
 """
+
+CONVERSION_CREDIT_BY_CAMPAIGN = f"""
+with {CLEANED_EVENTS_CTE},
+touches as (
+    select event_id, anonymous_user_id, event_at, campaign_id,
+        case when cost_micros is null or isnan(cost_micros) then 0 else cost_micros end as cost
+    from cleaned where has_impression or has_click
+),
+numbered as (select *, row_number() over () as conversion from deduped where anonymous_user_id is not null),
+paths as (
+    select conversion, t.campaign_id,
+        case when isnan(conversion_value) then 0 else conversion_value end as value,
+        row_number() over (partition by conversion order by event_at, event_id) as i,
+        count(*) over (partition by conversion) as n
+    from numbered c join touches t on t.anonymous_user_id = c.anonymous_user_id
+        and t.event_at between c.conversion_at - interval 60 day and c.conversion_at
+),
+weighted as (
+    select *, case when n = 1 then 1 when i in (1, n) then 0.4 else 0.2 / greatest(n - 2, 1) end as weight from paths
+),
+credit as (
+    select campaign_id, case when i = 1 then value else 0 end as first_touch, case when i = n then value else 0 end as last_touch,
+        value / n as even_touch, value * weight / sum(weight) over (partition by conversion) as weighted_touch
+    from weighted
+),
+earned as (
+    select campaign_id, sum(first_touch) as f, sum(last_touch) as l, sum(even_touch) as e, sum(weighted_touch) as w
+    from credit group by campaign_id
+),
+spent as (select campaign_id, sum(cost) / 1e6 as media_cost from touches group by campaign_id)
+select s.campaign_id, coalesce(f, 0.0)::double as first_touch_value, coalesce(l, 0.0)::double as last_touch_value,
+    coalesce(e, 0.0)::double as even_touch_value, coalesce(w, 0.0)::double as weighted_value, media_cost
+from spent s left join earned e on e.campaign_id is not distinct from s.campaign_id
+"""
