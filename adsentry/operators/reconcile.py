@@ -7,7 +7,7 @@ the size of accounts × days, whatever the log volume.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adsentry.functions.exprs import MICROS
@@ -114,3 +114,62 @@ def account_trend(audit: DataFrame) -> DataFrame:
         F.max(day).alias("last_day"),
         *[F.max(F.abs(f"{m}_pct")).alias(f"max_abs_{m}_pct") for m, _, _ in MEASURES],
     )
+
+
+def daily_totals(log: DataFrame, day: Column) -> DataFrame:
+    """Impressions and cost (in micro-units) per day and account."""
+    return log.groupBy(day.alias("day"), "advertiser_id").agg(
+        F.sum("has_won").cast("bigint").alias("imps"), F.sum("cost").cast("bigint").alias("cost_micros"))
+
+
+def one_copy_per_auction(log: DataFrame) -> DataFrame:
+    """What restated totals need, once per auction: replayed rows are copies, whichever day they were loaded on."""
+    return log.select("auction_id", F.col("request_time").cast("date").alias("request_day"), "advertiser_id", "has_won",
+                      "cost").distinct()
+
+
+def restatement(loaded: DataFrame, restated: DataFrame, stats: DataFrame) -> DataFrame:
+    """Restated totals per day and account next to those first loaded and those of the reporting system.
+
+    Nothing loaded counts as 0, missing stats stay NULL. Money is subtracted in micro-units.
+    """
+    keys = ["day", "advertiser_id"]
+    reported = stats.groupBy(F.col("cached_hour").cast("date").alias("day"), F.col("user_id").alias("advertiser_id")).agg(
+        F.sum("imp").cast("bigint").alias("stats_imps"), F.sum("cost").cast("bigint").alias("stats_micros"))
+    before = loaded.select(*keys, F.col("imps").alias("loaded_imps"), F.col("cost_micros").alias("loaded_micros"))
+    joined = restated.join(before, keys, "left").join(reported, keys, "left")
+    units = lambda c: c / F.lit(float(MICROS))
+    return joined.select(
+        *keys, F.coalesce("loaded_imps", F.lit(0)).alias("loaded_imps"),
+        units(F.coalesce("loaded_micros", F.lit(0))).alias("loaded_cost"),
+        F.col("imps").alias("restated_imps"), units(F.col("cost_micros")).alias("restated_cost"),
+        "stats_imps", units(F.col("stats_micros")).alias("stats_cost"),
+        (F.col("stats_imps") - F.col("imps")).alias("imps_gap"),
+        units(F.col("stats_micros") - F.col("cost_micros")).alias("cost_gap"))
+
+
+#: From this many flagged days, or from this variance in percent, an incident is more than a passing one.
+LASTING_DAYS, LARGE_PCT = 3, 5.0
+
+
+def discrepancy_incidents(audit: DataFrame) -> DataFrame:
+    """Unbroken runs of days on which an account is flagged, with the worst variance and a severity.
+
+    The rank of a flagged day among its account's grows by one a day within a run, so day minus rank
+    names the run. A lasting incident with a large variance is 'P1', one with neither is 'P3'.
+    """
+    measures = [m for m, _, _ in MEASURES]
+    # of equal variances the measure listed first is the greatest
+    worst = F.greatest(*[F.when(F.col(f"{m}_pct").isNotNull(), F.struct(
+        F.abs(f"{m}_pct").alias("pct"), F.lit(-i).alias("order"), F.lit(m).alias("metric"))) for i, m in enumerate(measures)])
+    days = audit.filter("flagged").groupBy("advertiser_id", "log_date").agg(F.max(worst).alias("worst"))
+    rank = F.row_number().over(Window.partitionBy("advertiser_id").orderBy("log_date"))
+    runs = days.withColumn("run", F.date_sub("log_date", rank)).groupBy("advertiser_id", "run").agg(
+        F.min("log_date").alias("first_date"), F.max("log_date").alias("last_date"),
+        F.count(F.lit(1)).alias("flagged_days"), F.max("worst").alias("worst"))
+    lasting = F.col("flagged_days") >= LASTING_DAYS
+    large = F.coalesce(F.col("worst.pct") >= LARGE_PCT, F.lit(False))
+    return runs.select(
+        "advertiser_id", "first_date", "last_date", "flagged_days", F.col("worst.pct").alias("max_abs_pct"),
+        F.col("worst.metric").alias("worst_metric"),
+        F.when(lasting & large, "P1").when(lasting | large, "P2").otherwise("P3").alias("severity"))

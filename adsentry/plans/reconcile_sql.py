@@ -72,3 +72,48 @@ select advertiser_id, count(distinct log_date) as days_audited,
     {", ".join(f"max(abs({m}_pct)) as max_abs_{m}_pct" for m, _, _ in MEASURES)}
 from audit group by advertiser_id
 """
+
+LATE_DATA_RESTATEMENT = """
+with loaded as (
+    select log_date as day, advertiser_id, sum(has_won) as imps, sum(cost) as micros from auction_log group by 1, 2
+),
+auctions as (
+    select distinct auction_id, cast(request_time as date) as day, advertiser_id, has_won, cost from auction_log
+),
+restated as (select day, advertiser_id, sum(has_won) as imps, sum(cost) as micros from auctions group by 1, 2),
+stats as (
+    select cast(cached_hour as date) as day, user_id as advertiser_id, sum(imp) as imps, sum(cost) as micros
+    from reporting_stats group by 1, 2
+)
+select r.day, r.advertiser_id, cast(coalesce(l.imps, 0) as bigint) as loaded_imps, coalesce(l.micros, 0) / 1e6 as loaded_cost,
+    cast(r.imps as bigint) as restated_imps, r.micros / 1e6 as restated_cost, cast(s.imps as bigint) as stats_imps,
+    s.micros / 1e6 as stats_cost, cast(s.imps - r.imps as bigint) as imps_gap, (s.micros - r.micros) / 1e6 as cost_gap
+from restated r left join loaded l using (day, advertiser_id) left join stats s using (day, advertiser_id)
+"""
+
+DISCREPANCY_INCIDENTS = f"""
+with {AUDIT_CTE},
+variances as (
+    unpivot (select advertiser_id, log_date, {", ".join(f"coalesce(abs({m}_pct), -1) as {m}" for m, _, _ in MEASURES)}
+             from audit where flagged)
+    on {", ".join(m for m, _, _ in MEASURES)} into name metric value pct
+),
+days as (select distinct advertiser_id, log_date from audit where flagged),
+starts as (
+    select *, lag(log_date) over (partition by advertiser_id order by log_date) is distinct from log_date - 1 as opens from days
+),
+runs as (
+    select *, count(*) filter (where opens) over (partition by advertiser_id order by log_date) as run from starts
+),
+worst as (
+    select advertiser_id, run, pct, metric, row_number() over (partition by advertiser_id, run
+        order by pct desc, list_position(['cost', 'imps', 'clicks', 'conv', 'ltconv'], metric)) as place
+    from runs join variances using (advertiser_id, log_date)
+)
+select advertiser_id, min(log_date) as first_date, max(log_date) as last_date, count(*) as flagged_days,
+    case when any_value(pct) >= 0 then any_value(pct) end as max_abs_pct,
+    case when any_value(pct) >= 0 then any_value(metric) end as worst_metric,
+    case when count(*) >= 3 and any_value(pct) >= 5 then 'P1' when count(*) >= 3 or any_value(pct) >= 5 then 'P2'
+        else 'P3' end as severity
+from runs join (select * from worst where place = 1) using (advertiser_id, run) group by advertiser_id, run
+"""
