@@ -5,13 +5,13 @@ from __future__ import annotations
 import re
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from adsentry.functions.exprs import epoch_micros_to_timestamp, micros_to_units
-from adsentry.functions.zones import coarse_utc_filter, local_days_filter, local_time_columns, with_zone
-from adsentry.operators.privacy import DEFAULT_POLICY, PrivacyPolicy, apply_privacy
+from adsentry.functions.zones import coarse_utc_filter, local_days_filter, local_time_columns, to_local, with_zone
+from adsentry.operators.privacy import DEFAULT_POLICY, PrivacyPolicy, apply_privacy, truncate_to_hour
 
 # Money metrics stored in micro-units, converted to units on export.
 MONEY_METRICS = [
@@ -20,7 +20,7 @@ MONEY_METRICS = [
     "stats_tp_cpc_cost", "en_pl_margin",
 ]
 
-# Metrics that are not has_* flags; every has_* column is a metric too.
+# Metrics that are not flags; every column with has_ in its name is a metric too.
 NAMED_METRICS = ["cost", "win_price", "bid_price"]
 
 # Metrics holding times: never zero-filled, so a missing time does not become 1970.
@@ -37,7 +37,7 @@ DELIVERY_TIME_FORMAT = "yyyy-MM-dd HH:mm:ss"
 
 
 def is_metric(name: str) -> bool:
-    return name in NAMED_METRICS or name.startswith("has_") or name in MONEY_METRICS
+    return name in NAMED_METRICS or "has_" in name or name in MONEY_METRICS
 
 
 def catalog_of(columns: list[str]) -> tuple[list[str], list[str]]:
@@ -125,6 +125,19 @@ def select_catalog_columns(df: DataFrame, requested: list[str], catalog: tuple[l
     return list(dict.fromkeys(kept_dims + kept_mets))
 
 
+def request_catalog(spark: SparkSession, columns: list[str], deliverable: list[str]) -> DataFrame:
+    """The names that a request may hold, as a table: their kind, whether they are converted money, and whether an
+    ordinary export can deliver them. `columns` are those of the log and derived ones."""
+    rows = [(c, "metric" if is_metric(c) else "dimension", c in MONEY_METRICS, c in deliverable) for c in columns]
+    return spark.createDataFrame(rows, "column_name string, kind string, is_money boolean, is_requestable boolean")
+
+
+def hourly_events(log: DataFrame, zones: DataFrame, policy: PrivacyPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Masked log rows for recipients who may not see exact times: request_time is the start of its local hour."""
+    coarse = truncate_to_hour(with_zone(apply_privacy(log, policy), zones), "zone_id")
+    return coarse.withColumn("request_time", to_local("request_time")).drop("zone_id")
+
+
 def coerce_metrics(df: DataFrame, metrics: list[str]) -> DataFrame:
     """Metrics made numeric: unparseable or NULL becomes 0 (time metrics excepted)."""
     changes: dict[str, Column] = {}

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from adsentry.functions.exprs import safe_div
+from adsentry.operators.running import running_totals
 
 THRESHOLDS = list(range(1, 51))
 REQUIRED_LOG_COLUMNS = ["request_time", "line_item_id", "uniq_imp_id", "has_won"]
@@ -243,3 +244,41 @@ def frequency_cap_breaches(won_local: DataFrame, caps: DataFrame) -> DataFrame:
     return per_user.join(cap_periods(caps), holds).groupBy("line_item_id", "local_date", "max_impressions").agg(
         F.count(F.lit(1)).alias("users"), F.sum("imps").alias("impressions"),
         F.count_if(over > 0).alias("users_over_cap"), F.sum(over).alias("impressions_over_cap"))
+
+
+def exposure_response(log: DataFrame) -> DataFrame:
+    """Per line item and exposure number: impressions, clicks, conversions, cost and their rates.
+
+    A user's impressions of a line item are numbered in time, ties by auction id, without an upper limit. Replayed
+    rows are copies and count once. Numbers run on from day to day, so that a user with very
+    many impressions is spread over their days.
+    """
+    won = won_rows(log).filter(F.col("uniq_imp_id").isNotNull()).select(
+        F.struct("line_item_id", "uniq_imp_id").alias("viewer"), "auction_id", "request_time", "has_click", "has_conv", "cost",
+    ).distinct().withColumn("day", F.col("request_time").cast("date"))
+    numbered = running_totals(won, "viewer", "day", [F.col("request_time"), F.col("auction_id")], {"exposure": ("sum", F.lit(1).cast("long"))})
+    out = numbered.groupBy(F.col("viewer.line_item_id").alias("line_item_id"), "exposure").agg(
+        F.count(F.lit(1)).alias("impressions"), F.count_if(F.col("has_click") == 1).alias("clicks"),
+        F.count_if(F.col("has_conv") == 1).alias("conversions"), (F.sum("cost") / F.lit(1e6)).alias("cost"))
+    return out.withColumns({"click_rate": F.col("clicks") / F.col("impressions"),
+                            "conversion_rate": F.col("conversions") / F.col("impressions")})
+
+
+def line_item_overlap(log: DataFrame) -> DataFrame:
+    """Per account and pair of its line items with users in common: users of each, of both, and the shared part of the smaller.
+
+    Users who saw the same line items are counted first, so a pair is formed once for each distinct set
+    of line items, not once for each user.
+    """
+    seen = won_rows(log).filter(F.col("uniq_imp_id").isNotNull()).select("advertiser_id", "line_item_id", "uniq_imp_id").distinct()
+    sets = seen.groupBy("advertiser_id", "uniq_imp_id").agg(F.array_sort(F.collect_list("line_item_id")).alias("items")).groupBy(
+        "advertiser_id", "items").agg(F.count(F.lit(1)).alias("users"))
+    reached = seen.groupBy("advertiser_id", "line_item_id").agg(F.count(F.lit(1)).alias("users"))
+    # each item with those after it in the set; the two steps keep one set's pairs from being held at once
+    pairs = sets.filter(F.size("items") > 1).select("advertiser_id", "users", "items", F.posexplode("items").alias("i", "line_item_a")).select(
+        "advertiser_id", "users", "line_item_a", F.explode(F.slice("items", F.col("i") + 2, F.size("items"))).alias("line_item_b"))
+    shared = pairs.groupBy("advertiser_id", "line_item_a", "line_item_b").agg(F.sum("users").alias("shared_users"))
+    of = lambda side: reached.select("advertiser_id", F.col("line_item_id").alias(f"line_item_{side}"), F.col("users").alias(f"users_{side}"))
+    return shared.join(of("a"), ["advertiser_id", "line_item_a"]).join(of("b"), ["advertiser_id", "line_item_b"]).select(
+        "advertiser_id", "line_item_a", "line_item_b", "users_a", "users_b", "shared_users",
+        (F.col("shared_users") / F.least("users_a", "users_b")).alias("overlap_share"))

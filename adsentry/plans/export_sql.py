@@ -161,3 +161,11 @@ with {LOCAL_CTE}
 select {", ".join(f"coalesce(cast({c} as varchar), '') as {c}" for c in TEXT_COLUMNS)}
 from local_events
 """
+
+WAREHOUSE_TABLE_DELIVERY = f"""
+with {LOCAL_CTE}
+select auction_id, strftime(request_time, '%Y-%m-%d %H:%M:%S') as request_time,
+    strftime(request_date, '%Y-%m-%d %H:%M:%S') as request_date, campaign_id, country, has_won, cost / 1e6 as cost,
+    ip_address is not null as ip_shared, cost / 1000 as cpm
+from local_events
+"""

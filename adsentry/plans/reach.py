@@ -154,3 +154,13 @@ def frequency_cap_breaches(spark: SparkSession, data_dir: str) -> DataFrame:
     won = rf.won_rows(t.auction_log.select("auction_id", *LOG_COLUMNS))
     local = with_zone(won, account_zones(t.accounts, t.ad_lookups)).withColumn("local_date", local_date())
     return rf.frequency_cap_breaches(local, t.frequency_caps)
+
+
+def exposure_response(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Click and conversion rates of a user's first, second and later exposures to each line item."""
+    return rf.exposure_response(Tables(spark, data_dir).auction_log)
+
+
+def line_item_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Users that each pair of an account's line items both reached."""
+    return rf.line_item_overlap(Tables(spark, data_dir).auction_log)

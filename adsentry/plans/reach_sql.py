@@ -127,3 +127,34 @@ select d.line_item_id, d.local_date,
         where w.line_item_id = d.line_item_id and w.local_date <= d.local_date) as cumulative_impressions
 from days d
 """
+
+EXPOSURE_RESPONSE = """
+with won as (
+    select distinct auction_id, line_item_id, uniq_imp_id, request_time, has_click, has_conv, cost
+    from auction_log where has_won > 0 and uniq_imp_id is not null
+),
+numbered as (
+    select *, row_number() over (partition by line_item_id, uniq_imp_id order by request_time, auction_id) as exposure from won
+)
+select line_item_id, exposure, count(*) as impressions, count(*) filter (where has_click = 1) as clicks,
+    count(*) filter (where has_conv = 1) as conversions, sum(cost) / 1e6 as cost,
+    count(*) filter (where has_click = 1) / count(*) as click_rate,
+    count(*) filter (where has_conv = 1) / count(*) as conversion_rate
+from numbered group by line_item_id, exposure
+"""
+
+LINE_ITEM_OVERLAP = """
+with seen as (
+    select distinct advertiser_id, line_item_id, uniq_imp_id from auction_log where has_won > 0 and uniq_imp_id is not null
+),
+reached as (select advertiser_id, line_item_id, count(*) as users from seen group by all),
+shared as (
+    select a.advertiser_id, a.line_item_id as line_item_a, b.line_item_id as line_item_b, count(*) as shared_users
+    from seen a join seen b on a.advertiser_id = b.advertiser_id and a.uniq_imp_id = b.uniq_imp_id and a.line_item_id < b.line_item_id
+    group by all
+)
+select s.advertiser_id, line_item_a, line_item_b, a.users as users_a, b.users as users_b, shared_users,
+    shared_users / least(a.users, b.users) as overlap_share
+from shared s join reached a on a.advertiser_id = s.advertiser_id and a.line_item_id = line_item_a
+    join reached b on b.advertiser_id = s.advertiser_id and b.line_item_id = line_item_b
+"""

@@ -26,6 +26,7 @@ class StoredTable:
 
     def __init__(self, spark: SparkSession, path: str, day_column: str | None = None):
         self.spark, self.path, self.day_column = spark, path, day_column
+        self._latest: tuple[int, bool] | None = None
 
     def _manifest(self) -> DataFrame:
         return self.spark.read.schema(MANIFEST).parquet(f"{self.path}/_manifest")
@@ -33,12 +34,23 @@ class StoredTable:
     def exists(self) -> bool:
         return path_exists(self.spark, f"{self.path}/_manifest")
 
+    def latest(self) -> tuple[int, bool]:
+        """When the latest load was recorded, in nanoseconds, and whether it is a sample; read once, then kept up to date."""
+        if self._latest is None:
+            self._latest = (0, False)
+            if self.exists():
+                self._latest = tuple(self._manifest().agg(F.max("loaded_ns"), F.max_by("is_sample", "loaded_ns")).first())
+        return self._latest
+
     def _store(self, df: DataFrame, replaces: str, days: tuple = (None, None), is_sample: bool = False) -> str:
         load = uuid.uuid4().hex
         df.write.parquet(f"{self.path}/{LOAD_COLUMN}={load}")
-        last = self._manifest().agg(F.max("loaded_ns")).first()[0] if self.exists() else 0
-        entry = [(load, max(time.time_ns(), last + 1), replaces, *days, is_sample)]
-        self.spark.createDataFrame(entry, MANIFEST).coalesce(1).write.mode("append").parquet(f"{self.path}/_manifest")
+        now = max(time.time_ns(), self.latest()[0] + 1)
+        values = (load, now, replaces, *days, is_sample)
+        names = [field.split() for field in MANIFEST.split(", ")]
+        self.spark.range(0, 1, 1, 1).select(*[F.lit(v).cast(kind).alias(n) for v, (n, kind) in zip(values, names)]).write.mode(
+            "append").parquet(f"{self.path}/_manifest")
+        self._latest = (now, is_sample)
         return load
 
     def append(self, df: DataFrame) -> str:
@@ -55,8 +67,7 @@ class StoredTable:
 
     def deliver(self, df: DataFrame, is_sample: bool = False, overwrite: bool = False) -> str:
         """Append a delivery. A sample or a request to overwrite replaces the content, and so does whatever follows a sample."""
-        holds_sample = self.exists() and self._manifest().agg(F.max_by("is_sample", "loaded_ns")).first()[0]
-        return self.replace(df, is_sample) if is_sample or overwrite or holds_sample else self.append(df)
+        return self.replace(df, is_sample) if is_sample or overwrite or self.latest()[1] else self.append(df)
 
     def load_rows(self, load: str) -> DataFrame:
         """What one load brought, also if it was replaced since."""

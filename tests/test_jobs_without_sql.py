@@ -46,10 +46,11 @@ def test_log_level_export_request(spark, sf01, scratch):
             .select("request_time", "campaign_id", "campaign_name",
                     (F.coalesce("cost", F.lit(0)) / 1e6).alias("spend"), F.coalesce("has_won", F.lit(0))))
     assert Counter(tuple(r) for r in got.collect()) == Counter(tuple(r) for r in want.collect())
-    from adsentry.sources.sinks import READ_EXACT
+    from adsentry.sources.sinks import READ_EXACT, list_files
 
-    delivered = spark.read.schema(got.schema).option("header", True).options(**READ_EXACT).csv(
-        f"{scratch}/delivery/{request.first_day:%Y%m%d}_{request.last_day:%Y%m%d}")
+    (folder,) = list_files(spark, f"{scratch}/delivery")
+    assert folder.rsplit("/", 1)[-1].startswith(f"{request.first_day:%Y%m%d}_{request.last_day:%Y%m%d}-")
+    delivered = spark.read.schema(got.schema).option("header", True).options(**READ_EXACT).csv(folder)
     assert Counter(tuple(r) for r in delivered.collect()) == Counter(tuple(r) for r in got.collect())
 
 
@@ -80,3 +81,56 @@ def test_conversion_lag_quantiles_within_rank_error(spark, sf01):
             target = math.ceil(q * len(values))
             ranks = [i + 1 for i, v in enumerate(values) if v == got]
             assert ranks and min(abs(k - target) for k in ranks) <= max(1, math.ceil(0.01 * len(values)))
+
+
+def test_request_catalog(spark, sf01):
+    names = read_table(spark, sf01, "auction_log").columns + ["request_date", "request_hour"]
+    got = {r.column_name: tuple(r)[1:] for r in export.export_request_catalog(spark, sf01).collect()}
+    assert sorted(got) == sorted(names)
+    metrics = {c for c in names if "has_" in c or c in ("cost", "win_price", "bid_price")}
+    withheld = {"device_ifa", "win_price", "bid_price", "conv_order_id", "device_geo_lat", "device_geo_long"}
+    assert got == {c: ("metric" if c in metrics else "dimension", c == "cost", c not in withheld) for c in names}
+
+
+def test_samples_and_overwrites_of_an_exported_table(spark, sf01, scratch):
+    from dataclasses import replace
+
+    from adsentry.sources.stored_table import StoredTable
+
+    request = export.ExportRequest(columns="auction_id,request_time", destination="table", is_sample=True)
+    held = lambda: StoredTable(spark, f"{scratch}/delivery_table").rows().count()
+    assert export.log_level_export(spark, sf01, request, scratch).count() == held() == 20
+    full = export.log_level_export(spark, sf01, replace(request, is_sample=False), scratch).count()
+    assert held() == full > 20
+    export.log_level_export(spark, sf01, replace(request, is_sample=False), scratch)
+    assert held() == 2 * full
+    export.log_level_export(spark, sf01, replace(request, is_sample=False, overwrite=True), scratch)
+    assert held() == full
+
+
+def test_warehouse_delivery_loads_each_day_once(spark, sf01, scratch):
+    from adsentry.sources.sinks import list_files
+    from adsentry.sources.stored_table import StoredTable
+
+    got = export.warehouse_table_delivery(spark, sf01, scratch)
+    days = {r[0] for r in export.local_window_events(spark, sf01).select(F.col("request_date").cast("date")).distinct().collect()}
+    archived = sorted(f.rsplit("/", 1)[-1][:17] for f in list_files(spark, f"{scratch}/archive"))
+    assert archived == sorted(f"{d:%Y%m%d}_{d:%Y%m%d}" for d in days)
+    assert StoredTable(spark, f"{scratch}/table").rows().count() == got.count()
+
+
+def test_hourly_events_of_restricted_rows(spark):
+    import datetime as dt
+
+    from frames import frame
+
+    from adsentry.operators.export import hourly_events
+
+    rows = [{"auction_id": a, "advertiser_id": n, "country": c, "request_time": dt.datetime(2026, 9, 5, 12, 20, 5), "ip_address": "1.2.3.4",
+             "ip_address_sha256": "hash", "has_conv": conv} for a, n, c, conv in
+            (("shared", 1, "us", 0), ("restricted", 1, "zz", 0), ("converted", 2, "zz", 1), ("no zone", 3, "us", 0))]
+    log = frame(spark, "auction_log", rows).withColumn("click_req_ip", F.col("ip_address"))
+    zones = spark.createDataFrame([(1, "Asia/Kolkata"), (2, "America/New_York")], "account_id long, zone_id string")
+    got = {r.auction_id: (r.request_time.strftime("%H:%M:%S"), r.ip_address, r.click_req_ip) for r in hourly_events(log, zones).collect()}
+    assert got == {"shared": ("17:00:00", "1.2.3.4", "1.2.3.4"), "restricted": ("17:00:00", None, None),
+                   "converted": ("08:00:00", "hash", None), "no zone": ("12:00:00", "1.2.3.4", "1.2.3.4")}
