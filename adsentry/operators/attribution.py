@@ -10,6 +10,8 @@ sums to the deal amount.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -168,8 +170,10 @@ def touchpoint_quality(opportunities: DataFrame, touchpoints: DataFrame) -> Data
         F.lit(True).alias("_found"),
     )
     touches = labelled_touches(touchpoints)
-    key_rows = Window.partitionBy(*BUSINESS_KEY)
-    touches = touches.withColumn("_key_rows", F.count(F.lit(1)).over(key_rows))
+    # counted before it is joined, so that touches with one key or none needn't meet in one task
+    repeated = touches.groupBy(*[F.col(c).alias(f"_k_{c}") for c in BUSINESS_KEY]).agg(
+        F.count(F.lit(1)).alias("_key_rows")).filter("_key_rows > 1")
+    touches = touches.join(repeated, reduce(and_, [touches[c].eqNullSafe(repeated[f"_k_{c}"]) for c in BUSINESS_KEY]), "left")
     joined = touches.join(deals, touches["opportunity_id"] == deals["_d_opp"], "left")
     found = F.coalesce(F.col("_found"), F.lit(False))
     checks = {

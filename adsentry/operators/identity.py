@@ -9,6 +9,9 @@ device shared by many people does not land whole in one task.
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import and_
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -204,7 +207,8 @@ def snapshot_changes(graph: DataFrame, levels: list[str] = SNAPSHOT_LEVELS) -> D
     """
     order = [F.col(c).desc() for c in levels]
     keys = [tuple(k) for k in graph.select(*levels).dropna().distinct().orderBy(*order).limit(2).collect()]
-    is_one = lambda key: F.forall(F.array(*[F.col(c) == F.lit(v) for c, v in zip(levels, key)]), lambda same: same)
+    # plain comparisons, so that the scan can skip older snapshots
+    is_one = lambda key: reduce(and_, [F.col(c) == F.lit(v) for c, v in zip(levels, key)])
     in_new = is_one(keys[0]) if keys else F.lit(False)
     in_old = is_one(keys[1]) if len(keys) > 1 else F.lit(False)
     rows = graph.filter((in_new | in_old) & F.col("luid").isNotNull()).select("luid", "duids", in_new.alias("is_new"))

@@ -12,11 +12,7 @@ from adsentry.sources.sinks import READ_EXACT, hadoop_fs
 
 SNAPSHOT_LEVELS = ("year", "month", "day", "hour")
 
-CROSSWALK_FILE_SCHEMA = T.StructType([
-    T.StructField("luid", T.StringType()),
-    T.StructField("partner_id", T.StringType()),
-    T.StructField("match_tier", T.StringType()),
-])
+CROSSWALK_COLUMNS = ["luid", "partner_id", "match_tier"]
 
 
 def _children(spark: SparkSession, path: str) -> list[tuple[str, bool]]:
@@ -51,6 +47,7 @@ def latest_partition_scan(spark: SparkSession, base: str, schema: T.StructType |
 def read_crosswalk_file(spark: SparkSession, folder: str, partitions: int | None = None) -> DataFrame:
     """The partner's crosswalk: exactly one gzip, pipe-separated file with a header, in `folder`.
 
+    Columns go by their names in the header, in any order; one that is missing is an error, others are left out.
     A gzip file cannot be split, so it is read by one task; the rows are then
     spread over `partitions` (default: the shuffle width) for the joins that follow.
     """
@@ -58,11 +55,11 @@ def read_crosswalk_file(spark: SparkSession, folder: str, partitions: int | None
     if len(files) != 1:
         raise RuntimeError(f"expected exactly one .gz crosswalk file in {folder}, found {len(files)}")
     df = (
-        spark.read.schema(CROSSWALK_FILE_SCHEMA)
-        .option("sep", "|")
+        spark.read.option("sep", "|")
         .option("header", True)
         .options(**READ_EXACT)
         .csv(f"{folder.rstrip('/')}/{files[0]}")
+        .select(*CROSSWALK_COLUMNS)
     )
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     return df.repartition(n, F.col("luid"))

@@ -91,3 +91,18 @@ def test_crosswalk_file_round_trip(spark, scratch):
     assert path_exists(spark, scratch)
     rows = sorted(tuple(r) for r in read_crosswalk_file(spark, scratch).collect())
     assert rows == [("p1", " k1 ", "gold"), ("p2", "", None)]
+
+
+def test_crosswalk_columns_go_by_the_header(spark, scratch):
+    rows = spark.createDataFrame([("gold", "k1", "p1", "x")], "match_tier string, partner_id string, luid string, more string")
+    rows.coalesce(1).write.option("sep", "|").option("header", True).option("compression", "gzip").csv(scratch)
+    assert [tuple(r) for r in read_crosswalk_file(spark, scratch).collect()] == [("p1", "k1", "gold")]
+
+
+def test_snapshot_filter_reaches_the_scan(spark, sf01):
+    from adsentry.operators.identity import snapshot_changes
+    from adsentry.sources.tables import read_table
+
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = snapshot_changes(read_table(spark, sf01, "identity_snapshots"))._jdf.queryExecution().executedPlan().toString()
+    assert "EqualTo(snapshot_day" in plan
