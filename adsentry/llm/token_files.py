@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -15,8 +16,8 @@ from adsentry.llm.words import WordBlock, text_blocks
 from adsentry.session import run_dir
 
 END_ID = 2
-#: Distinct words whose ids a worker remembers.
-CACHED_WORDS = 600_000
+#: Distinct words whose ids a worker remembers, some 30 bytes each, and words encoded as one text.
+CACHED_WORDS, WORDS_PER_TEXT = 1_500_000, 50
 #: Row groups and pages small enough to read a few documents, version 2 pages for delta encoding of the plain
 #: columns, and a dictionary for the ids. Spark's writer adds column and offset indexes for the pages.
 FILE_FORMAT = {
@@ -32,7 +33,8 @@ class WordEncoder:
     """Encodes texts word by word, each distinct word once.
 
     It is for tokenizers that drop white space and never join what it parts, so that a text's ids
-    are those of its words in a row.
+    are those of its words in a row. Known words are kept in flat arrays: their hashes in order, and where
+    each word's ids begin and end among all ids.
     """
 
     def __init__(self, definition: bytes):
@@ -40,46 +42,70 @@ class WordEncoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_str(definition.decode())
-        self.mark = self.tokenizer.encode("|", add_special_tokens=False).ids
-        self.known: dict[bytes, np.ndarray] = {}
-
-    def learn(self, words: list[bytes]) -> None:
-        """Encode many words as one text, parted by a mark, which is faster than one by one."""
-        if len(self.known) + len(words) > CACHED_WORDS:
-            self.known.clear()
-        plain = [w for w in words if b"|" not in w]
-        for at in range(0, len(plain), 5_000):
-            part = plain[at : at + 5_000]
-            ids = np.array(self.tokenizer.encode_batch_fast(
-                [b" | ".join(part).decode()], add_special_tokens=False)[0].ids, dtype=np.int32)
-            pieces = np.split(ids, np.flatnonzero(ids == self.mark[0]))
-            self.known.update(zip(part, [pieces[0], *(p[1:] for p in pieces[1:])], strict=True))
-        for word in words:
-            if b"|" in word:
-                self.known[word] = np.array(self.tokenizer.encode(word.decode(), add_special_tokens=False).ids, np.int32)
+        (self.mark,) = self.tokenizer.encode("|", add_special_tokens=False).ids
+        self.forget()
+
+    def forget(self) -> None:
+        self.hashes = np.zeros(0, dtype=np.uint64)
+        self.begin, self.size = np.zeros(0, dtype=np.int32), np.zeros(0, dtype=np.int32)
+        self.ids = np.array([END_ID], dtype=np.int32)
+
+    def _encode_words(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all words in a row, and the number of each word's ids.
+
+        Some words are encoded as one text, each closed by a mark, which is faster than one by one.
+        """
+        odd = [i for i, w in enumerate(words) if b"|" in w]
+        plain = words.copy() if odd else words
+        for i in odd:
+            plain[i] = b"x"
+        texts = [(b" | ".join(plain[i : i + WORDS_PER_TEXT]) + b" |").decode() for i in range(0, len(plain), WORDS_PER_TEXT)]
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        ids = np.fromiter(chain.from_iterable(x.ids for x in found), dtype=np.int32)
+        closes = ids == self.mark
+        flat, sizes = ids[~closes], (np.diff(np.flatnonzero(closes), prepend=-1) - 1).astype(np.int32)
+        if odd:
+            pieces = np.split(flat, np.cumsum(sizes)[:-1])
+            for i in odd:
+                pieces[i] = np.array(self.tokenizer.encode(words[i].decode(), add_special_tokens=False).ids, dtype=np.int32)
+                sizes[i] = len(pieces[i])
+            flat = np.concatenate(pieces)
+        return flat, sizes
+
+    def _learn(self, raw: np.ndarray, hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> None:
+        """Add the words raw[starts:ends], whose `hashes` ascend."""
+        data = raw.tobytes()
+        flat, sizes = self._encode_words([data[a:b] for a, b in zip(starts.tolist(), ends.tolist())])
+        at = np.searchsorted(self.hashes, hashes)
+        self.hashes = np.insert(self.hashes, at, hashes)
+        self.begin = np.insert(self.begin, at, len(self.ids) + np.cumsum(sizes) - sizes)
+        self.size = np.insert(self.size, at, sizes)
+        self.ids = np.concatenate([self.ids, flat])
+
+    def _places(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        if not len(self.hashes):
+            return np.zeros(len(hashes), dtype=np.int64), np.zeros(len(hashes), dtype=bool)
+        at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
+        return at, self.hashes[at] == hashes
 
     def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Ids of a block of texts, each closed by the end id, and the bounds of each text's ids."""
         block = WordBlock(data, bounds)
-        _, at, which = np.unique(block.hashes, return_index=True, return_inverse=True)
-        raw = data.tobytes()
-        words = [raw[a:b] for a, b in zip(block.starts[at].tolist(), block.ends[at].tolist())]
-        missing = [w for w in words if w not in self.known]
-        if len(missing) + len(self.known) > CACHED_WORDS:
-            missing = words
-        if missing:
-            self.learn(missing)
-        lists = [self.known[w] for w in words] + [np.array([END_ID], np.int32)]
-        sizes = np.array([len(x) for x in lists])
-        flat = np.concatenate(lists)
-        begin = np.cumsum(sizes) - sizes
-        # the word numbers of all texts, with the end id's number after each text
-        order = np.insert(which, block.first[1:], len(lists) - 1)
-        length = sizes[order]
-        out = np.cumsum(length) - length
-        ids = flat[np.arange(length.sum()) + np.repeat(begin[order] - out, length)]
-        cuts = np.concatenate([[0], np.cumsum(length)])[block.first + np.arange(len(block.first))]
-        return ids, cuts
+        distinct, one, which = np.unique(block.hashes, return_index=True, return_inverse=True)
+        at, known = self._places(distinct)
+        if not known.all():
+            if len(self.hashes) + np.count_nonzero(~known) > CACHED_WORDS:
+                self.forget()
+                known[:] = False
+            new = one[~known]
+            self._learn(data, distinct[~known], block.starts[new], block.ends[new])
+            at, _ = self._places(distinct)
+        # each word's place among the known ids, and that of the end id after each text
+        begin = np.insert(self.begin[at][which], block.first[1:], 0)
+        size = np.insert(self.size[at][which], block.first[1:], 1)
+        cuts = np.concatenate([[0], np.cumsum(size, dtype=np.int64)])
+        ids = self.ids[np.arange(cuts[-1]) + np.repeat(begin - cuts[:-1], size)]
+        return ids, cuts[block.first + np.arange(len(block.first))]
 
 
 def _encoder(definition: bytes) -> WordEncoder:
