@@ -61,3 +61,11 @@ def streaming_campaign_day_counts(spark: SparkSession, data_dir: str, options: S
     target, checkpoint = _folders(spark, "streaming_campaign_day_counts")
     jobs.await_completion(jobs.start_campaign_day_counts(spark, data_dir, target, checkpoint, options))
     return jobs.read_campaign_day_counts(spark, target)
+
+
+def streaming_audience_saturation(spark: SparkSession, data_dir: str, options: StreamOptions = StreamOptions()
+                                  ) -> DataFrame:
+    """Reach and frequency levels of each line item, kept current as log rows arrive."""
+    target, checkpoint = _folders(spark, "streaming_audience_saturation")
+    jobs.await_completion(jobs.start_audience_saturation(spark, data_dir, target, checkpoint, options))
+    return jobs.read_audience_saturation(spark, target)

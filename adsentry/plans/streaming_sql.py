@@ -26,3 +26,14 @@ select campaign_id, cast(event_at as date) as event_date,
     count(*) filter (where late) as late_events
 from marked group by all
 """
+
+STREAMING_AUDIENCE_SATURATION = """
+with auctions as (
+    select distinct auction_id, line_item_id, uniq_imp_id, has_won from auction_log where has_won > 0 and uniq_imp_id is not null
+),
+users as (select line_item_id, uniq_imp_id, sum(has_won) as imps from auctions group by all)
+select line_item_id, count(*) as reach, cast(sum(imps) as bigint) as impressions, sum(imps) / count(*) as avg_imp_per_user,
+    count(*) filter (where imps >= 5) as users_5_plus, count(*) filter (where imps >= 10) as users_10_plus,
+    count(*) filter (where imps >= 20) as users_20_plus
+from users group by line_item_id
+"""

@@ -13,7 +13,9 @@ stop and restart neither loses nor doubles a row:
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -23,10 +25,12 @@ from pyspark.sql.streaming import StreamingQuery
 from adsentry.operators import identity as idn
 from adsentry.operators import paths as pth
 from adsentry.operators.privacy import apply_privacy
-from adsentry.sources.sinks import hadoop_fs, path_exists
+from adsentry.sources.sinks import hadoop_fs, list_files, path_exists
 from adsentry.sources.tables import SCHEMAS, table_path
 
 BATCH = "batch_id"
+#: Micro-batches between two merges of what they stored.
+MERGE_EVERY = 50
 LATE_AFTER = "2 days"
 
 
@@ -76,9 +80,51 @@ def _write_batch(df: DataFrame, path: str, batch_id: int, extra: list[str] | Non
     )
 
 
-def _stored_batches(spark: SparkSession, like: DataFrame, path: str) -> DataFrame:
-    """Rows that `_write_batch` has stored, with the columns of `like`; none if every batch so far was empty."""
-    return spark.read.schema(T.StructType([*like.schema.fields, T.StructField(BATCH, T.LongType())])).parquet(path)
+def _batch_numbers(spark: SparkSession, path: str, prefix: str) -> list[tuple[int, str]]:
+    found = []
+    for folder in list_files(spark, path):
+        name = folder.rstrip("/").rsplit("/", 1)[-1]
+        if name.startswith(prefix):
+            found.append((int(name.removeprefix(prefix)), folder))
+    return sorted(found)
+
+
+def _merged_before(spark: SparkSession, path: str, before: int | None) -> tuple[int, str | None]:
+    """The newest complete merge of batches that all precede batch `before`, and the last batch in it."""
+    for upto, folder in reversed(_batch_numbers(spark, f"{path}_merged", "upto=")):
+        if (before is None or upto < before) and path_exists(spark, f"{folder}/_SUCCESS"):
+            return upto, folder
+    return -1, None
+
+
+def _stored_batches(spark: SparkSession, like: DataFrame, path: str, before: int | None = None) -> DataFrame:
+    """Rows that `_write_batch` has stored, with the columns of `like` and their batch; none if every batch so far was empty.
+
+    What `_merge_batches` has merged is read from there, so few files are opened however long a stream has run. A
+    batch that may be a replay passes its number as `before`, to leave out merges that already hold it.
+    """
+    schema = T.StructType([*like.schema.fields, T.StructField(BATCH, T.LongType())])
+    upto, merged = _merged_before(spark, path, before)
+    later = [folder for number, folder in _batch_numbers(spark, path, f"{BATCH}=") if number > upto]
+    parts = [spark.read.schema(schema).parquet(merged)] if merged else []
+    if later:
+        parts.append(spark.read.schema(schema).option("basePath", path).parquet(*later))
+    return reduce(DataFrame.unionByName, parts) if parts else spark.createDataFrame([], schema)
+
+
+def _merge_batches(spark: SparkSession, like: DataFrame, path: str, batch_id: int, extra: list[str] | None = None,
+                   combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+    """Every `MERGE_EVERY` batches, write all stored rows up to this batch to a folder of their own.
+
+    `combine` may reduce them, as long as readers get the same result from what is left. The merged batches'
+    files stay, unread; the storage's retention rules can expire them.
+    """
+    if (batch_id + 1) % MERGE_EVERY:
+        return
+    rows = combine(_stored_batches(spark, like, path, batch_id).filter(F.col(BATCH) <= batch_id))
+    rows = rows.hint("rebalance", *(extra or []))
+    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
+    (writer.partitionBy(*extra) if extra else writer).parquet(f"{path}_merged/upto={batch_id}")
 
 
 # ---------------------------------------------------------------- log totals
@@ -203,13 +249,16 @@ def start_conversion_dedupe(spark: SparkSession, data_dir: str, target: str, che
         _write_batch(rows, store, batch_id, [BUCKET])
         touched = rows.select(GROUP_KEY, "_group_text").distinct()
         buckets = [r[0] for r in rows.select(BUCKET).distinct().collect()]
-        history = _stored_batches(spark, rows, store).filter((F.col(BATCH) <= batch_id) & F.col(BUCKET).isin(buckets))
+        history = _stored_batches(spark, rows, store, batch_id).filter((F.col(BATCH) <= batch_id) & F.col(BUCKET).isin(buckets))
         history = history.join(touched, [GROUP_KEY, "_group_text"], "left_semi").dropDuplicates(["event_id"])
         regrouped = pth.deduped_conversions(history.drop(BATCH, BUCKET)).join(
             history.select(F.col("event_id").alias("source_event_id"), GROUP_KEY, "_group_text"), "source_event_id"
         )
         marker = touched.withColumn("source_event_id", F.lit(None).cast("string"))
-        _write_batch(regrouped.unionByName(marker, allowMissingColumns=True), kept, batch_id)
+        current = regrouped.unionByName(marker, allowMissingColumns=True)
+        _write_batch(current, kept, batch_id)
+        _merge_batches(spark, rows, store, batch_id, [BUCKET])
+        _merge_batches(spark, current, kept, batch_id, combine=_latest_groups)
 
     events = read_stream(spark, data_dir, "marketing_events", options)
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
@@ -222,14 +271,18 @@ DEDUPE_COLUMNS = [
 ]
 
 
+def _latest_groups(kept: DataFrame) -> DataFrame:
+    """The rows of each dedupe group from the latest batch that touched it."""
+    latest = Window.partitionBy(GROUP_KEY, "_group_text")
+    return kept.withColumn("_latest", F.max(BATCH).over(latest)).filter(F.col(BATCH) == F.col("_latest")).drop("_latest")
+
+
 def read_conversion_dedupe(spark: SparkSession, target: str) -> DataFrame:
     """Kept conversions: for each group, the rows of the latest batch that touched it."""
     rows = _conversion_rows(spark.createDataFrame([], SCHEMAS["marketing_events"]))
     like = pth.deduped_conversions(rows).select("*", F.lit("").alias("_group_text"), F.lit(0).cast("long").alias(GROUP_KEY))
     kept = _stored_batches(spark, like.select(*DEDUPE_COLUMNS, GROUP_KEY, "_group_text"), f"{target}/kept")
-    latest = Window.partitionBy(GROUP_KEY, "_group_text")
-    current = kept.withColumn("_latest", F.max(BATCH).over(latest)).filter(F.col(BATCH) == F.col("_latest"))
-    return current.filter(F.col("source_event_id").isNotNull()).select(*DEDUPE_COLUMNS)
+    return _latest_groups(kept).filter(F.col("source_event_id").isNotNull()).select(*DEDUPE_COLUMNS)
 
 
 # --------------------------------------------------- campaign-day counts
@@ -252,6 +305,21 @@ def _cleaned_events(events: DataFrame) -> DataFrame:
     )
 
 
+def _unseen(spark: SparkSession, rows: DataFrame, seen_path: str, batch_id: int, key: str, day: str) -> DataFrame:
+    """Rows whose key no earlier batch has stored; only the days at hand are looked up."""
+    days = [r[0] for r in rows.select(day).distinct().collect()]
+    seen = _stored_batches(spark, rows.select(key, day), seen_path, batch_id).filter(
+        (F.col(BATCH) < batch_id) & F.col(day).isin(days)).select(key)
+    return rows.join(seen, key, "left_anti")
+
+
+def _summed(stored: DataFrame, keys: list[str], batch_id: int) -> DataFrame:
+    """Partial sums of many batches as those of one."""
+    kept = [c for c in stored.columns if c not in (*keys, BATCH)]
+    sums = stored.groupBy(*keys).agg(*[F.sum(c).cast(stored.schema[c].dataType).alias(c) for c in kept])
+    return sums.withColumn(BATCH, F.lit(batch_id).cast("long"))
+
+
 def start_campaign_day_counts(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
                               options: StreamOptions = StreamOptions()) -> StreamingQuery:
     """Impressions, clicks, conversions and cost per campaign and event day, late events (over two days
@@ -271,11 +339,7 @@ def start_campaign_day_counts(spark: SparkSession, data_dir: str, target: str, c
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         rows = _cleaned_events(batch).dropDuplicates(["event_id"])
-        if path_exists(spark, seen_path):
-            days = [r[0] for r in rows.select("event_date").distinct().collect()]
-            seen = _stored_batches(spark, rows.select("event_id", "event_date"), seen_path).filter(
-                (F.col(BATCH) < batch_id) & F.col("event_date").isin(days)).select("event_id")
-            rows = rows.join(seen, "event_id", "left_anti")
+        rows = _unseen(spark, rows, seen_path, batch_id, "event_id", "event_date")
         on_time = ~F.col("_late")
         agg = rows.groupBy(*COUNT_KEYS).agg(
             F.count_if(on_time & F.col("has_impression")).alias("impressions"),
@@ -285,7 +349,10 @@ def start_campaign_day_counts(spark: SparkSession, data_dir: str, target: str, c
             F.count_if(F.col("_late")).alias("late_events"),
         )
         _write_batch(agg, partials_path, batch_id)
-        _write_batch(rows.select("event_id", "event_date"), seen_path, batch_id, ["event_date"])
+        ids = rows.select("event_id", "event_date")
+        _write_batch(ids, seen_path, batch_id, ["event_date"])
+        _merge_batches(spark, ids, seen_path, batch_id, ["event_date"])
+        _merge_batches(spark, agg, partials_path, batch_id, combine=lambda stored: _summed(stored, COUNT_KEYS, batch_id))
 
     events = read_stream(spark, data_dir, "marketing_events", options)
     writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge)
@@ -293,18 +360,9 @@ def start_campaign_day_counts(spark: SparkSession, data_dir: str, target: str, c
 
 
 def read_campaign_day_counts(spark: SparkSession, target: str) -> DataFrame:
-    target = f"{target}/partials"
-    if not path_exists(spark, target):
-        schema = T.StructType([
-            T.StructField("campaign_id", T.StringType()), T.StructField("event_date", T.DateType()),
-            T.StructField("impressions", T.LongType()), T.StructField("clicks", T.LongType()),
-            T.StructField("conversions", T.LongType()), T.StructField("media_cost", T.DoubleType()),
-            T.StructField("late_events", T.LongType()),
-        ])
-        return spark.createDataFrame([], schema)
-    stored = ("campaign_id string, event_date date, impressions long, clicks long, conversions long, "
-              "cost_micros double, late_events long")
-    parts = spark.read.schema(stored).parquet(target)
+    stored = T.StructType.fromDDL("campaign_id string, event_date date, impressions long, clicks long, conversions long, "
+                                  "cost_micros double, late_events long")
+    parts = _stored_batches(spark, spark.createDataFrame([], stored), f"{target}/partials")
     return parts.groupBy(*COUNT_KEYS).agg(
         F.sum("impressions").cast("bigint").alias("impressions"),
         F.sum("clicks").cast("bigint").alias("clicks"),
@@ -314,8 +372,49 @@ def read_campaign_day_counts(spark: SparkSession, target: str) -> DataFrame:
     )
 
 
+# ---------------------------------------------------- audience saturation
+
+VIEWER = ["line_item_id", "uniq_imp_id"]
+SATURATION_LEVELS = (5, 10, 20)
+
+
+def start_audience_saturation(spark: SparkSession, data_dir: str, target: str, checkpoint: str,
+                              options: StreamOptions = StreamOptions()) -> StreamingQuery:
+    """Impressions per line item and user, kept current while log rows arrive in any order.
+
+    Copies of an auction share its request time, so ids seen before are looked up in the request days of a
+    micro-batch only, however far apart copies arrive. Each batch stores the impressions it adds for a user.
+    """
+    seen_path, partials_path = f"{target}/seen", f"{target}/partials"
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("auction_id", F.col("request_time").cast("date").alias("request_day"), *VIEWER, "has_won").distinct()
+        rows = _unseen(spark, rows, seen_path, batch_id, "auction_id", "request_day")
+        imps = rows.groupBy(*VIEWER).agg(F.sum("has_won").cast("long").alias("imps"))
+        ids = rows.select("auction_id", "request_day")
+        _write_batch(imps, partials_path, batch_id)
+        _write_batch(ids, seen_path, batch_id, ["request_day"])
+        _merge_batches(spark, ids, seen_path, batch_id, ["request_day"])
+        _merge_batches(spark, imps, partials_path, batch_id, combine=lambda stored: _summed(stored, VIEWER, batch_id))
+
+    log = read_stream(spark, data_dir, "auction_log", options)
+    won = log.filter((F.col("has_won") > 0) & F.col("uniq_imp_id").isNotNull())
+    return _run(won.writeStream.option("checkpointLocation", checkpoint).foreachBatch(merge), options)
+
+
+def read_audience_saturation(spark: SparkSession, target: str) -> DataFrame:
+    """Reach, impressions and users with at least 5, 10 and 20 impressions per line item, as of the latest batch."""
+    like = spark.createDataFrame([], "line_item_id long, uniq_imp_id string, imps long")
+    users = _stored_batches(spark, like, f"{target}/partials").groupBy(*VIEWER).agg(F.sum("imps").alias("imps"))
+    found = users.groupBy("line_item_id").agg(
+        F.count(F.lit(1)).alias("reach"), F.sum("imps").alias("impressions"),
+        *[F.count_if(F.col("imps") >= n).alias(f"users_{n}_plus") for n in SATURATION_LEVELS])
+    return found.select("line_item_id", "reach", "impressions", (F.col("impressions") / F.col("reach")).alias("avg_imp_per_user"),
+                        *[f"users_{n}_plus" for n in SATURATION_LEVELS])
+
+
 __all__ = [
     "StreamOptions", "read_stream", "start_log_totals", "read_log_totals", "start_masked_export",
     "read_masked_export", "start_stitched_log", "start_conversion_dedupe", "read_conversion_dedupe",
-    "start_campaign_day_counts", "read_campaign_day_counts",
+    "start_campaign_day_counts", "read_campaign_day_counts", "start_audience_saturation", "read_audience_saturation",
 ]

@@ -5,6 +5,7 @@ import os
 import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from adsentry.plans import marketing
@@ -124,3 +125,36 @@ def test_conversion_dedupe_with_files_out_of_arrival_order(spark, sf01, scratch)
     jobs.await_completion(jobs.start_conversion_dedupe(spark, src, target, ckpt, ONE_FILE))
     want = marketing.deduped_conversions(spark, src)
     assert _rows(jobs.read_conversion_dedupe(spark, target)) == _rows(want)
+
+
+@pytest.mark.parametrize("merge_every", [1, 2, 50])
+def test_merged_stores_give_the_same_results(spark, sf01, scratch, monkeypatch, merge_every):
+    from sql_check import compare
+
+    from adsentry.plans.streaming_sql import STREAMING_AUDIENCE_SATURATION, STREAMING_CAMPAIGN_DAY_COUNTS
+
+    monkeypatch.setattr(jobs, "MERGE_EVERY", merge_every)
+    src = f"{scratch}/in"
+    _split(spark, sf01, src, "marketing_events", ["event_at", "event_id"], 3)
+    _split(spark, sf01, src, "auction_log", ["auction_id"], 3)
+    # everything once more, so that later batches hold copies of rows in merged ones
+    read_table(spark, sf01, "auction_log").coalesce(1).write.mode("append").parquet(f"{src}/auction_log.parquet")
+    starts = {"counts": jobs.start_campaign_day_counts, "dedupe": jobs.start_conversion_dedupe, "users": jobs.start_audience_saturation}
+    for name, start in starts.items():
+        for _ in range(2):
+            jobs.await_completion(start(spark, src, f"{scratch}/{name}", f"{scratch}/ckpt_{name}", ONE_FILE))
+    folder = src.removeprefix("file:")
+    compare(jobs.read_campaign_day_counts(spark, f"{scratch}/counts"), folder, STREAMING_CAMPAIGN_DAY_COUNTS)
+    compare(jobs.read_audience_saturation(spark, f"{scratch}/users"), folder, STREAMING_AUDIENCE_SATURATION)
+    assert _rows(jobs.read_conversion_dedupe(spark, f"{scratch}/dedupe")) == _rows(marketing.deduped_conversions(spark, src))
+
+
+def test_replayed_batch_ignores_merges_that_hold_it(spark, scratch, monkeypatch):
+    monkeypatch.setattr(jobs, "MERGE_EVERY", 1)
+    ids = spark.createDataFrame([("a", 1), ("b", 1)], "id string, day int")
+    for _ in range(2):  # the second time as after a stop between the merge and the commit
+        new = jobs._unseen(spark, ids, f"{scratch}/seen", 0, "id", "day")
+        assert new.count() == 2
+        jobs._write_batch(new, f"{scratch}/seen", 0, ["day"])
+        jobs._merge_batches(spark, ids, f"{scratch}/seen", 0, ["day"])
+    assert jobs._unseen(spark, ids, f"{scratch}/seen", 1, "id", "day").count() == 0
