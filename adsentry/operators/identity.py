@@ -224,3 +224,38 @@ def snapshot_changes(graph: DataFrame, levels: list[str] = SNAPSHOT_LEVELS) -> D
     moved = changed.groupBy("duid").agg(persons("before").alias("lost_by"), persons("after").alias("gained_by")).filter(
         (F.size("lost_by") > 0) & (F.size("gained_by") > 0))
     return people.unionByName(moved.select(F.lit("device_moved").alias("change"), F.col("duid").alias("id"), "lost_by", "gained_by"))
+
+
+def newest_snapshots(graph: DataFrame, n: int = 2, levels: list[str] = SNAPSHOT_LEVELS) -> list[DataFrame]:
+    """The n newest snapshots as (luid, duids), newest first; the missing ones of a shorter history are empty."""
+    keys = graph.select(*levels).dropna().distinct().orderBy(*[F.col(c).desc() for c in levels]).limit(n).collect()
+    found = [graph.filter(reduce(and_, [F.col(c) == F.lit(k[c]) for c in levels])).select("luid", "duids") for k in keys]
+    return found + [graph.select("luid", "duids").limit(0)] * (n - len(found))
+
+
+def device_keys(snapshot: DataFrame, pairs: DataFrame, side: str) -> DataFrame:
+    """Per device of a snapshot: its person's partner key, if any, as `<side>_key`, and `<side>_known`."""
+    persons = device_person(graph_edges(snapshot).distinct())
+    best = F.min(F.struct(md5_pick_key(PICK_SEED, "luid", "partner_id").alias("k"), F.col("partner_id").alias("p")))
+    picks = pairs.groupBy("luid").agg(best.alias("b")).select("luid", F.col("b.p").alias(f"{side}_key"))
+    return persons.join(picks, "luid", "left").select("duid", f"{side}_key", F.lit(True).alias(f"{side}_known"))
+
+
+def partner_key_corrections(delivered: DataFrame, before: DataFrame, after: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Delivered events whose partner key differs between two graph snapshots: both keys and the kind of change.
+
+    What either snapshot says of a device is put into one row first, so that events are joined once for each
+    of their devices, not once for each snapshot as well. A new person with the same key changes nothing.
+    """
+    devices = device_keys(before, pairs, "old").join(device_keys(after, pairs, "new"), "duid", "full")
+    told = ["old_key", "old_known", "new_key", "new_known"]
+    events = delivered.select("auction_id", *DEVICE_COLUMNS).distinct()
+    for side, column in zip(("req", "as"), DEVICE_COLUMNS):
+        own = devices.select(F.col("duid").alias("_duid"), *[F.col(c).alias(f"{side}_{c}") for c in told])
+        events = events.withColumn("_key", spread_missing_keys(F.col(column), F.col("auction_id")))
+        events = events.join(own, events["_key"] == own["_duid"], "left").drop("_key", "_duid")
+    # the request device decides if it has a person, even one without a key
+    key = lambda when: F.when(F.col(f"req_{when}_known"), F.col(f"req_{when}_key")).otherwise(F.col(f"as_{when}_key"))
+    keys = events.select("auction_id", key("old").alias("old_partner_id"), key("new").alias("new_partner_id"))
+    kind = F.when(F.col("old_partner_id").isNull(), "added").when(F.col("new_partner_id").isNull(), "removed").otherwise("replaced")
+    return keys.filter(~F.col("old_partner_id").eqNullSafe(F.col("new_partner_id"))).withColumn("correction", kind)

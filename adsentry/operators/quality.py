@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from adsentry.functions.exprs import nan_to_null, py_list_repr
+from adsentry.functions.exprs import is_blank, nan_to_null, py_list_repr
 
 CHECK_COLUMNS = ["check_name", "table_name", "status", "failed_rows", "detail"]
 
@@ -182,3 +182,37 @@ def union_checks(checks: list[DataFrame]) -> DataFrame:
     for c in checks[1:]:
         out = out.unionByName(c)
     return out
+
+
+def table_profile(df: DataFrame, table_name: str) -> DataFrame:
+    """Per column: rows, missing values, distinct values, and whether it could be required or a key.
+
+    A value is missing if it is NULL, NaN or blank text. A column can be a key if rows that share a value are
+    copies of each other, that is if it has as many values as the table has distinct rows. Values and rows are
+    told apart by 128 bits of hash, counted per column before they are shuffled; one pass serves all columns.
+    """
+    fields = df.schema.fields
+    nested = (T.ArrayType, T.StructType, T.MapType)
+    # a hash passes over NULLs within nested values, their text doesn't
+    values = [F.to_json(f.name, {"ignoreNullFields": "false"}) if isinstance(f.dataType, nested) else F.col(f.name) for f in fields]
+    missing = [is_blank(f.name) if isinstance(f.dataType, T.StringType) else _missing(df, f.name) for f in fields]
+
+    def cell(i: int, gone: Column, *hashed: Column) -> Column:
+        return F.struct(F.lit(i).alias("i"), gone.alias("missing"), F.when(~gone, F.xxhash64(*hashed)).alias("h1"),
+                        F.when(~gone, F.xxhash64(F.lit(1), *hashed)).alias("h2"))
+
+    row = [x for v in values for x in (v.isNull(), v)]
+    cells = [cell(-1, F.lit(False), *row), *[cell(i, m, v) for i, (m, v) in enumerate(zip(missing, values))]]
+    counts = df.select(F.explode(F.array(*cells)).alias("x")).select("x.*").groupBy("i", "missing", "h1", "h2").count()
+    columns = counts.groupBy("i").agg(
+        F.sum("count").alias("rows"), F.sum(F.when(F.col("missing"), F.col("count")).otherwise(0)).alias("gone"),
+        F.count_if(~F.col("missing")).alias("distinct"))
+    # one row even for an empty table, so that each column gets its line
+    found = columns.agg(F.map_from_entries(F.collect_list(F.struct("i", F.struct("rows", "gone", "distinct")))).alias("m"))
+    of = lambda i, c: F.coalesce(F.try_element_at("m", i)[c], F.lit(0).cast("long"))
+    lines = found.withColumn("f", F.explode(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(f.name).alias("name")) for i, f in enumerate(fields)])))
+    i, required = F.col("f.i"), (of(F.lit(-1), "rows") > 0) & (of(F.col("f.i"), "gone") == 0)
+    return lines.select(
+        F.lit(table_name).alias("table_name"), F.col("f.name").alias("column_name"), of(F.lit(-1), "rows").alias("row_count"),
+        of(i, "gone").alias("missing_rows"), of(i, "distinct").alias("distinct_values"), required.alias("can_be_required"),
+        (required & (of(i, "distinct") == of(F.lit(-1), "distinct"))).alias("can_be_key"))

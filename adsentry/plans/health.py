@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from adsentry.operators import quality as q
 from adsentry.session import run_dir
 from adsentry.sources.sinks import write_table
-from adsentry.sources.tables import Tables
+from adsentry.sources.tables import SCHEMAS, Tables, table_path
 
 AS_OF = dt.date(2026, 10, 1)
 MAX_AGE_DAYS = 2
@@ -117,3 +118,9 @@ def health_report(spark: SparkSession, data_dir: str, output: str | None = None)
 def health_score(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of monitor checks that pass."""
     return q.health_score(_health_checks(Tables(spark, data_dir)))
+
+
+def table_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A line for every column of every table: missing and distinct values, and whether it could be required or a key."""
+    profiles = [q.table_profile(spark.read.parquet(table_path(data_dir, name)), name) for name in SCHEMAS]
+    return reduce(DataFrame.unionByName, profiles)

@@ -1,5 +1,7 @@
 """DuckDB SQL stating the results of the health monitor's checks, used to test them."""
 
+from adsentry.sources.tables import SCHEMAS
+
 
 def _required(table: str, fields: list[str], present: list[str], floats: tuple[str, ...] = ()) -> str:
     parts = []
@@ -158,3 +160,19 @@ select count(*) as total_checks, count(*) - count(*) filter (where status = 'fai
         else round_even(100.0 * (count(*) - count(*) filter (where status = 'fail')) / count(*), 1) end as health_score
 from ({HEALTH_REPORT})
 """
+
+
+def _profile(table: str, column: str, kind: str) -> str:
+    missing = {"string": f"{column} is null or regexp_full_match({column}, '\\s*')",
+               "double": f"{column} is null or isnan({column})"}.get(kind, f"{column} is null")
+    return f"""
+select '{table}' as table_name, '{column}' as column_name, count(*) as row_count, count(*) filter (where {missing}) as missing_rows,
+    count(distinct {column}) filter (where not ({missing})) as distinct_values,
+    count(*) > 0 and count(*) filter (where {missing}) = 0 as can_be_required,
+    count(*) > 0 and count(*) filter (where {missing}) = 0
+        and count(distinct {column}) = (select count(*) from (select distinct * from {table})) as can_be_key
+from {table}"""
+
+
+TABLE_PROFILE = " union all ".join(
+    _profile(table, field.name, field.dataType.simpleString()) for table, schema in SCHEMAS.items() for field in schema)

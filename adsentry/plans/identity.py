@@ -2,16 +2,19 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsentry.functions.exprs import micros_to_units
 from adsentry.functions.zones import account_zones, to_local, with_zone
 from adsentry.operators import enrich, export
+from adsentry.operators import erasure as ers
 from adsentry.operators import identity as idn
 from adsentry.session import run_dir
 from adsentry.sources.sinks import write_single_psv_gzip, write_table
-from adsentry.sources.tables import Tables
+from adsentry.sources.tables import Tables, table_path
 
 STITCH_COLUMNS = ["auction_id", "advertiser_id", "campaign_id", "request_duid_sha256", "most_associated_duid_sha256"]
 
@@ -184,3 +187,37 @@ def identity_fill_rates(spark: SparkSession, data_dir: str) -> DataFrame:
 def identity_snapshot_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """What changed from the previous person-device graph snapshot to the newest."""
     return idn.snapshot_changes(Tables(spark, data_dir).identity_snapshots)
+
+
+def identity_export_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Already delivered events whose partner key changes with the newest graph snapshot, so that only these are sent again."""
+    t = Tables(spark, data_dir)
+    after, before = idn.newest_snapshots(t.identity_snapshots)
+    return idn.partner_key_corrections(export.activity_filter(t.auction_log), before, after, idn.crosswalk_pairs(t.partner_crosswalk))
+
+
+def withdrawn_people_erasure(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Writes the four tables that hold people without those who left the identity graph, and returns a receipt for each.
+
+    The tables land under `output` with the names of the given ones, so that jobs can read them from there. The
+    receipts are only returned if nobody who withdrew is left in them.
+    """
+    base = output or run_dir(spark, "withdrawn_people_erasure")
+    t = Tables(spark, data_dir)
+    people = write_table(ers.withdrawn_people(t.identity_graph, t.identity_snapshots), f"{base}/withdrawn")
+    persons = write_table(_persons(t), f"{run_dir(spark, 'withdrawn_people_erasure_work')}/persons")
+    devices = t.auction_log.select("auction_id", *idn.DEVICE_COLUMNS)
+    log_rows = ers.matched_rows(devices, persons, people).select(F.col("_person").alias("luid")).filter("luid is not null")
+    keys = idn.partner_key_pick(log_rows.withColumnRenamed("luid", "matched_luid"), idn.crosswalk_pairs(t.partner_crosswalk))
+    graph_rows = t.identity_graph.select("luid").unionByName(t.identity_snapshots.select("luid"))
+    receipts = write_table(ers.erasure_receipts(people, log_rows, graph_rows, t.partner_crosswalk, keys), f"{base}/receipts")
+
+    write_table(ers.cleared_log(t.auction_log, persons, people), table_path(base, "auction_log"))
+    left = []
+    for name in ("identity_graph", "identity_snapshots", "partner_crosswalk"):
+        left.append(write_table(ers.without_people(getattr(t, name), people), table_path(base, name)).select("luid"))
+    still_matched = ers.matched_rows(Tables(spark, base).auction_log.select("auction_id", *idn.DEVICE_COLUMNS), persons, people)
+    left.append(still_matched.select(F.col("_person").alias("luid")))
+    if not reduce(DataFrame.unionByName, left).join(people, "luid", "left_semi").isEmpty():
+        raise RuntimeError(f"people who withdrew are still in the tables under {base}")
+    return receipts

@@ -186,3 +186,61 @@ select uf.cg_id, n.cg_name, uf.label as "window", count(*) as people, sum(imps)
 from uf left join names n on n.cg_id = uf.cg_id
 group by uf.cg_id, n.cg_name, uf.label
 """
+
+
+def _keys_under(nth: int, name: str) -> str:
+    """Partner key of each delivered event under the nth newest snapshot."""
+    return f"""
+{name}_edges as (
+    select distinct trim(d.id) as duid, luid from (
+        select luid, unnest(duids) as d from identity_snapshots join ranked using (snapshot_year, snapshot_month, snapshot_day,
+            snapshot_hour) where place = {nth}
+    ) where d.id is not null and trim(d.id) <> ''
+),
+{name}_persons as (select duid, arg_min(luid, md5('42|' || duid || '|' || luid)) as luid from {name}_edges group by duid),
+{name} as (
+    select auction_id, partner_id from events
+        left join {name}_persons r on r.duid = request_duid_sha256
+        left join {name}_persons a on a.duid = most_associated_duid_sha256
+        left join keys k on k.luid = coalesce(r.luid, a.luid)
+)"""
+
+
+IDENTITY_EXPORT_CORRECTIONS = f"""
+with ranked as (
+    select *, row_number() over (order by snapshot_year desc, snapshot_month desc, snapshot_day desc, snapshot_hour desc) as place
+    from (select distinct snapshot_year, snapshot_month, snapshot_day, snapshot_hour from identity_snapshots)
+),
+events as (
+    select distinct auction_id, request_duid_sha256, most_associated_duid_sha256 from auction_log
+    where has_won = 1 or has_click = 1 or has_conv = 1
+),
+keys as (
+    select luid, arg_min(partner_id, md5('42|' || luid || '|' || partner_id)) as partner_id from partner_crosswalk
+    where luid is not null and partner_id is not null group by luid
+),
+{_keys_under(1, "after_it")},
+{_keys_under(2, "before_it")}
+select auction_id, b.partner_id as old_partner_id, a.partner_id as new_partner_id,
+    case when b.partner_id is null then 'added' when a.partner_id is null then 'removed' else 'replaced' end as correction
+from before_it b join after_it a using (auction_id) where b.partner_id is distinct from a.partner_id
+"""
+
+WITHDRAWN_PEOPLE_ERASURE = f"""
+with {EDGES_CTE},
+latest as (
+    select snapshot_year, snapshot_month, snapshot_day, snapshot_hour from identity_snapshots
+    order by snapshot_year desc, snapshot_month desc, snapshot_day desc, snapshot_hour desc limit 1
+),
+present as (select luid from identity_snapshots join latest using (snapshot_year, snapshot_month, snapshot_day, snapshot_hour)),
+graph_rows as (select luid from identity_graph union all select luid from identity_snapshots),
+withdrawn as (
+    select distinct luid from graph_rows where luid is not null and luid not in (select luid from present)
+        and (select count(*) from identity_snapshots) > 0
+)
+select luid, (select count(*) from stitched s where s.matched_luid = w.luid) as log_rows,
+    (select count(*) from graph_rows g where g.luid = w.luid) as graph_rows,
+    (select count(*) from partner_crosswalk c where c.luid = w.luid) as crosswalk_rows,
+    (select partner_id from picks p where p.luid = w.luid) as partner_id
+from withdrawn w
+"""
