@@ -42,23 +42,40 @@ def _many_pairs(grouped: DataFrame) -> bool:
 
 
 def block_pairs(members: DataFrame, large: DataFrame, bodies: DataFrame) -> DataFrame:
-    """Rows (bucket, i, j, side, id, g, text) that bring each pair of blocks of a large bucket together.
+    """Rows (bucket, i, j, left, right, id, g, text) that bring each pair of blocks of a large bucket together.
 
-    Side 0 holds the members outside the bucket's largest group, side 1 all members, so members of
-    the largest group never meet each other, and a few outsiders cost one pass over the bucket.
+    On the left stand the members outside the bucket's largest group, on the right all members, so
+    members of the largest group never meet each other, and a few outsiders cost one pass over the
+    bucket. A member that stands on both sides of a pair of blocks is sent once. Texts join last.
     """
-    placed = members.join(large, "bucket").join(bodies, "id").withColumn("outside", F.col("g") != F.col("main"))
+    placed = members.join(large, "bucket").withColumn("outside", F.col("g") != F.col("main"))
     blocks = lambda part: F.ceil(F.greatest(
-        F.count(F.when(part, 1)) / BLOCK_MEMBERS, F.sum(F.when(part, F.length("text")).otherwise(0)) / BLOCK_CHARS,
+        F.count(F.when(part, 1)) / BLOCK_MEMBERS, F.sum(F.when(part, F.col("chars")).otherwise(0)) / BLOCK_CHARS,
         F.lit(1e-9))).cast("int")
-    sizes = placed.groupBy("bucket").agg(blocks(F.col("outside")).alias("n0"), blocks(F.lit(True)).alias("n1"))
-    dealt = placed.join(sizes, "bucket")
+    sizes = placed.join(bodies.select("id", F.length("text").alias("chars")), "id").groupBy("bucket").agg(
+        blocks(F.col("outside")).alias("n0"), blocks(F.lit(True)).alias("n1"))
     own = lambda n: F.pmod(F.xxhash64("id"), F.col(n)).cast("int")
-    every = lambda n: F.explode(F.sequence(F.lit(0), F.col(n) - 1))
-    left = dealt.filter("outside").select(
-        "bucket", own("n0").alias("i"), every("n1").alias("j"), F.lit(0).alias("side"), "id", "g", "text")
-    right = dealt.select("bucket", every("n0").alias("i"), own("n1").alias("j"), F.lit(1).alias("side"), "id", "g", "text")
-    return left.unionByName(right)
+    dealt = placed.join(sizes, "bucket").withColumn("own0", own("n0")).withColumn("own1", own("n1"))
+    cell = lambda i, j, left, right: F.struct(i.alias("i"), j.alias("j"), left.alias("left"), right.alias("right"))
+    in_row = F.transform(F.sequence(F.lit(0), F.col("n1") - 1), lambda j: cell(
+        F.col("own0"), j, F.lit(True), j == F.col("own1")))
+    in_column = F.transform(F.sequence(F.lit(0), F.col("n0") - 1), lambda i: cell(
+        i, F.col("own1"), F.lit(False), F.lit(True)))
+    cells = F.when(F.col("outside"), F.concat(in_row, F.filter(in_column, lambda c: c["i"] != F.col("own0")))).otherwise(in_column)
+    return dealt.select("bucket", F.inline(cells), "id", "g").join(bodies, "id")
+
+
+def _joined(roots: DataFrame | None, links: DataFrame, job: str) -> DataFrame:
+    """(node, root) of the groups after `links` between their members; only the groups they touch are worked on."""
+    if roots is None:
+        return component_roots(links)
+    of = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
+    between = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
+        F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
+    merged = component_roots(between)
+    moved = roots.join(merged.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left").select(
+        "node", F.coalesce("top", "root").alias("root"))
+    return stored(moved.unionByName(merged), job)
 
 
 def link_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], job: str,
@@ -75,7 +92,7 @@ def link_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], j
     and returns links between members of different groups g. Without it, large buckets that
     stay apart get more leader rounds before their pairs are compared.
     """
-    links, roots = None, None
+    roots = None
     for turn in range(MOST_LEADER_ROUNDS + 1):
         grouped = buckets if roots is None else buckets.join(
             roots.withColumnRenamed("node", "id"), "id", "left")
@@ -107,8 +124,7 @@ def link_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], j
             found = found.unionByName(in_blocks)
         found = stored(found, job)
         if not found.isEmpty():
-            links = found if links is None else links.unionByName(found)
-            roots = component_roots(links)
+            roots = _joined(roots, found, job)
         if not by_leader:
             break
     return roots if roots is not None else buckets.select(F.col("id").alias("node"), F.col("id").alias("root")).limit(0)

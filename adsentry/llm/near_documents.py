@@ -8,12 +8,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adsentry.llm.linking import block_pairs, link_groups, shared_buckets
-from adsentry.llm.tables import in_cells, stored
+from adsentry.llm.tables import in_cells, stored, unused_name
 from adsentry.llm.words import WordBlock, mix, word_blocks
 
 SHINGLE_WORDS = 5
@@ -159,7 +158,7 @@ def _alike_in_block(weights: np.ndarray):
         return np.concatenate(numbers), np.concatenate(keys), np.concatenate(masses).astype(float)
 
     def compare(block: pa.Table) -> pa.Table:
-        sides = [block.filter(pc.equal(block["side"], side)) for side in (0, 1)]
+        sides = [block.filter(block[side]) for side in ("left", "right")]
         if not all(side.num_rows for side in sides):
             return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
         found = [occurrences(side["text"]) for side in sides]
@@ -225,10 +224,12 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         "words", F.coalesce("root", "id").alias("class_id"))
     found = signed.select("doc_id", "words").join(classes, "words", "left").select(
         "doc_id", F.coalesce("class_id", "doc_id").alias("class_id"))
-    first = Window.partitionBy("doc_id").orderBy("class_id")
-    return found.withColumn("_row", F.row_number().over(first)).select(
+    # rows without an id are all kept, so they need not meet in one task
+    apart = F.when(F.col("doc_id").isNull(), F.monotonically_increasing_id())
+    first = Window.partitionBy("doc_id", "apart").orderBy("class_id")
+    return found.withColumn("apart", apart).withColumn("row", F.row_number().over(first)).select(
         "doc_id", "class_id",
-        (F.col("doc_id").isNull() | ((F.col("doc_id") == F.col("class_id")) & (F.col("_row") == 1))).alias("kept"))
+        (F.col("doc_id").isNull() | ((F.col("doc_id") == F.col("class_id")) & (F.col("row") == 1))).alias("kept"))
 
 
 def distinct_documents(docs: DataFrame) -> DataFrame:
@@ -238,18 +239,19 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     are no copies of each other, but of the rows that give one doc_id such a text one stays.
     """
     job = "near_documents"
-    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), job)
-    classes = near_duplicates(keyed.select(F.col("_row").alias("doc_id"), "text")).select(
-        F.col("doc_id").alias("_row"), "class_id")
+    row = unused_name(docs, "row")
+    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), job)
+    classes = near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("row"), "class_id")
     blank = ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
-    rows = keyed.select("_row", F.col("doc_id").alias("id"), F.xxhash64("text").alias("order"),
+    rows = keyed.select(F.col(row).alias("row"), F.col("doc_id").alias("id"), F.xxhash64("text").alias("order"),
                         F.when(blank, F.col("doc_id")).alias("blank_id"))
-    placed = stored(rows.join(classes, "_row").withColumn(
+    placed = stored(rows.join(classes, "row").withColumn(
         "class_id", F.when(F.col("blank_id").isNull(), F.col("class_id"))), job)
     first = placed.groupBy("blank_id", "class_id").agg(
-        F.min(F.struct(F.col("id").isNull(), "id", "order", "_row")).getField("_row").alias("_row"))
-    rejected = stored(placed.select("_row").join(first, "_row", "left_anti"), job)
-    return keyed.join(rejected, "_row", "left_anti").select(*docs.columns)
+        F.min(F.struct(F.col("id").isNull(), "id", "order", "row")).getField("row").alias("row"))
+    rejected = stored(placed.select("row").join(first, "row", "left_anti").withColumnRenamed("row", row), job)
+    return keyed.join(rejected, row, "left_anti").select(*docs.columns)
 
 
 def near_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

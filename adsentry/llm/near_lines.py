@@ -2,36 +2,26 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from adsentry.llm.linking import link_groups, shared_buckets
-from adsentry.llm.tables import in_cells, stored
+from adsentry.llm.tables import stored, unused_name
 
 SHINGLE_CHARS = 8
-BLOCK_CHARS = 64
 SIMILARITY = 0.8
 #: A pair at similarity 0.8 agrees in at least one of 8 bands of 3 minima with probability 0.997.
 BANDS, MINIMA = 8, 3
 
 
-def _with_shingles(lines: DataFrame, name: str) -> DataFrame:
-    """Add the hashes of all runs of 8 characters of `line`; of the whole line if it is shorter.
-
-    The runs are taken from overlapping blocks, as finding a character takes time with its distance
-    from the start of its string.
-    """
-    last = F.greatest(F.lit(0), F.length("line") - SHINGLE_CHARS)
-    blocks = F.transform(F.sequence(F.lit(0), last, F.lit(BLOCK_CHARS)), lambda at: F.substring(
-        "line", at + 1, F.lit(BLOCK_CHARS + SHINGLE_CHARS - 1)))
-    runs = lambda block: F.transform(
-        F.sequence(F.lit(1), F.greatest(F.lit(1), F.length(block) - (SHINGLE_CHARS - 1))),
-        lambda at: F.xxhash64(F.substring(block, at, F.lit(SHINGLE_CHARS))))
-    return lines.withColumn(name, F.flatten(F.transform(blocks, runs)))
+def _shingles(line: Column) -> Column:
+    """All runs of 8 characters of a string; the whole string if it is shorter."""
+    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))."), F.lit(1))
+    return F.when(F.length(line) < SHINGLE_CHARS, F.array(line)).otherwise(runs)
 
 
 def _with_bands(lines: DataFrame) -> DataFrame:
-    """Add `bands`, one hash each: of the smallest shingle hashes from the band's share of the hash range up.
+    """Add `size`, the number of distinct shingles of `line`, and `bands`, one hash each: of the smallest shingle hashes from the band's share of the hash range up.
 
     One hash function serves all bands: sorted once, the distinct hashes fall into equal shares of their
     range, and a band's minima go on into the next share, and round to the first, where its own
@@ -39,7 +29,8 @@ def _with_bands(lines: DataFrame) -> DataFrame:
     """
     starts = [-(1 << 63) + band * ((1 << 64) // BANDS) for band in range(BANDS)]
     marks = F.array(*[F.lit(start) for start in starts])
-    steps = _with_shingles(lines, "shingles").withColumn("hashes", F.sort_array(F.array_distinct("shingles")))
+    hashes = F.transform(_shingles(F.col("line")), lambda shingle: F.xxhash64(shingle))
+    steps = lines.withColumn("hashes", F.sort_array(F.array_distinct(hashes))).withColumn("size", F.size("hashes"))
     steps = steps.withColumn("marked", F.sort_array(F.concat("hashes", marks))).withColumn(
         "ring", F.concat("hashes", F.slice("hashes", 1, MINIMA)))
     below = lambda band: F.array_position("marked", F.lit(starts[band])).cast("int") - (1 + band)
@@ -63,18 +54,20 @@ def near_duplicate_lines(docs: DataFrame) -> DataFrame:
     """
     job = "near_lines"
     lines = _lines(docs)
-    banded = _with_bands(lines).select("id", F.explode("bands").alias("bucket"))
-    buckets = shared_buckets(stored(banded, job), job)
+    # equal lines are signed once, and only texts are stored: sets of shingles take many times their space
+    signed = stored(_with_bands(lines.select("id", "line").distinct()).select("id", "line", "size", "bands"), job)
+    buckets = shared_buckets(signed.select("id", F.explode("bands").alias("bucket")), job)
     ids = buckets.select("id").distinct()
-    texts = in_cells(lines, "id", ids, "id").select("id", "line").join(ids, "id", "left_semi").dropDuplicates(["id"])
-    bodies = stored(_with_shingles(texts, "shingles").select("id", F.array_distinct("shingles").alias("set")), job)
+    texts = stored(signed.select("id", "line", "size").join(ids, "id", "left_semi"), job)
 
     def similar(pairs: DataFrame) -> DataFrame:
-        a = bodies.select(F.col("id").alias("a"), F.col("set").alias("set_a"))
-        b = bodies.select(F.col("id").alias("b"), F.col("set").alias("set_b"))
-        shared = F.size(F.array_intersect("set_a", "set_b"))
-        return pairs.join(a, "a").join(b, "b").filter(
-            shared >= SIMILARITY * (F.size("set_a") + F.size("set_b") - shared)).select("a", "b")
+        side = lambda name: texts.select(
+            F.col("id").alias(name), F.col("line").alias(f"line_{name}"), F.col("size").alias(f"size_{name}"))
+        near = pairs.join(side("a"), "a").join(side("b"), "b").filter(
+            F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b"))
+        shared = F.size(F.array_intersect(_shingles(F.col("line_a")), _shingles(F.col("line_b"))))
+        return near.withColumn("shared", shared).filter(
+            F.col("shared") >= SIMILARITY * (F.col("size_a") + F.col("size_b") - F.col("shared"))).select("a", "b")
 
     roots = link_groups(buckets, similar, job)
     placed = lines.select("doc_id", "line_no", "id").join(roots, F.col("id") == F.col("node"), "left").select(
@@ -87,11 +80,12 @@ def near_duplicate_lines(docs: DataFrame) -> DataFrame:
 
 def drop_lines(docs: DataFrame, verdicts: DataFrame) -> DataFrame:
     """`docs`, all columns, with the lines that `near_duplicate_lines` doesn't keep taken out of the text."""
-    dropped = verdicts.filter("not kept").groupBy(F.col("doc_id").alias("_doc")).agg(
-        F.collect_set("line_no").alias("_dropped"))
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_dropped", i)), "\n")
-    text = F.when(F.col("_dropped").isNull(), F.col("text")).otherwise(rest).alias("text")
-    return docs.join(dropped, F.col("doc_id").cast("long").eqNullSafe(F.col("_doc")), "left").select(
+    doc, places = unused_name(docs, "doc"), unused_name(docs, "places")
+    dropped = verdicts.filter("not kept").groupBy(F.col("doc_id").alias(doc)).agg(
+        F.collect_set("line_no").alias(places))
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(places, i)), "\n")
+    text = F.when(F.col(places).isNull(), F.col("text")).otherwise(rest).alias("text")
+    return docs.join(dropped, F.col("doc_id").cast("long").eqNullSafe(F.col(doc)), "left").select(
         *[text if c == "text" else docs[c] for c in docs.columns])
 
 

@@ -27,3 +27,12 @@ def in_cells(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame
     cell = lambda name: F.col(name).bitwiseAND(F.lit(CELLS - 1))
     hit = keys.select(cell(key).cast("int").alias("_cell")).distinct()
     return df.join(F.broadcast(hit), cell(column).cast("int") == F.col("_cell"), "left_semi")
+
+
+def unused_name(df: DataFrame, name: str) -> str:
+    """`name`, with underscores put before it until no column of `df` has it."""
+    taken = {c.lower() for c in df.columns}
+    name = f"_{name}"
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
