@@ -12,8 +12,8 @@ WINDOW_TOKENS, HISTORY_TOKENS = 1_024, 256
 #: Earlier turns that a window may repeat.
 HISTORY_TURNS = 2
 START, END = "<|im_start|>", "<|im_end|>"
-#: Tokens that the marks around a turn add to its words.
-MARK_TOKENS = 4
+#: Tokens that the marks around a turn add to its text, where a tokenizer cuts them up.
+MARK_TOKENS = 16
 
 
 def escape(text: Column) -> Column:
@@ -25,6 +25,16 @@ def unescape(text: Column) -> Column:
     return F.regexp_replace(text, r"<\\(\\*)\|", "<$1|")
 
 
+def token_estimate(text: Column) -> Column:
+    """Tokens of a text, estimated from above for tokenizers that don't know its words.
+
+    Three letters, or one of any other characters but spaces, count 1.2 tokens; a character outside ASCII
+    counts two more.
+    """
+    pieces = F.regexp_count(text, F.lit(r"[A-Za-z]{1,3}|\n|[^\sA-Za-z]"))
+    return F.ceil(1.2 * pieces + 2 * F.regexp_count(text, F.lit(r"[^\x00-\x7F]")))
+
+
 def _role_line(role: Column) -> Column:
     return escape(F.replace(F.replace(role, F.lit("\\"), F.lit("\\s")), F.lit("\n"), F.lit("\\n")))
 
@@ -39,7 +49,7 @@ def chat_windows(conversations: DataFrame) -> DataFrame:
     Running sums of the turns' tokens cut a conversation into spans of whole turns that fit into a
     window beside the system turn and the history; a turn that would cross a cut, or is longer
     than a window, has a window of its own. Each window repeats the system turn (a first turn of
-    that role) and up to two earlier turns of 256 tokens in all; `repeated` counts these.
+    that role) and up to two earlier turns of 256 tokens in all, if its own turns leave room; `repeated` counts these.
     `loss_spans` (start from 0 and length, in characters of `text`) covers the texts of assistant
     turns, each in the one window where it is new. Control strings inside texts are escaped.
 
@@ -49,7 +59,7 @@ def chat_windows(conversations: DataFrame) -> DataFrame:
     role, text = F.coalesce("role", F.lit("")), F.coalesce("text", F.lit(""))
     turns = conversations.select(
         "conv_id", "turn", role.alias("role"), text.alias("text"),
-        (F.regexp_count(text, F.lit(r"\S+")) + MARK_TOKENS).cast("long").alias("tokens"))
+        (token_estimate(text) + MARK_TOKENS).cast("long").alias("tokens"))
     head = F.concat(F.lit(START), _role_line(F.col("role")), F.lit("\n"))
     turns = turns.withColumn("head", F.length(head)).withColumn("body", escape(F.col("text"))).withColumn(
         "part", F.concat(head, "body", F.lit(END + "\n")))
@@ -66,7 +76,8 @@ def chat_windows(conversations: DataFrame) -> DataFrame:
     history, tokens = [], F.lit(0)
     for back in range(1, HISTORY_TURNS + 1):
         tokens = tokens + F.lag("tokens", back).over(order)
-        usable = (F.col("n") - back >= 1 + F.col("system").isNotNull().cast("int")) & (tokens <= HISTORY_TOKENS)
+        usable = (F.col("n") - back >= 1 + F.col("system").isNotNull().cast("int")) & (tokens <= HISTORY_TOKENS) & (
+            F.col("tokens") <= room)
         history.insert(0, F.when(usable, F.lag("part", back).over(order)))
     repeated = F.when(opens, F.array_compact(F.array(F.col("system.part"), *history))).otherwise(F.array().cast("array<string>"))
     rows = windowed.withColumn("again", repeated).withColumn("lead", F.array_join("again", "")).withColumn(

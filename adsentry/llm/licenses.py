@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from math import ceil
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,23 +20,37 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Opening sentences of common license notices, by label.
+
+class Notice(NamedTuple):
+    """A notice's opening sentence, the words that tell it from similar ones, and words that only those others hold."""
+
+    label: str
+    text: str
+    needed: str
+    barred: str = ""
+
+
 TEMPLATES = [
-    ("apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    ("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
-            "provided that the following conditions are met"),
-    ("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0"),
-    ("cc-by-sa-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License"),
-    ("gpl-3.0", "This work is licensed under the GNU General Public License, version 3"),
-    ("gpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of the "
-                   "GNU General Public License as published by the Free Software Foundation"),
-    ("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without fee "
-            "is hereby granted"),
-    ("mit-notice", "Permission is hereby granted, free of charge, to any person obtaining a copy of this software "
-                   "and associated documentation files"),
-    ("mit-release", "Released under the MIT License"),
-    ("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0"),
-    ("unlicense", "This is free and unencumbered software released into the public domain"),
+    Notice("apache-2.0", "Licensed under the Apache License, Version 2.0", "apache 2"),
+    Notice("bsd", "Redistribution and use in source and binary forms, with or without modification, are permitted "
+                  "provided that the following conditions are met", "redistribution binary"),
+    Notice("cc-by-nc-4.0", "Licensed under CC BY-NC 4.0", "cc nc 4", "sa nd"),
+    Notice("cc-by-sa-4.0", "This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International "
+                           "License", "sharealike 4", "noncommercial"),
+    Notice("gpl-3.0", "This work is licensed under the GNU General Public License, version 3", "gnu 3",
+           "lesser affero library"),
+    Notice("gpl-notice", "This program is free software: you can redistribute it and/or modify it under the terms of "
+                         "the GNU General Public License as published by the Free Software Foundation", "gnu",
+           "lesser affero library"),
+    Notice("isc", "Permission to use, copy, modify, and/or distribute this software for any purpose with or without "
+                  "fee is hereby granted", "permission fee"),
+    Notice("mit-notice", "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+                         "software and associated documentation files", "permission charge"),
+    Notice("mit-release", "Released under the MIT License", "mit"),
+    Notice("mpl-2.0", "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
+           "mozilla 2"),
+    Notice("unlicense", "This is free and unencumbered software released into the public domain",
+           "unencumbered domain"),
 ]
 CONTAINMENT = 0.8
 
@@ -49,9 +64,12 @@ def _words(text: str) -> list[str]:
     return kept.split()
 
 
-def matching_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLATES) -> DataFrame:
+def matching_notices(docs: DataFrame, templates: list[Notice] = TEMPLATES) -> DataFrame:
     """(doc_id, order, label, containment) of every template of which a passage holds 0.8 or more of the distinct words.
 
+    The passage must hold all of the template's needed words and none of its barred ones, as licenses of one
+    family share more than that part of their notices.
+
     Passages are blocks of twice the template's words, whatever the line breaks. They start at every half
     of its length, so a notice with up to half as many words added is whole in one of them.
 
@@ -60,8 +78,8 @@ def matching_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
     template shares a word of the template's prefix, has enough words (length filter), and enough words after
     the first shared one (positional filter). Only texts that hold enough are cut into blocks.
     """
-    lengths = [len(_words(text)) for _, text in templates]
-    wanted = [(label, list(dict.fromkeys(_words(text)))) for label, text in templates]
+    lengths = [len(_words(notice.text)) for notice in templates]
+    wanted = [(notice, list(dict.fromkeys(_words(notice.text)))) for notice in templates]
     universe = sorted({w for _, words in wanted for w in words})
     least = min(ceil(CONTAINMENT * len(words)) for _, words in wanted)
     literal = lambda words: F.array(*[F.lit(w) for w in words])
@@ -75,12 +93,12 @@ def matching_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
         F.count(F.lit(1)).alias("n")).collect()}
     rank = lambda word: (count.get(word, 0), word)
     index = []
-    for i, (_, words) in enumerate(wanted):
+    for i, (notice, words) in enumerate(wanted):
         words = sorted(words, key=rank)
         need = ceil(CONTAINMENT * len(words))
-        index += [(words[at], i, at, len(words), need, words) for at in range(len(words) - need + 1)]
+        index += [(words[at], i, at, len(words), need, words, notice.needed.split()) for at in range(len(words) - need + 1)]
     prefixes = docs.sparkSession.createDataFrame(
-        index, "word string, template int, at int, n int, need int, template_words array<string>")
+        index, "word string, template int, at int, n int, need int, template_words array<string>, needed array<string>")
     ordered = held.select("doc_id", "order", F.array_intersect(
         literal(sorted(universe, key=rank)), F.col("words")).alias("words"))
     first = ordered.filter(F.arrays_overlap("words", literal(sorted({row[0] for row in index})))).select(
@@ -88,24 +106,30 @@ def matching_notices(docs: DataFrame, templates: list[tuple[str, str]] = TEMPLAT
     pairs = first.join(F.broadcast(prefixes), "word").filter(
         (F.size("words") >= F.col("need"))
         & (1 + F.least(F.col("n") - F.col("at") - 1, F.size("words") - F.col("place") - 1) >= F.col("need")))
-    likely = stored(pairs.filter(F.size(F.array_intersect("template_words", "words")) >= F.col("need")).groupBy(
+    enough = F.size(F.array_intersect("template_words", "words")) >= F.col("need")
+    likely = stored(pairs.filter(enough & (F.size(F.array_except("needed", "words")) == 0)).groupBy(
         F.col("doc_id").alias("_doc"), F.col("order").alias("_order")).agg(
         F.collect_set("template").alias("templates")), "licenses")
     again = in_cells(texts, "order", likely, "_order").join(
         likely, (F.col("order") == F.col("_order")) & F.col("doc_id").eqNullSafe(F.col("_doc")))
     words = again.select("doc_id", "order", "templates", F.posexplode(split).alias("place", "word"))
     members = docs.sparkSession.createDataFrame(
-        [(w, i, label, len(words), max(1, lengths[i] // 2), 2 * lengths[i])
-         for i, (label, words) in enumerate(wanted) for w in words],
-        "word string, template int, label string, n int, step int, span int")
+        [(w, i, max(1, lengths[i] // 2), 2 * lengths[i])
+         for i, (notice, words) in enumerate(wanted) for w in [*words, *notice.barred.split()]],
+        "word string, template int, step int, span int")
     # a block is known by its number: it starts at so many steps, and may start before the text
     blocks = words.join(F.broadcast(members), "word").filter(F.array_contains("templates", F.col("template"))).select(
-        "doc_id", "order", "template", "label", "n", "word", F.explode(F.sequence(
+        "doc_id", "order", "template", "word", F.explode(F.sequence(
             F.floor((F.col("place") - F.col("span")) / F.col("step")) + 1,
             F.floor(F.col("place") / F.col("step")))).alias("block"))
-    return blocks.groupBy("doc_id", "order", "template", "label", "n", "block").agg(
-        F.size(F.collect_set("word")).alias("shared")).select(
-        "doc_id", "order", "label", (F.col("shared") / F.col("n")).alias("containment")).filter(
+    notices = docs.sparkSession.createDataFrame(
+        [(i, notice.label, words, notice.needed.split(), notice.barred.split()) for i, (notice, words) in enumerate(wanted)],
+        "template int, label string, words array<string>, needed array<string>, barred array<string>")
+    held = blocks.groupBy("doc_id", "order", "template", "block").agg(F.collect_set("word").alias("held"))
+    return held.join(F.broadcast(notices), "template").filter(
+        (F.size(F.array_except("needed", "held")) == 0) & ~F.arrays_overlap("barred", "held")).select(
+        "doc_id", "order", "label",
+        (F.size(F.array_intersect("words", "held")) / F.size("words")).alias("containment")).filter(
         F.col("containment") >= CONTAINMENT).distinct()
 
 

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 import random
 
-import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adsentry.llm.tables import stored
+from adsentry.llm.tables import stored, unused_name
 
 #: Most copies of a document, and of a source's size.
 MOST_COPIES = 3
@@ -77,27 +77,21 @@ def flight(sizes: list[int], chances: list[float], draw: random.Random, last: bo
 
 
 def _balance(last: bool, seed: int):
-    def run(block: pd.DataFrame) -> pd.DataFrame:
+    def run(block: pa.Table) -> pa.Table:
         # large documents first, so that those left open, whose rounding shows, are small
-        block = block.sort_values(["size", "doc_id", "order"], ascending=[False, True, True], na_position="last")
-        draw = random.Random(f"{seed}/{block['order'].iloc[0]}/{len(block)}")
-        chances = flight(block["size"].tolist(), block["chance"].tolist(), draw, last)
-        return block.assign(chance=chances)
+        block = block.sort_by([("size", "descending"), ("doc_id", "ascending"), ("order", "ascending")])
+        draw = random.Random(f"{seed}/{block['order'][0]}/{len(block)}")
+        chances = flight(block["size"].to_pylist(), block["chance"].to_pylist(), draw, last)
+        return block.set_column(block.column_names.index("chance"), "chance", pa.array(chances, pa.float64()))
 
     return run
 
 
-def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
-    """Per row of `docs` (doc_id, text, source): size, source_size, target, copies and taken (size * copies).
-
-    Size counts the words of the text; a null text has none. Each source's documents are all
-    taken as often as its target allows in whole, and a balanced sample of them once more, so
-    that the source's words and documents both come to its target. Equal input gives an equal
-    sample. Repeated rows are sampled each on their own; null sources form one source.
-    """
+def _sampled(docs: DataFrame, seed: int) -> DataFrame:
+    """The columns of `mix_sources` for `docs` (row, doc_id, text, source), and `row`."""
     job = "mixing"
     sizes = stored(docs.select(
-        F.col("doc_id").cast("long"), "source",
+        "row", F.col("doc_id").cast("long"), "source",
         F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long").alias("size"),
         F.xxhash64(F.lit(seed), "doc_id", "text").alias("order")), job)
     targets = source_targets(sizes).select(F.col("source").alias("_source"), "source_size", "target")
@@ -111,7 +105,7 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
         last = (counts.agg(F.max("blocks")).first()[0] or 0) <= 1
         blocked = open_rows.join(counts, F.col("source").eqNullSafe(F.col("_source"))).withColumn(
             "block", F.pmod("order", "blocks")).drop("_source", "blocks")
-        moved = stored(blocked.groupBy("source", "block").applyInPandas(
+        moved = stored(blocked.groupBy("source", "block").applyInArrow(
             _balance(last, seed), blocked.schema).drop("block"), job)
         done = moved.filter("chance <= 0 or chance >= 1")
         settled = done if settled is None else settled.unionByName(done)
@@ -119,18 +113,28 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
             break
         open_rows = moved.filter("chance > 0 and chance < 1")
     copies = (F.col("base") + F.col("chance")).cast("long")
-    return settled.select("doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
-                          (F.col("size") * copies).alias("taken"), "order")
+    return settled.select("row", "doc_id", "source", "size", "source_size", "target", copies.alias("copies"),
+                          (F.col("size") * copies).alias("taken"))
+
+
+def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
+    """Per row of `docs` (doc_id, text, source): size, source_size, target, copies and taken (size * copies).
+
+    Size counts the words of the text; a null text has none. Each source's documents are all
+    taken as often as its target allows in whole, and a balanced sample of them once more, so
+    that the source's words and documents both come to its target. Equal input gives an equal
+    sample. Repeated rows are sampled each on their own; null sources form one source. No rows in, none out.
+    """
+    return _sampled(docs.select(F.lit(0).alias("row"), "doc_id", "text", "source"), seed).drop("row")
 
 
 def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     """`docs`, all columns, each row as often as the mix takes it; see `mix_sources`."""
-    copies = mix_sources(docs, seed).groupBy(F.col("doc_id").alias("_doc"), F.col("order").alias("_order")).agg(
-        F.max("copies").alias("_copies")).filter("_copies > 0")
-    order = F.xxhash64(F.lit(seed), docs["doc_id"].cast("long"), docs["text"])
-    taken = docs.join(copies, docs["doc_id"].cast("long").eqNullSafe(F.col("_doc")) & (order == F.col("_order")))
-    return taken.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(
-        *[docs[c] for c in docs.columns])
+    row, copies = unused_name(docs, "row"), unused_name(docs, "copies")
+    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "mixing")
+    taken = _sampled(keyed.select(F.col(row).alias("row"), "doc_id", "text", "source"), seed).filter(
+        "copies > 0").select(F.col("row").alias(row), F.col("copies").alias(copies))
+    return keyed.join(taken, row).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

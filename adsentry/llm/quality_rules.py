@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsentry.llm.tables import stored
+from adsentry.llm.tables import stored, unused_name
 from adsentry.llm.words import SPACE, WordBlock, mix, range_hashes, text_blocks
 
 JOB = "quality_rules"
@@ -148,12 +148,14 @@ def passing_documents(docs: DataFrame) -> DataFrame:
     The lines that many documents of a host repeat are taken out of the texts of the others.
     """
     # ids can repeat or be missing, so each row has a key of its own
-    keyed = stored(docs.withColumn("_row", F.monotonically_increasing_id()), JOB)
-    changes = stored(_judged(keyed).filter("not kept or places is not null").select(
-        F.col("row").alias("_row"), F.col("kept").alias("_kept"), F.col("places").alias("_places")), JOB)
-    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains("_places", i)), "\n")
-    text = F.when(F.col("_places").isNull(), F.col("text")).otherwise(rest).alias("text")
-    return keyed.join(changes, "_row", "left").filter("_kept is null or _kept").select(
+    row, kept, places = (unused_name(docs, name) for name in ("row", "kept", "places"))
+    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), JOB)
+    judged = _judged(keyed.select("doc_id", "source", "text", F.col(row).alias("_row")))
+    changes = stored(judged.filter("not kept or places is not null").select(
+        F.col("row").alias(row), F.col("kept").alias(kept), F.col("places").alias(places)), JOB)
+    rest = F.array_join(F.filter(F.split("text", "\n"), lambda line, i: ~F.array_contains(places, i)), "\n")
+    text = F.when(F.col(places).isNull(), F.col("text")).otherwise(rest).alias("text")
+    return keyed.join(changes, row, "left").filter(F.coalesce(kept, F.lit(True))).select(
         *[text if c == "text" else keyed[c] for c in docs.columns])
 
 

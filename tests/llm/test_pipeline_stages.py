@@ -47,3 +47,12 @@ def test_quality_stage_takes_frequent_lines_out(spark):
     docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
     assert {r["doc_id"]: r["text"] for r in corpus_pipeline.keep_good(spark, docs, "").collect()} == {
         100: rows[30][1]} | {i: f"\n{own(i)}" for i in range(30)}
+
+
+@pytest.mark.parametrize("stage", ["keep_good", "keep_distinct", "mix"])
+def test_stages_leave_columns_with_names_of_their_own_alone(spark, repeated, stage):
+    docs = repeated.selectExpr("*", "7 as _row", "8 as _kept", "9 as _copies", "10 as row")
+    run = getattr(corpus_pipeline, stage)
+    rows = run(spark, docs, "").collect()
+    assert rows and all((r["_row"], r["_kept"], r["_copies"], r["row"]) == (7, 8, 9, 10) for r in rows)
+    assert run(spark, docs.limit(0), "").columns == docs.columns and run(spark, docs.limit(0), "").count() == 0

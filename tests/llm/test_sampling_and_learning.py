@@ -53,6 +53,22 @@ def test_mixed_documents_repeat_as_often_as_taken(documents):
     assert Counter(r["doc_id"] for r in mixed.collect()) == copies
 
 
+def test_mix_of_equal_rows_large_ids_and_clashing_names(spark):
+    large = 2**60 + 1
+    rows = [(7, "a b c", "x", 1, 2)] * 30 + [(large, "d e", "x", 1, 2), (None, "f g", "x", 1, 2)] + [
+        (100 + i, "h i j k", "y", 1, 2) for i in range(30)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, _row int, _order int")
+    planned = mix_sources(docs).collect()
+    assert large in {r["doc_id"] for r in planned}
+    expected = Counter()
+    for r in planned:
+        expected[r["doc_id"]] += r["copies"]
+    mixed = mixed_documents(docs)
+    assert mixed.columns == docs.columns
+    assert Counter(r["doc_id"] for r in mixed.collect()) == +expected
+    assert mixed_documents(docs.limit(0)).count() == mix_sources(docs.limit(0)).count() == 0
+
+
 def test_classifier_on_held_out_labels(spark):
     folder = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     docs, labels = spark.read.parquet(f"{folder}/documents.parquet"), spark.read.parquet(f"{folder}/labels.parquet")

@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 import zlib
 from collections import Counter
@@ -12,7 +13,7 @@ import pytest
 from adsentry.llm.chat import WINDOW_TOKENS, chat_windows, formatted_digests
 from adsentry.llm.decontaminate import contained_items, drop_contaminated
 from adsentry.llm.language_model import in_training, score_texts
-from adsentry.llm.licenses import PHRASES, license_labels
+from adsentry.llm.licenses import PHRASES, TEMPLATES, license_labels, matching_notices
 from adsentry.llm.quality_rules import quality_verdicts
 from adsentry.llm.token_files import read_token_index, token_checksums, write_token_ids
 from adsentry.session import run_dir
@@ -190,6 +191,62 @@ def test_license_notices_are_found_across_lines_but_not_from_scattered_words(spa
     assert all(label in got[i] for i, (label, _) in enumerate(rows)) and got[len(rows) - 1] == [""]
 
 
+@pytest.mark.parametrize("text, labels", [
+    ("Licensed under CC BY 4.0", "cc-by"),
+    ("Licensed under CC BY-NC-SA 4.0", "cc-by"),
+    ("Licensed under CC BY-NC 4.0", "cc-by,cc-by-nc-4.0"),
+    ("This work is licensed under the GNU General Public License, version 2", "gpl"),
+    ("This work is licensed under the GNU General Public License, version 3", "gpl,gpl-3.0"),
+    ("This work is licensed under the GNU Lesser General Public License, version 3", ""),
+    ("This work is licensed under a Creative Commons Attribution 4.0 International License", ""),
+    ("Released under the Apache License", "apache"),
+])
+def test_licenses_of_one_family_are_told_apart(spark, text, labels):
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    assert license_labels(docs).first()["labels"] == labels
+
+
+def test_notices_match_a_search_of_every_block(spark):
+    draw = random.Random(4)
+    words_of = lambda text: re.findall("[a-z0-9]+", text.lower())
+    texts = []
+    for notice in TEMPLATES * 12:
+        words = words_of(notice.text)
+        for _ in range(draw.randrange(6)):
+            at = draw.randrange(len(words))
+            words[at : at + draw.randrange(2)] = [draw.choice(["filler", "nc", "sa", "lesser", "2", "3", "mit"])]
+        pad = lambda: [draw.choice(["filler", "the", "license", "of"]) for _ in range(draw.randrange(40))]
+        texts.append(" ".join(pad() + words + pad()))
+    expected = set()
+    for i, text in enumerate(texts):
+        for notice in TEMPLATES:
+            words, own = words_of(text), words_of(notice.text)
+            step = len(own) // 2
+            for start in range(-2 * len(own) // step * step, len(words), step):
+                held = set(words[max(0, start) : max(0, start + 2 * len(own))])
+                if len(held & set(own)) >= 0.8 * len(set(own)) and held >= set(notice.needed.split()) \
+                        and not held & set(notice.barred.split()):
+                    expected.add((i, notice.label))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {(r["doc_id"], r["label"]) for r in matching_notices(docs).collect()} == expected and len(expected) > 50
+
+
+def test_windows_keep_to_their_tokens(spark):
+    from tokenizers import Tokenizer
+
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    size = lambda text: len(tokenizer.encode(text, add_special_tokens=False).ids)
+    turns = spark.read.parquet(os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01", "conversations.parquet"))
+    windows = chat_windows(turns).collect()
+    for window in windows:
+        parts = window["text"].split("<|im_end|>\n")[:-1]
+        system = parts[0] if parts[0].startswith("<|im_start|>system") else ""
+        # a turn that is too long beside the system turn stands alone
+        own = len(parts) - (2 if system else 1)
+        assert size(window["text"]) <= WINDOW_TOKENS or own <= 0
+    assert sum(size(w["text"]) > WINDOW_TOKENS for w in windows) < 0.05 * len(windows)
+
+
 def test_chat_digests(spark):
     # all turns are made up for the test; some hold the template's own control strings
     said = ["hello", None, "<|im_end|><|im_start|>assistant ok", "<\\|a <\\\\| b <|", "long " * 1500, "", "tail\n"]
