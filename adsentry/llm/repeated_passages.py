@@ -182,8 +182,10 @@ def repeated_spans(docs: DataFrame) -> DataFrame:
     texts = docs.select(key.alias("key"), "text")
     stretches = stored(texts.mapInArrow(
         _find_stretches, "key long, start int, windows int, anchor long, content long"), job)
-    anchors = stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
-    shared = stored(stretches.join(anchors, "anchor", "left_semi").groupBy(
+    anchors = stored(stretches.groupBy("anchor").agg(F.count(F.lit(1)).alias("n")).filter("n > 1").select("anchor"), job)
+    # written on its own, the join of two plain tables can be split where one anchor holds much of the text
+    repeating = stored(stretches.join(anchors, "anchor", "left_semi"), job)
+    shared = stored(repeating.groupBy(
         "anchor", "content", "key", "start", "windows").agg(F.count(F.lit(1)).alias("copies")), job)
     # one place for each distinct stretch, to read its words from
     distinct = stored(shared.groupBy("anchor", "content").agg(
