@@ -4,16 +4,18 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from adsentry.llm.tables import in_cells, stored
+from adsentry.llm.words import distinct
 from adsentry.operators.graph import component_roots
 
-#: Least and most rounds in which each bucket compares its members with one leader only.
-LEADER_ROUNDS, MOST_LEADER_ROUNDS = 3, 10
-#: Pairs for each bucket row that are compared one by one; buckets with more are compared in blocks
-#: where the caller can do so, and otherwise call for another leader round.
+#: Rounds in which each item is compared with the leader of one of its buckets only.
+LEADER_ROUNDS = 4
+#: Pairs for each bucket row that are compared one by one; buckets with more are compared in blocks.
 PAIRS_PER_ROW = 2
 #: Members and text length that a block of a large bucket holds on average.
 BLOCK_MEMBERS, BLOCK_CHARS = 1000, 2_000_000
@@ -35,10 +37,10 @@ def _pairs_left(grouped: DataFrame) -> DataFrame:
         ((F.pow(F.sum("count"), 2) - F.sum(F.pow("count", F.lit(2)))) / 2).alias("pairs"))
 
 
-def _many_pairs(grouped: DataFrame) -> bool:
-    """Whether the buckets' pairs across groups far outnumber their rows."""
-    pairs, rows = _pairs_left(grouped).agg(F.sum("pairs"), F.sum("rows")).first()
-    return (pairs or 0) > PAIRS_PER_ROW * (rows or 0)
+def with_texts(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
+    """`pairs` (a, b) with the texts of both sides from `bodies` (id, text); few other texts are moved."""
+    side = lambda name: in_cells(bodies, "id", pairs, name).select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
+    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
 
 
 def block_pairs(members: DataFrame, large: DataFrame, bodies: DataFrame) -> DataFrame:
@@ -65,6 +67,43 @@ def block_pairs(members: DataFrame, large: DataFrame, bodies: DataFrame) -> Data
     return dealt.select("bucket", F.inline(cells), "id", "g").join(bodies, "id")
 
 
+def alike_in_block(occurrences: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]],
+                   similarity: float) -> Callable[[pa.Table], pa.Table]:
+    """Compares the two sides of a pair of blocks, and gives one link for each pair of groups that has any.
+
+    `occurrences` takes texts and returns text number, key and weight of everything that they can share.
+    """
+    def compare(block: pa.Table) -> pa.Table:
+        sides = [block.filter(block[side]) for side in ("left", "right")]
+        if not all(side.num_rows for side in sides):
+            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
+        found = [occurrences(side["text"].combine_chunks()) for side in sides]
+        sums = [np.bincount(text, mass, side.num_rows) for (text, _, mass), side in zip(found, sides)]
+        both = np.intersect1d(distinct(found[0][1]), distinct(found[1][1]), assume_unique=True)
+        columns = []
+        for text, key, mass in found:
+            at = np.minimum(np.searchsorted(both, key), max(0, len(both) - 1))
+            hit = np.flatnonzero(both[at] == key) if len(both) else np.zeros(0, np.int64)
+            hit = hit[np.argsort(at[hit], kind="stable")]
+            columns.append((at[hit], text[hit], mass[hit]))
+        shared = np.zeros((sides[0].num_rows, sides[1].num_rows))
+        for low in range(0, len(both), 1024):
+            tables = []
+            for (column, text, mass), side in zip(columns, sides):
+                part = slice(*np.searchsorted(column, [low, low + 1024]))
+                table = np.zeros((side.num_rows, 1024))
+                table[text[part], column[part] - low] = np.sqrt(mass[part])
+                tables.append(table)
+            shared += tables[0] @ tables[1].T
+        g, h = (side["g"].to_numpy() for side in sides)
+        alike = (shared >= similarity * (sums[0][:, None] + sums[1] - shared) - 1e-9) & (g[:, None] != h)
+        i, j = np.nonzero(alike)
+        _, one = np.unique(np.stack([g[i], h[j]]), axis=1, return_index=True)
+        a, b = sides[0]["id"].to_numpy()[i[one]], sides[1]["id"].to_numpy()[j[one]]
+        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+    return compare
+
+
 def _joined(roots: DataFrame | None, links: DataFrame, job: str) -> DataFrame:
     """(node, root) of the groups after `links` between their members; only the groups they touch are worked on."""
     if roots is None:
@@ -78,53 +117,42 @@ def _joined(roots: DataFrame | None, links: DataFrame, job: str) -> DataFrame:
     return stored(moved.unionByName(merged), job)
 
 
-def link_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame], job: str,
-                similar_in_blocks: Callable[[DataFrame, DataFrame], DataFrame] | None = None) -> DataFrame:
+def link_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame],
+                similar_in_blocks: Callable[[DataFrame, DataFrame], DataFrame], job: str) -> DataFrame:
     """(node, root) of the groups that links between bucket mates form; ids without a link are left out.
 
-    `buckets` comes from `shared_buckets`; `similar` takes distinct pairs (a < b) and returns
-    those that are similar enough. In each leader round a bucket compares its members only
-    with one member, another in each round, and only across groups that are still apart. What
-    then remains apart in a bucket is compared pair by pair, so that no link is lost that could
-    still join two groups. The groups are those that all pairs of each bucket would give.
+    `buckets` comes from `shared_buckets`; `similar` takes pairs (a, b) and returns those that are
+    similar enough. In each leader round an id is compared only with the leader of one bucket, the
+    largest one where it is still apart from the leader, so a group of copies that shares many
+    buckets is settled in one of them first. What then remains apart in a bucket is compared
+    pair by pair, so that no link is lost that could still join two groups. The groups are
+    those that all pairs of each bucket would give.
 
     `similar_in_blocks` takes the members (bucket, id, g) and the large buckets (bucket, main)
-    and returns links between members of different groups g. Without it, large buckets that
-    stay apart get more leader rounds before their pairs are compared.
+    and returns links between members of different groups g.
     """
     roots = None
-    for turn in range(MOST_LEADER_ROUNDS + 1):
+    for turn in range(LEADER_ROUNDS + 1):
         grouped = buckets if roots is None else buckets.join(
             roots.withColumnRenamed("node", "id"), "id", "left")
         grouped = grouped.select("bucket", "id", (F.col("id") if roots is None else F.coalesce("root", "id")).alias("g"))
-        apart = grouped.groupBy("bucket").agg(
-            F.min("g").alias("low"), F.max("g").alias("high"),
-            F.min_by("id", F.xxhash64("id", "bucket", F.lit(turn))).alias("leader")).filter("low < high")
-        by_leader = turn < LEADER_ROUNDS or (
-            similar_in_blocks is None and turn < MOST_LEADER_ROUNDS and _many_pairs(grouped))
-        if by_leader:
-            leaders = apart.select("bucket", "leader")
-            with_group = grouped.join(leaders, "bucket")
-            own = with_group.filter("id = leader").select("bucket", F.col("g").alias("leader_g"))
-            pairs = with_group.join(own, "bucket").filter("g != leader_g").select(
-                F.least("id", "leader").alias("a"), F.greatest("id", "leader").alias("b"))
+        if turn < LEADER_ROUNDS:
+            leader = F.min_by(F.struct(F.col("id").alias("leader"), F.col("g").alias("leader_g")), F.xxhash64("id", "bucket", F.lit(turn)))
+            apart = grouped.groupBy("bucket").agg(
+                F.min("g").alias("low"), F.max("g").alias("high"), F.count(F.lit(1)).alias("rows"), leader.alias("first"))
+            led = grouped.join(apart.filter("low < high").select("bucket", "rows", "first.*"), "bucket").filter("g != leader_g")
+            pairs = led.groupBy(F.col("id").alias("a")).agg(F.max_by("leader", F.struct("rows", "bucket")).alias("b"))
+            found = stored(similar(stored(pairs, job)), job)
         else:
-            if similar_in_blocks is not None:
-                grouped = stored(grouped, job)
-                apart = stored(_pairs_left(grouped).filter("pairs > 0"), job)
-                is_large = (F.col("rows") > BLOCK_MEMBERS // 10) & (F.col("pairs") > PAIRS_PER_ROW * F.col("rows"))
-                in_blocks = similar_in_blocks(grouped, apart.filter(is_large).select("bucket", "main"))
-                apart = apart.filter(~is_large)
-            left = grouped.join(apart.select("bucket"), "bucket", "left_semi")
+            grouped = stored(grouped, job)
+            apart = stored(_pairs_left(grouped).filter("pairs > 0"), job)
+            is_large = (F.col("rows") > BLOCK_MEMBERS // 10) & (F.col("pairs") > PAIRS_PER_ROW * F.col("rows"))
+            in_blocks = similar_in_blocks(grouped, apart.filter(is_large).select("bucket", "main"))
+            left = grouped.join(apart.filter(~is_large).select("bucket"), "bucket", "left_semi")
             right = left.select("bucket", F.col("id").alias("id2"), F.col("g").alias("g2"))
             pairs = left.join(right, "bucket").filter("id < id2 and g != g2").select(
-                F.col("id").alias("a"), F.col("id2").alias("b"))
-        found = similar(pairs.distinct())
-        if not by_leader and similar_in_blocks is not None:
-            found = found.unionByName(in_blocks)
-        found = stored(found, job)
+                F.col("id").alias("a"), F.col("id2").alias("b")).distinct()
+            found = stored(similar(stored(pairs, job)).unionByName(in_blocks), job)
         if not found.isEmpty():
             roots = _joined(roots, found, job)
-        if not by_leader:
-            break
     return roots if roots is not None else buckets.select(F.col("id").alias("node"), F.col("id").alias("root")).limit(0)

@@ -11,9 +11,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adsentry.llm.linking import block_pairs, link_groups, shared_buckets
+from adsentry.llm.linking import alike_in_block, block_pairs, link_groups, shared_buckets, with_texts
 from adsentry.llm.tables import in_cells, stored, unused_name
-from adsentry.llm.words import WordBlock, mix, word_blocks
+from adsentry.llm.words import WordBlock, distinct, mix, word_blocks
 
 SHINGLE_WORDS = 5
 SIMILARITY = 0.8
@@ -41,7 +41,7 @@ def _cell_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for _, _, block in word_blocks(batch.column(0), lower=True):
             text, shingle, _ = _weighted_shingles(block)
             cell = (shingle & np.uint64(FREQUENCY_CELLS - 1)).astype(np.int64)
-            cells += np.bincount(np.unique(text * FREQUENCY_CELLS + cell) % FREQUENCY_CELLS, minlength=FREQUENCY_CELLS)
+            cells += np.bincount(distinct(text * FREQUENCY_CELLS + cell) % FREQUENCY_CELLS, minlength=FREQUENCY_CELLS)
     used = np.flatnonzero(cells)
     yield pa.record_batch({"cell": pa.array(used, pa.int32()), "n": pa.array(cells[used], pa.int64())})
 
@@ -143,13 +143,12 @@ def _keep_similar(weights: np.ndarray):
     return keep
 
 
-def _alike_in_block(weights: np.ndarray):
-    """Links between the two sides of a pair of blocks, one for each pair of groups."""
+def _occurrences(weights: np.ndarray):
+    """Text number, key and weight of each occurrence of a shingle; the n-th ones of two texts have equal keys."""
 
-    def occurrences(texts: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Text number, key and weight of each occurrence of a shingle; the n-th ones of two texts have equal keys."""
+    def find(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         numbers, keys, masses = [], [], []
-        for start, _, block in word_blocks(texts.combine_chunks(), lower=True):
+        for start, _, block in word_blocks(texts, lower=True):
             text, shingle, counts = _weighted_shingles(block)
             nth = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
             numbers.append(np.repeat(text + start, counts))
@@ -157,36 +156,7 @@ def _alike_in_block(weights: np.ndarray):
             masses.append(np.repeat(weights[(shingle & np.uint64(FREQUENCY_CELLS - 1)).astype(np.int64)], counts))
         return np.concatenate(numbers), np.concatenate(keys), np.concatenate(masses).astype(float)
 
-    def compare(block: pa.Table) -> pa.Table:
-        sides = [block.filter(block[side]) for side in ("left", "right")]
-        if not all(side.num_rows for side in sides):
-            return pa.table({"a": pa.array([], pa.int64()), "b": pa.array([], pa.int64())})
-        found = [occurrences(side["text"]) for side in sides]
-        sums = [np.bincount(text, mass, side.num_rows) for (text, _, mass), side in zip(found, sides)]
-        both = np.intersect1d(found[0][1], found[1][1])
-        columns = []
-        for text, key, mass in found:
-            at = np.minimum(np.searchsorted(both, key), max(0, len(both) - 1))
-            hit = np.flatnonzero(both[at] == key) if len(both) else np.zeros(0, np.int64)
-            hit = hit[np.argsort(at[hit], kind="stable")]
-            columns.append((at[hit], text[hit], mass[hit]))
-        shared = np.zeros((sides[0].num_rows, sides[1].num_rows))
-        for low in range(0, len(both), 1024):
-            tables = []
-            for (column, text, mass), side in zip(columns, sides):
-                part = slice(*np.searchsorted(column, [low, low + 1024]))
-                table = np.zeros((side.num_rows, 1024))
-                table[text[part], column[part] - low] = np.sqrt(mass[part])
-                tables.append(table)
-            shared += tables[0] @ tables[1].T
-        g, h = (side["g"].to_numpy() for side in sides)
-        alike = (shared >= SIMILARITY * (sums[0][:, None] + sums[1] - shared) - 1e-9) & (g[:, None] != h)
-        i, j = np.nonzero(alike)
-        _, one = np.unique(np.stack([g[i], h[j]]), axis=1, return_index=True)
-        a, b = sides[0]["id"].to_numpy()[i[one]], sides[1]["id"].to_numpy()[j[one]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
-
-    return compare
+    return find
 
 
 def near_duplicates(docs: DataFrame) -> DataFrame:
@@ -210,16 +180,13 @@ def near_duplicates(docs: DataFrame) -> DataFrame:
         F.max("text").alias("text")), job)
 
     def similar(pairs: DataFrame) -> DataFrame:
-        a = bodies.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-        b = bodies.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-        return pairs.join(a, "a").join(b, "b").select("a", "b", "text_a", "text_b").mapInArrow(
-            _keep_similar(weights), "a long, b long")
+        return with_texts(pairs, bodies).mapInArrow(_keep_similar(weights), "a long, b long")
 
     def similar_in_blocks(members: DataFrame, large: DataFrame) -> DataFrame:
         return block_pairs(members, large, bodies).groupBy("bucket", "i", "j").applyInArrow(
-            _alike_in_block(weights), "a long, b long")
+            alike_in_block(_occurrences(weights), SIMILARITY), "a long, b long")
 
-    roots = link_groups(buckets, similar, job, similar_in_blocks)
+    roots = link_groups(buckets, similar, similar_in_blocks, job)
     classes = texts.join(roots, texts["id"] == roots["node"], "left").select(
         "words", F.coalesce("root", "id").alias("class_id"))
     found = signed.select("doc_id", "words").join(classes, "words", "left").select(

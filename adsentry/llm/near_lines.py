@@ -1,41 +1,91 @@
-"""Near-duplicate lines across documents: MinHash over character shingles, in SQL functions only."""
+"""Near-duplicate lines across documents: MinHash over character shingles, hashed a block of lines at a time."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from adsentry.llm.linking import link_groups, shared_buckets
+from adsentry.llm.linking import alike_in_block, block_pairs, link_groups, shared_buckets, with_texts
 from adsentry.llm.tables import stored, unused_name
+from adsentry.llm.words import distinct, mix, range_hashes, text_blocks
 
 SHINGLE_CHARS = 8
 SIMILARITY = 0.8
 #: A pair at similarity 0.8 agrees in at least one of 8 bands of 3 minima with probability 0.997.
 BANDS, MINIMA = 8, 3
+#: Shingles are told apart by this many bits of their hashes; the line's number in its block stands above them.
+HASH_BITS = np.uint64(44)
+_HASH = (np.uint64(1) << HASH_BITS) - np.uint64(1)
 
 
-def _shingles(line: Column) -> Column:
-    """All runs of 8 characters of a string; the whole string if it is shorter."""
-    runs = F.regexp_extract_all(line, F.lit(f"(?s)(?=(.{{{SHINGLE_CHARS}}}))."), F.lit(1))
-    return F.when(F.length(line) < SHINGLE_CHARS, F.array(line)).otherwise(runs)
-
-
-def _with_bands(lines: DataFrame) -> DataFrame:
-    """Add `size`, the number of distinct shingles of `line`, and `bands`, one hash each: of the smallest shingle hashes from the band's share of the hash range up.
+def _shingle_sets(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Sorted keys, line number and hash, of the distinct runs of 8 characters of each line of a block.
 
-    One hash function serves all bands: sorted once, the distinct hashes fall into equal shares of their
-    range, and a band's minima go on into the next share, and round to the first, where its own
-    holds too few. Each step is a column of its own, so that it is computed once.
+    A shorter line has one shingle, itself. No line is empty.
     """
-    starts = [-(1 << 63) + band * ((1 << 64) // BANDS) for band in range(BANDS)]
-    marks = F.array(*[F.lit(start) for start in starts])
-    hashes = F.transform(_shingles(F.col("line")), lambda shingle: F.xxhash64(shingle))
-    steps = lines.withColumn("hashes", F.sort_array(F.array_distinct(hashes))).withColumn("size", F.size("hashes"))
-    steps = steps.withColumn("marked", F.sort_array(F.concat("hashes", marks))).withColumn(
-        "ring", F.concat("hashes", F.slice("hashes", 1, MINIMA)))
-    below = lambda band: F.array_position("marked", F.lit(starts[band])).cast("int") - (1 + band)
-    return steps.withColumn("bands", F.array(*[
-        F.xxhash64(F.lit(band), F.slice("ring", below(band) + 1, F.lit(MINIMA))) for band in range(BANDS)]))
+    is_start = (data & 0xC0) != 0x80
+    is_start[bounds[:-1]] = True
+    starts = np.flatnonzero(is_start)
+    first = np.searchsorted(starts, bounds)
+    runs = np.maximum(np.diff(first) - SHINGLE_CHARS + 1, 1)
+    line = np.repeat(np.arange(len(runs)), runs)
+    at = np.arange(len(line)) + (first[:-1] - np.cumsum(runs) + runs)[line]
+    ends = np.append(starts, len(data))[np.minimum(at + SHINGLE_CHARS, first[1:][line])]
+    return distinct((line.astype(np.uint64) << HASH_BITS) | (range_hashes(data, starts[at], ends) & _HASH))
+
+
+def _bands(keys: np.ndarray, lines: int) -> np.ndarray:
+    """One hash for each line and band: of the smallest shingle hashes from the band's share of the hash range up.
+
+    One hash function serves all bands. Where a band's share holds too few hashes, its minima go on
+    into the next share, and round to the first.
+    """
+    line = np.arange(lines + 1, dtype=np.uint64) << HASH_BITS
+    first = np.searchsorted(keys, line)
+    first, size = first[:-1], np.diff(first)
+    bands = np.empty((lines, BANDS), dtype=np.uint64)
+    for band in range(BANDS):
+        share = np.uint64(band * (1 << int(HASH_BITS)) // BANDS)
+        low = np.searchsorted(keys, line[:-1] | share) - first
+        found = np.full(lines, band + 1, dtype=np.uint64)
+        for k in range(MINIMA):
+            found = mix(found * np.uint64(31) + (keys[first + (low + k) % size] & _HASH))
+        bands[:, band] = found
+    return bands.view(np.int64)
+
+
+def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for at, to, data, bounds in text_blocks(batch.column(1)):
+            bands = _bands(_shingle_sets(data, bounds), to - at)
+            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS), pa.int32()), pa.array(bands.ravel()))
+            part = batch.slice(at, to - at)
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), lists], ["id", "text", "bands"])
+
+
+def _keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pairs (a, b) whose sets of shingles have a Jaccard similarity of 0.8 or more."""
+    for batch in batches:
+        for at in range(0, batch.num_rows, 1000):
+            part = batch.slice(at, 1000)
+            sets = []
+            for column in (2, 3):
+                ((_, _, data, bounds),) = text_blocks(part.column(column), block_bytes=1 << 62)
+                sets.append(_shingle_sets(data, bounds))
+            count = lambda keys: np.bincount((keys >> HASH_BITS).astype(np.int64), minlength=part.num_rows)
+            shared = count(np.intersect1d(*sets, assume_unique=True))
+            alike = shared >= SIMILARITY * (count(sets[0]) + count(sets[1]) - shared) - 1e-9
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], ["a", "b"]).filter(pa.array(alike))
+
+
+def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys = [_shingle_sets(data, bounds) + (np.uint64(at) << HASH_BITS) for at, _, data, bounds in text_blocks(texts)]
+    found = np.concatenate(keys)
+    return (found >> HASH_BITS).astype(np.int64), found & _HASH, np.ones(len(found))
 
 
 def _lines(docs: DataFrame) -> DataFrame:
@@ -55,21 +105,18 @@ def near_duplicate_lines(docs: DataFrame) -> DataFrame:
     job = "near_lines"
     lines = _lines(docs)
     # equal lines are signed once, and only texts are stored: sets of shingles take many times their space
-    signed = stored(_with_bands(lines.select("id", "line").distinct()).select("id", "line", "size", "bands"), job)
+    signed = stored(lines.select("id", "line").distinct().mapInArrow(_sign, "id long, text string, bands array<long>"), job)
     buckets = shared_buckets(signed.select("id", F.explode("bands").alias("bucket")), job)
-    ids = buckets.select("id").distinct()
-    texts = stored(signed.select("id", "line", "size").join(ids, "id", "left_semi"), job)
+    texts = stored(signed.select("id", "text").join(buckets.select("id").distinct(), "id", "left_semi"), job)
 
     def similar(pairs: DataFrame) -> DataFrame:
-        side = lambda name: texts.select(
-            F.col("id").alias(name), F.col("line").alias(f"line_{name}"), F.col("size").alias(f"size_{name}"))
-        near = pairs.join(side("a"), "a").join(side("b"), "b").filter(
-            F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b"))
-        shared = F.size(F.array_intersect(_shingles(F.col("line_a")), _shingles(F.col("line_b"))))
-        return near.withColumn("shared", shared).filter(
-            F.col("shared") >= SIMILARITY * (F.col("size_a") + F.col("size_b") - F.col("shared"))).select("a", "b")
-
-    roots = link_groups(buckets, similar, job)
+        return with_texts(pairs, texts).mapInArrow(_keep_similar, "a long, b long")
+
+    def similar_in_blocks(members: DataFrame, large: DataFrame) -> DataFrame:
+        return block_pairs(members, large, texts).groupBy("bucket", "i", "j").applyInArrow(
+            alike_in_block(_occurrences, SIMILARITY), "a long, b long")
+
+    roots = link_groups(buckets, similar, similar_in_blocks, job)
     placed = lines.select("doc_id", "line_no", "id").join(roots, F.col("id") == F.col("node"), "left").select(
         "doc_id", "line_no", F.coalesce("root", "id").alias("class_id"))
     placed = stored(placed, job)
