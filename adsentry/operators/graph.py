@@ -21,37 +21,36 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 def large_star(edges: DataFrame) -> DataFrame:
-    """Each node's larger neighbours are re-linked to the smallest node of its neighbourhood."""
+    """Each node's larger neighbours, re-linked to the smallest node of its neighbourhood; larger nodes come first."""
     low = edges.groupBy("a").agg(F.min("b").alias("m")).withColumn("m", F.least("a", "m"))
-    out = edges.join(low, "a").filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
-    return both_ways(out)
+    return edges.join(low, "a").filter(F.col("b") > F.col("a")).select(F.col("b").alias("a"), F.col("m").alias("b"))
 
 
-def small_star(edges: DataFrame) -> DataFrame:
-    """Each node and its smaller neighbours are re-linked to the smallest of them."""
-    smaller = edges.filter(F.col("b") < F.col("a"))
+def small_star(smaller: DataFrame) -> DataFrame:
+    """Each node `a` and its smaller neighbours `b`, re-linked to the smallest of them."""
     low = smaller.groupBy("a").agg(F.min("b").alias("m"))
     linked = smaller.join(low, "a").select(F.col("b").alias("a"), "m").filter(F.col("a") != F.col("m"))
     return both_ways(linked.unionByName(low.select("a", "m")).select("a", F.col("m").alias("b")))
 
 
+def are_stars(edges: DataFrame) -> bool:
+    """Whether each node that has a smaller neighbour has no other one, so that all components are stars."""
+    ends = edges.groupBy("a").agg(F.min("b").alias("low"), F.max("b").alias("high"))
+    return ends.filter("low < a and low < high").count() == 0
+
+
 def component_roots(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     """(node, root) for every node (a or b) of the edges that isn't itself the smallest of its component.
 
     Alternating large-star and small-star rounds (Kiveris et al., 2014) turn every component
     into a star around its smallest node in O(log^2 n) rounds, each a min-aggregate and a join
     over the edge list, so a node with many neighbours is combined map-side. Edges are
-    checkpointed each round. A round that changes nothing ends the loop.
+    checkpointed each round, until all components are stars.
     """
     ensure_checkpoint_dir(edges.sparkSession)
     edges = both_ways(edges.select("a", "b")).checkpoint()
-    state = None
     for _ in range(max_rounds):
+        if are_stars(edges):
+            return edges.filter(F.col("a") > F.col("b")).select(F.col("a").alias("node"), F.col("b").alias("root"))
         edges = small_star(large_star(edges)).checkpoint()
-        now = edges.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("a", "b"))).first()
-        if now == state:
-            break
-        state = now
-    else:
-        raise RuntimeError(f"components did not settle in {max_rounds} rounds")
-    return edges.filter(F.col("a") > F.col("b")).select(F.col("a").alias("node"), F.col("b").alias("root"))
+    raise RuntimeError(f"components did not settle in {max_rounds} rounds")
