@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +19,8 @@ LEADER_ROUNDS = 4
 PAIRS_PER_ROW = 2
 #: Members and text length that a block of a large bucket holds on average.
 BLOCK_MEMBERS, BLOCK_CHARS = 1000, 2_000_000
+#: Links that a task joins into groups at once.
+LINKS_AT_ONCE = 1 << 20
 
 
 def shared_buckets(members: DataFrame, job: str) -> DataFrame:
@@ -104,14 +106,50 @@ def alike_in_block(occurrences: Callable[[pa.Array], tuple[np.ndarray, np.ndarra
     return compare
 
 
+def _stars(a: np.ndarray, b: np.ndarray) -> pa.RecordBatch:
+    """Links (a, b) from each node to the smallest one that the given links lead to."""
+    nodes, ends = np.unique(np.concatenate([a, b]), return_inverse=True)
+    left, right = ends[: len(a)], ends[len(a) :]
+    root = np.arange(len(nodes))
+    while (root[left] != root[right]).any():
+        one, other = root[left], root[right]
+        np.minimum.at(root, np.maximum(one, other), np.minimum(one, other))
+        while (root[root] != root).any():
+            root = root[root]
+    moved = root != np.arange(len(nodes))
+    return pa.record_batch({"a": nodes[moved], "b": nodes[root[moved]]})
+
+
+def _shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    held, rows = [], 0
+    ends = lambda: [np.concatenate([batch.column(side).to_numpy() for batch in held]) for side in (0, 1)]
+    for batch in batches:
+        held.append(batch)
+        rows += batch.num_rows
+        if rows >= LINKS_AT_ONCE:
+            yield _stars(*ends())
+            held, rows = [], 0
+    if rows:
+        yield _stars(*ends())
+
+
+def _components(links: DataFrame) -> DataFrame:
+    """(node, root) of the components of `links` (a, b).
+
+    Each task first replaces its own links by stars, of which there are never more. That saves most rounds
+    over all links: few links meet in one task, and many leave only the paths between tasks.
+    """
+    return component_roots(links.select("a", "b").repartition("a").mapInArrow(_shortened, "a long, b long"))
+
+
 def _joined(roots: DataFrame | None, links: DataFrame, job: str) -> DataFrame:
     """(node, root) of the groups after `links` between their members; only the groups they touch are worked on."""
     if roots is None:
-        return component_roots(links)
+        return _components(links)
     of = lambda side: roots.select(F.col("node").alias(side), F.col("root").alias(f"root_{side}"))
     between = links.join(of("a"), "a", "left").join(of("b"), "b", "left").select(
         F.coalesce("root_a", "a").alias("a"), F.coalesce("root_b", "b").alias("b"))
-    merged = component_roots(between)
+    merged = _components(between)
     moved = roots.join(merged.select(F.col("node").alias("root"), F.col("root").alias("top")), "root", "left").select(
         "node", F.coalesce("top", "root").alias("root"))
     return stored(moved.unionByName(merged), job)
