@@ -16,8 +16,8 @@ def ensure_checkpoint_dir(spark) -> None:
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
-    directed = edges.filter(F.col("a") != F.col("b"))
-    return directed.unionByName(directed.select(F.col("b").alias("a"), F.col("a").alias("b"))).distinct()
+    turned = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return edges.filter(F.col("a") != F.col("b")).select(F.inline(turned)).distinct()
 
 
 def large_star(edges: DataFrame) -> DataFrame:
@@ -29,8 +29,9 @@ def large_star(edges: DataFrame) -> DataFrame:
 def small_star(smaller: DataFrame) -> DataFrame:
     """Each node `a` and its smaller neighbours `b`, re-linked to the smallest of them."""
     low = smaller.groupBy("a").agg(F.min("b").alias("m"))
-    linked = smaller.join(low, "a").select(F.col("b").alias("a"), "m").filter(F.col("a") != F.col("m"))
-    return both_ways(linked.unionByName(low.select("a", "m")).select("a", F.col("m").alias("b")))
+    # the edge to the smallest neighbour stays, the others move to it
+    moved = F.when(F.col("b") == F.col("m"), F.col("a")).otherwise(F.col("b"))
+    return both_ways(smaller.join(low, "a").select(moved.alias("a"), F.col("m").alias("b")))
 
 
 def are_stars(edges: DataFrame) -> bool:
