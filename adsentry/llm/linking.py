@@ -14,7 +14,7 @@ from adsentry.llm.words import distinct
 from adsentry.operators.graph import component_roots
 
 #: Rounds in which each item is compared with the leader of one of its buckets only.
-LEADER_ROUNDS = 4
+LEADER_ROUNDS = 2
 #: Pairs for each bucket row that are compared one by one; buckets with more are compared in blocks.
 PAIRS_PER_ROW = 2
 #: Members and text length that a block of a large bucket holds on average.
