@@ -71,8 +71,9 @@ def block_pairs(members: DataFrame, large: DataFrame, bodies: DataFrame) -> Data
 
 def alike_in_block(occurrences: Callable[[pa.Array], tuple[np.ndarray, np.ndarray, np.ndarray]],
                    similarity: float) -> Callable[[pa.Table], pa.Table]:
-    """Compares the two sides of a pair of blocks, and gives one link for each pair of groups that has any.
+    """Compares the two sides of a pair of blocks, and gives links (a, b) that join all groups with similar members.
 
+    There are fewer of these links than groups, however many members are alike. They lead from group to group.
     `occurrences` takes texts and returns text number, key and weight of everything that they can share.
     """
     def compare(block: pa.Table) -> pa.Table:
@@ -100,9 +101,7 @@ def alike_in_block(occurrences: Callable[[pa.Array], tuple[np.ndarray, np.ndarra
         g, h = (side["g"].to_numpy() for side in sides)
         alike = (shared >= similarity * (sums[0][:, None] + sums[1] - shared) - 1e-9) & (g[:, None] != h)
         i, j = np.nonzero(alike)
-        _, one = np.unique(np.stack([g[i], h[j]]), axis=1, return_index=True)
-        a, b = sides[0]["id"].to_numpy()[i[one]], sides[1]["id"].to_numpy()[j[one]]
-        return pa.table({"a": np.minimum(a, b), "b": np.maximum(a, b)})
+        return pa.Table.from_batches([_stars(g[i], h[j])])
     return compare
 
 
@@ -167,7 +166,7 @@ def link_groups(buckets: DataFrame, similar: Callable[[DataFrame], DataFrame],
     those that all pairs of each bucket would give.
 
     `similar_in_blocks` takes the members (bucket, id, g) and the large buckets (bucket, main)
-    and returns links between members of different groups g.
+    and returns links between different groups g.
     """
     roots = None
     for turn in range(LEADER_ROUNDS + 1):

@@ -4,6 +4,8 @@ import random
 from collections import Counter, defaultdict
 from math import log
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from adsentry.llm import linking
@@ -85,6 +87,15 @@ def test_large_group_of_loose_copies_matches_brute_force(spark, monkeypatch):
     assert sum(got[i] != root[i] for i in range(len(texts))) <= 0.01 * len(texts)
 
 
+def test_block_of_copies_gives_fewer_links_than_members():
+    n = 60
+    texts = pa.table({"left": [True] * n, "right": [True] * n, "id": range(n), "g": range(n), "text": ["same"] * (n - 1) + ["other"]})
+    occurrences = lambda column: (np.arange(n), np.array([len(t) for t in column.to_pylist()], np.uint64), np.ones(n))
+    links = linking.alike_in_block(occurrences, 0.8)(texts).to_pylist()
+    assert len(links) == n - 2
+    assert set(chained([(r["a"], r["b"]) for r in links], range(n - 1)).values()) == {0}
+
+
 def test_near_documents_with_odd_rows(odd_docs):
     rows = near_duplicates(odd_docs).collect()
     assert len(rows) == odd_docs.count()
