@@ -25,28 +25,39 @@ def without_people(rows: DataFrame, people: DataFrame) -> DataFrame:
     return rows.join(people, "luid", "left_anti").select(*rows.columns)
 
 
-def matched_rows(log: DataFrame, persons: DataFrame, people: DataFrame) -> DataFrame:
-    """`log` with `_person`: the luid of the person a row is stitched to, if it is one of `people`, else NULL."""
-    stitched = stitch(log, persons).withColumn("_key", spread_missing_keys(F.col("matched_luid"), F.col("auction_id")))
-    named = people.select(F.col("luid").alias("_person"))
-    return stitched.join(named, stitched["_key"] == named["_person"], "left").select(*log.columns, "_person")
+def matched_devices(log: DataFrame, persons: DataFrame, people: DataFrame) -> DataFrame:
+    """Both device columns, luid and log_rows of each pair of devices whose log rows are stitched to one of `people`.
+
+    The devices alone decide who a row is about, so each pair of them is stitched once, whatever its number of rows.
+    """
+    pairs = log.groupBy(*DEVICE_COLUMNS).agg(F.count(F.lit(1)).alias("log_rows")).withColumn("_salt", F.xxhash64(*DEVICE_COLUMNS))
+    stitched = stitch(pairs, persons, "_salt").withColumn("luid", spread_missing_keys(F.col("matched_luid"), F.col("_salt")))
+    return stitched.join(people, "luid", "left_semi").select(*DEVICE_COLUMNS, "luid", "log_rows")
 
 
-def cleared_log(log: DataFrame, persons: DataFrame, people: DataFrame) -> DataFrame:
-    """All log rows; those stitched to one of `people` lose their personal columns."""
-    marked = matched_rows(log, persons, people)
-    return marked.withColumns({c: F.when(F.col("_person").isNull(), F.col(c)) for c in PERSONAL_COLUMNS if c in log.columns}).drop("_person")
+def cleared_log(log: DataFrame, matched: DataFrame) -> DataFrame:
+    """All log rows; those with a pair of devices in `matched` lose their personal columns."""
+    request, associated = DEVICE_COLUMNS
+    # rows without any device are about nobody; they get keys of their own, so that they need not meet in one task
+    spread = F.when(F.col(request).isNull() & F.col(associated).isNull(), F.xxhash64("auction_id")).otherwise(F.lit(0).cast("long"))
+    marks = matched.select(F.col(request).alias("_request"), F.col(associated).alias("_associated"),
+                           F.lit(0).cast("long").alias("_same"), F.lit(True).alias("_is_matched"))
+    marked = log.withColumn("_spread", spread).join(
+        marks, (F.col("_spread") == F.col("_same")) & F.col(request).eqNullSafe(F.col("_request"))
+        & F.col(associated).eqNullSafe(F.col("_associated")), "left")
+    return marked.select(*[F.when(F.col("_is_matched").isNull(), F.col(c)).alias(c) if c in PERSONAL_COLUMNS else c for c in log.columns])
 
 
-def erasure_receipts(people: DataFrame, log_rows: DataFrame, graph_rows: DataFrame, crosswalk: DataFrame, keys: DataFrame) -> DataFrame:
+def erasure_receipts(people: DataFrame, matched: DataFrame, graph_rows: DataFrame, crosswalk: DataFrame, keys: DataFrame) -> DataFrame:
     """Per person: rows cleared in the log and removed from the graph tables and the crosswalk, and the partner's key.
 
-    `log_rows` and `graph_rows` have one luid for each row, `keys` the key picked for each person.
+    `matched` comes from `matched_devices`; `graph_rows` has one luid for each row, `keys` the key picked for each person.
     """
     def counted(rows: DataFrame, name: str) -> DataFrame:
         return rows.join(people, "luid", "left_semi").groupBy("luid").agg(F.count(F.lit(1)).alias(name))
 
-    found = people.join(counted(log_rows, "log_rows"), "luid", "left").join(counted(graph_rows, "graph_rows"), "luid", "left").join(
+    log_rows = matched.groupBy("luid").agg(F.sum("log_rows").alias("log_rows"))
+    found = people.join(log_rows, "luid", "left").join(counted(graph_rows, "graph_rows"), "luid", "left").join(
         counted(crosswalk.select("luid"), "crosswalk_rows"), "luid", "left").join(keys.select("luid", "partner_id"), "luid", "left")
     return found.fillna(0, ["log_rows", "graph_rows", "crosswalk_rows"]).select(
         "luid", "log_rows", "graph_rows", "crosswalk_rows", "partner_id")

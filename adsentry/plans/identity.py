@@ -205,19 +205,18 @@ def withdrawn_people_erasure(spark: SparkSession, data_dir: str, output: str | N
     base = output or run_dir(spark, "withdrawn_people_erasure")
     t = Tables(spark, data_dir)
     people = write_table(ers.withdrawn_people(t.identity_graph, t.identity_snapshots), f"{base}/withdrawn")
-    persons = write_table(_persons(t), f"{run_dir(spark, 'withdrawn_people_erasure_work')}/persons")
-    devices = t.auction_log.select("auction_id", *idn.DEVICE_COLUMNS)
-    log_rows = ers.matched_rows(devices, persons, people).select(F.col("_person").alias("luid")).filter("luid is not null")
-    keys = idn.partner_key_pick(log_rows.withColumnRenamed("luid", "matched_luid"), idn.crosswalk_pairs(t.partner_crosswalk))
+    work = run_dir(spark, "withdrawn_people_erasure_work")
+    persons = write_table(_persons(t), f"{work}/persons")
+    matched = write_table(ers.matched_devices(t.auction_log, persons, people), f"{work}/matched")
+    keys = idn.partner_key_pick(matched.withColumnRenamed("luid", "matched_luid"), idn.crosswalk_pairs(t.partner_crosswalk))
     graph_rows = t.identity_graph.select("luid").unionByName(t.identity_snapshots.select("luid"))
-    receipts = write_table(ers.erasure_receipts(people, log_rows, graph_rows, t.partner_crosswalk, keys), f"{base}/receipts")
+    receipts = write_table(ers.erasure_receipts(people, matched, graph_rows, t.partner_crosswalk, keys), f"{base}/receipts")
 
-    write_table(ers.cleared_log(t.auction_log, persons, people), table_path(base, "auction_log"))
+    write_table(ers.cleared_log(t.auction_log, matched), table_path(base, "auction_log"))
     left = []
     for name in ("identity_graph", "identity_snapshots", "partner_crosswalk"):
         left.append(write_table(ers.without_people(getattr(t, name), people), table_path(base, name)).select("luid"))
-    still_matched = ers.matched_rows(Tables(spark, base).auction_log.select("auction_id", *idn.DEVICE_COLUMNS), persons, people)
-    left.append(still_matched.select(F.col("_person").alias("luid")))
+    left.append(ers.matched_devices(Tables(spark, base).auction_log, persons, people).select("luid"))
     if not reduce(DataFrame.unionByName, left).join(people, "luid", "left_semi").isEmpty():
         raise RuntimeError(f"people who withdrew are still in the tables under {base}")
     return receipts

@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from adsentry.operators.erasure import PERSONAL_COLUMNS
+from adsentry.operators.erasure import PERSONAL_COLUMNS, cleared_log, matched_devices
 from adsentry.operators.quality import table_profile
 from adsentry.plans import identity
 from adsentry.sources.tables import Tables
@@ -25,6 +25,20 @@ def test_erasure_keeps_the_log_billable_and_finds_nobody_twice(spark, sf01, scra
     assert identity.withdrawn_people_erasure(spark, scratch, f"{scratch}/again").isEmpty()
 
 
+def test_erasure_by_pairs_of_devices(spark):
+    """The log joins once, however its devices are missing, repeated or shared."""
+    devices = [("a", "b"), ("a", "b"), ("a", None), (None, "a"), ("b", "a"), ("", "a"), (None, None), (None, "b"), ("c", "a")]
+    log = spark.createDataFrame([(f"r{i}", *d, "ip") for i, d in enumerate(devices)],
+                                "auction_id string, request_duid_sha256 string, most_associated_duid_sha256 string, ip_address string")
+    persons = spark.createDataFrame([("a", "gone"), ("b", "stays")], "duid string, luid string")
+    matched = matched_devices(log, persons, spark.createDataFrame([("gone",)], "luid string"))
+    assert matched.agg(F.sum("log_rows")).first()[0] == 6
+    cleared = cleared_log(log, matched.localCheckpoint())
+    assert cleared._jdf.queryExecution().optimizedPlan().toString().count("Join LeftOuter") == 1
+    got = {r.auction_id: tuple(r)[1:] for r in cleared.collect()}
+    assert got == {f"r{i}": (*d, "ip") if i in (4, 6, 7) else (None, None, None) for i, d in enumerate(devices)}
+
+
 def test_profile_of_nested_values_copies_and_no_rows(spark):
     schema = "id string, part double, duids array<struct<id string>>"
     rows = [("a", 1.0, [(None,), ("x",)]), ("a", 1.0, [(None,), ("x",)]), ("b", float("nan"), [("x",), (None,)]), ("c ", None, None)]
