@@ -67,7 +67,7 @@ def run_daily_load(
     rows.write.partitionBy(DAY_COLUMN).parquet(f"{destination}/data/{LOAD_COLUMN}={load}")
     archived = spark.read.schema(rows.schema).parquet(f"{destination}/data/{LOAD_COLUMN}={load}")
     archive = f"{destination}/_archive/{first_day:%Y%m%d}_{last_day:%Y%m%d}-{uuid.uuid4().hex[:8]}"
-    write_csv(archived.drop(DAY_COLUMN), archive)
+    write_csv(archived.drop(DAY_COLUMN), archive, compression="gzip")
     if first_run and not path_exists(spark, f"{destination}/_sample"):
         # The first run delivered everything from the start day, so its sample comes from the written rows;
         # a retried first run keeps the sample it already wrote.

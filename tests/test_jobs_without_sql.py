@@ -52,6 +52,10 @@ def test_log_level_export_request(spark, sf01, scratch):
     assert folder.rsplit("/", 1)[-1].startswith(f"{request.first_day:%Y%m%d}_{request.last_day:%Y%m%d}-")
     delivered = spark.read.schema(got.schema).option("header", True).options(**READ_EXACT).csv(folder)
     assert Counter(tuple(r) for r in delivered.collect()) == Counter(tuple(r) for r in got.collect())
+    (archive,) = list_files(spark, f"{scratch}/archive")
+    assert {f.split(".", 1)[-1] for f in list_files(spark, archive) if "/part-" in f} == {"csv.gz"}
+    archived = spark.read.schema(got.schema).option("header", True).options(**READ_EXACT).csv(archive)
+    assert Counter(tuple(r) for r in archived.collect()) == Counter(tuple(r) for r in got.collect())
 
 
 def test_conversion_lag_quantiles_within_rank_error(spark, sf01):
