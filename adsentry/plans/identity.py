@@ -172,7 +172,9 @@ def _partner_layout(rows: DataFrame) -> DataFrame:
 def identity_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The partner's 17-column event file: one gzip pipe-separated file named by its last day; returns its rows."""
     folder = output or run_dir(spark, "identity_export")
-    rows = write_table(_partner_layout(_export_rows(Tables(spark, data_dir))), run_dir(spark, "identity_export_rows"))
+    # one task has to read all rows for the file; with equal names next to each other they take the least room
+    layout = _partner_layout(_export_rows(Tables(spark, data_dir))).sortWithinPartitions("campaign_id", "creative_id", "audience_id")
+    rows = write_table(layout, run_dir(spark, "identity_export_rows"), compression="zstd")
     last_day = rows.agg(F.max(F.col("timestamp").cast("date"))).first()[0]
     name = f"{last_day:%Y%m%d}.psv.gz" if last_day else "empty.psv.gz"
     write_single_psv_gzip(rows, folder, name, timestamp_format=FILE_TIME_FORMAT)

@@ -8,7 +8,7 @@ from adsentry.operators.identity import graph_edges, log_devices
 from adsentry.operators.privacy import apply_privacy, truncate_to_hour
 from adsentry.plans import export, identity, marketing
 from adsentry.sources.incremental import DAY_COLUMN, delivered_rows, run_daily_load
-from adsentry.sources.sinks import latest_run, write_single_psv_gzip
+from adsentry.sources.sinks import latest_run, write_single_psv_gzip, write_table
 from adsentry.sources.tables import SCHEMAS, daily_log_scan
 from adsentry.streaming.jobs import _write_batch, read_campaign_day_counts
 
@@ -61,6 +61,18 @@ def test_partner_file_keeps_line_breaks(spark, scratch):
     assert sorted(map(tuple, back.collect()), key=lambda r: r[1]) == rows
 
 
+def test_partner_file_moves_no_rows(spark, scratch):
+    table = write_table(spark.range(1000, numPartitions=4), f"{scratch}/table")
+    context = spark.sparkContext
+    context.setJobGroup(scratch, "one file")
+    try:
+        write_single_psv_gzip(table, f"{scratch}/file", "day.psv.gz")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    jobs = context.statusTracker().getJobIdsForGroup(scratch)
+    assert len(jobs) == 1 and len(context.statusTracker().getJobInfo(jobs[0]).stageIds) == 1
+
+
 def test_fill_rates_read_the_log_once_after_the_device_table(spark, sf01):
     leaves = identity.identity_fill_rates(spark, sf01)._jdf.queryExecution().optimizedPlan().collectLeaves()
     assert sum("auction_id#" in leaves.apply(i).toString() for i in range(leaves.size())) == 1
