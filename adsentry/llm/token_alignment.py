@@ -1,10 +1,9 @@
 """How two tokenizers cut the same texts: aligned token groups and corpus-wide counts of linked token pairs.
 
 Offsets at which tokens of both tokenizers end cut a text into groups; within a group every token
-of the one is linked to every token of the other. A first pass over the texts finds the distinct
-linked pairs and, in each task, the documents that hold them. A minimal perfect hash numbers the pairs, so
-that their counts are plain vectors, summed in a tree. A second pass aligns the texts again and
-looks the counts up.
+of the one is linked to every token of the other. One pass over the texts stores each document's groups
+and linked pairs. Tasks then count the documents that hold each pair. A minimal perfect hash numbers the
+pairs, so that their counts are plain vectors, summed in a tree, and looked up for the stored links.
 """
 
 from __future__ import annotations
@@ -25,14 +24,19 @@ from adsentry.llm.tables import stored
 from adsentry.llm.words import SPACE, range_hashes, text_blocks
 
 #: Bytes of text aligned at once; pieces of this size in characters are encoded in one call.
-BLOCK_BYTES, PIECE_BYTES = 3 << 20, 1 << 15
+BLOCK_BYTES, PIECE_BYTES = 3 << 19, 1 << 15
 #: Pairs whose counts are broadcast at once, some 9 bytes each. More pairs take more passes.
 PAIRS_PER_PASS = 1 << 24
+#: Documents whose links are counted or looked up at once.
+LINK_ROWS = 1000
 #: Partial counts that a task holds before it merges them, length of a piece of a count vector, and vectors summed at once.
 HELD_COUNTS, VECTOR, FAN_IN = 1 << 21, 1 << 16, 8
 B_BITS = 16
 
 ALIGNED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, n_best long, count_sum long, groups_sha256 string"
+LINKED = "doc_id long, n_a long, n_b long, n_groups long, n_links long, groups_sha256 string, links binary"
+#: A linked pair as it is stored: bytes take far less memory in Spark than arrays of numbers.
+LINK = np.dtype([("b", "<u2"), ("a", "<u4")])
 
 _workers: dict[tuple[int, int], Aligner] = {}
 
@@ -106,7 +110,7 @@ class Aligner:
     def _same_bytes(self, raw: bytes, a: np.ndarray, b: np.ndarray) -> bool:
         return all(b"".join(map(table.__getitem__, ids.tolist())) == raw for table, ids in ((self.a_bytes, a), (self.b_bytes, b)))
 
-    def align(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray, with_texts: bool) -> Alignment:
+    def align(self, data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> Alignment:
         """Groups of the stretches data[starts:ends], given in the order of `starts`."""
         out = Alignment(len(starts))
         sizes = ends - starts
@@ -130,12 +134,12 @@ class Aligner:
                     again += [(i, (i + j) // 2), ((i + j) // 2, j)]
             groups = again
         found.sort(key=lambda x: x[0])
-        self._groups(out, sizes, found, with_texts)
+        self._groups(out, sizes, found)
         return out
 
-    def _groups(self, out: Alignment, sizes: np.ndarray, found: list, with_texts: bool) -> None:
+    def _groups(self, out: Alignment, sizes: np.ndarray, found: list) -> None:
         if not found:
-            out.texts = [""] * len(sizes) if with_texts else []
+            out.texts = [""] * len(sizes)
             return
         a, b = (np.concatenate([x[k] for x in found]) for k in (2, 3))
         kept = np.concatenate([np.arange(i, j) for i, j, *_ in found])
@@ -153,20 +157,19 @@ class Aligner:
         wide = np.repeat(n_b, links)
         out.pairs = (a[np.repeat(a_from, links) + nth // wide] << B_BITS) | b[np.repeat(b_from, links) + nth % wide]
         out.pair_first = np.append(0, np.cumsum(out.sums[3]))
-        if with_texts:
-            # both sides' ids in the order of the digest: a group's a tokens, then its b tokens
-            a_at = np.arange(len(a)) + np.repeat(b_from, n_a)
-            b_at = np.arange(len(b)) + np.repeat(a_to, n_b)
-            order = np.empty(len(a) + len(b), dtype=np.int64)
-            order[a_at] = a
-            order[b_at] = b + 2 * len(self.a_bytes)
-            order[a_at[a_to - 1]] += len(self.a_bytes)
-            order[b_at[b_to - 1]] += len(self.b_bytes)
-            names = list(map(self.names.__getitem__, order.tolist()))
-            upto = np.append(0, np.cumsum(out.sums[0] + out.sums[1])).tolist()
-            out.texts = ["".join(names[i:j]) for i, j in zip(upto[:-1], upto[1:])]
-
-    def blocks(self, texts: pa.Array, with_texts: bool = False) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, Alignment]]:
+        # both sides' ids in the order of the digest: a group's a tokens, then its b tokens
+        a_at = np.arange(len(a)) + np.repeat(b_from, n_a)
+        b_at = np.arange(len(b)) + np.repeat(a_to, n_b)
+        order = np.empty(len(a) + len(b), dtype=np.int64)
+        order[a_at] = a
+        order[b_at] = b + 2 * len(self.a_bytes)
+        order[a_at[a_to - 1]] += len(self.a_bytes)
+        order[b_at[b_to - 1]] += len(self.b_bytes)
+        names = list(map(self.names.__getitem__, order.tolist()))
+        upto = np.append(0, np.cumsum(out.sums[0] + out.sums[1])).tolist()
+        out.texts = ["".join(names[i:j]) for i, j in zip(upto[:-1], upto[1:])]
+
+    def blocks(self, texts: pa.Array) -> Iterator[tuple[int, int, np.ndarray, np.ndarray, Alignment]]:
         """For each block of texts: from, to, the stretches in order as numbers of distinct ones, each text's first, and these."""
         for at, to, data, bounds in text_blocks(texts, BLOCK_BYTES):
             data, starts, first = self.stretches(data, bounds)
@@ -177,7 +180,7 @@ class Aligner:
             number = np.empty(len(one), dtype=np.int64)
             number[order] = np.arange(len(one))
             one = one[order]
-            yield at, to, number[which], first, self.align(data, starts[one], ends[one], with_texts)
+            yield at, to, number[which], first, self.align(data, starts[one], ends[one])
 
 
 def _aligner(a_file: bytes, b_file: bytes) -> Aligner:
@@ -187,6 +190,13 @@ def _aligner(a_file: bytes, b_file: bytes) -> Aligner:
     return _workers[key]
 
 
+def _forget_aligners() -> None:
+    """Give back the memory that aligning took, in a worker that goes on with stored links."""
+    _workers.clear()
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
+
+
 def _tokenless(which: np.ndarray, first: np.ndarray, found: Alignment, texts: pa.Array) -> np.ndarray:
     """Texts that have no tokens: empty ones, and those that a tokenizer changes."""
     changed = np.append(0, np.cumsum(~found.valid[which]))
@@ -199,24 +209,58 @@ def _merged(pairs: list[np.ndarray], counts: list[np.ndarray]) -> tuple[np.ndarr
     return keys, np.bincount(at, np.concatenate(counts), len(keys)).astype(np.int64)
 
 
-def pair_counts(docs: DataFrame, a_file: bytes, b_file: bytes) -> DataFrame:
-    """(pair, n): documents that hold each linked pair, one row for each pair and task that meets it."""
+def _packed(pairs: np.ndarray, bounds: np.ndarray) -> pa.BinaryArray:
+    links = np.empty(len(pairs), dtype=LINK)
+    links["a"], links["b"] = pairs >> B_BITS, pairs & ((1 << B_BITS) - 1)
+    offsets = (bounds * LINK.itemsize).astype(np.int32)
+    return pa.BinaryArray.from_buffers(pa.binary(), len(bounds) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(links.tobytes())])
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def linked_documents(docs: DataFrame, a_file: bytes, b_file: bytes) -> DataFrame:
+    """Per row of `docs` (doc_id, text): its tokens, groups and their digest, and all its linked pairs."""
+
+    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = _aligner(a_file, b_file)
+        for batch in batches:
+            for at, to, which, first, found in aligner.blocks(batch.column(1)):
+                none = _tokenless(which, first, found, batch.column(1).slice(at, to - at))
+                sums = [np.diff(np.append(0, np.cumsum(x[which]))[first]) * ~none for x in found.sums]
+                numbers, cuts = which.tolist(), first.tolist()
+                digests = ["" if empty else hashlib.sha256(
+                    "".join(map(found.texts.__getitem__, numbers[i:j]))[:-1].encode()).hexdigest()
+                    for i, j, empty in zip(cuts[:-1], cuts[1:], none.tolist())]
+                used = which[~np.repeat(none, np.diff(first))]
+                n = np.diff(found.pair_first)[used]
+                rows = np.arange(n.sum()) + np.repeat(found.pair_first[used] - (np.cumsum(n) - n), n)
+                links = _packed(found.pairs[rows], np.append(0, np.cumsum(sums[3])))
+                yield pa.record_batch([batch.column(0).slice(at, to - at), *map(pa.array, sums), pa.array(digests, pa.string()), links],
+                                      ["doc_id", "n_a", "n_b", "n_groups", "n_links", "groups_sha256", "links"])
+
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, LINKED)
+
+
+def _link_blocks(links: pa.BinaryArray) -> Iterator[tuple[int, np.ndarray, np.ndarray, np.ndarray]]:
+    """For each block of rows: the first one, the distinct pairs, each link as a number of one, and the bounds of each row's links."""
+    for at in range(0, len(links), LINK_ROWS):
+        rows = links.slice(at, LINK_ROWS)
+        cuts = np.append(0, np.cumsum(pc.binary_length(rows).to_numpy().astype(np.int64))) // LINK.itemsize
+        found = np.frombuffer(b"".join(rows.to_pylist()), dtype=LINK)
+        pairs = pa.array((found["a"].astype(np.int64) << B_BITS) | found["b"]).dictionary_encode()
+        yield at, pairs.dictionary.to_numpy(), pairs.indices.to_numpy(), cuts
+
+
+def pair_counts(linked: DataFrame) -> DataFrame:
+    """(pair, n): rows of `linked` that hold each linked pair, one row for each pair and task that meets it."""
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _forget_aligners()
         pairs, counts = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
         for batch in batches:
-            for at, to, which, first, found in aligner.blocks(batch.column(0)):
-                text = np.repeat(np.arange(to - at), np.diff(first))
-                use = ~_tokenless(which, first, found, batch.column(0).slice(at, to - at))[text]
-                held = np.unique(text[use] * len(found.valid) + which[use])
-                text, stretch = held // len(found.valid), held % len(found.valid)
-                n = np.diff(found.pair_first)[stretch]
-                rows = np.arange(n.sum()) + np.repeat(found.pair_first[stretch] - (np.cumsum(n) - n), n)
-                distinct, number = np.unique(found.pairs, return_inverse=True)
-                in_text = np.unique(np.repeat(text, n) * len(distinct) + number[rows])
+            for _, distinct, number, cuts in _link_blocks(batch.column(0)):
+                row = np.repeat(np.arange(len(cuts) - 1), np.diff(cuts))
+                in_row = pc.unique(pa.array(row * len(distinct) + number)).to_numpy()
                 pairs.append(distinct)
-                counts.append(np.bincount(in_text % max(1, len(distinct)), minlength=len(distinct)))
+                counts.append(np.bincount(in_row % max(1, len(distinct)), minlength=len(distinct)))
                 if sum(map(len, pairs)) > HELD_COUNTS:
                     keys, sums = _merged(pairs, counts)
                     pairs, counts = [keys], [sums]
@@ -224,9 +268,9 @@ def pair_counts(docs: DataFrame, a_file: bytes, b_file: bytes) -> DataFrame:
                         yield pa.record_batch({"pair": keys, "n": sums})
                         pairs, counts = [keys[:0]], [sums[:0]]
         keys, sums = _merged(pairs, counts)
-        yield pa.record_batch({"pair": keys[sums > 0], "n": sums[sums > 0]})
+        yield pa.record_batch({"pair": keys, "n": sums})
 
-    return docs.select("text").mapInArrow(count, "pair long, n long")
+    return linked.select("links").mapInArrow(count, "pair long, n long")
 
 
 def _summed(table: pa.Table) -> pa.Table:
@@ -287,26 +331,19 @@ class PairTable:
         return np.where(here, self.counts[at].astype(np.int64), 0), here & self.best[at]
 
 
-def _aligned(docs: DataFrame, a_file: bytes, b_file: bytes, table: PairTable) -> DataFrame:
-    shared = docs.sparkSession.sparkContext.broadcast(table)
+def _with_counts(linked: DataFrame, table: PairTable) -> DataFrame:
+    shared = linked.sparkSession.sparkContext.broadcast(table)
 
-    def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        aligner, table = _aligner(a_file, b_file), shared.value
+    def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table = shared.value
         for batch in batches:
-            for at, to, which, first, found in aligner.blocks(batch.column(1), with_texts=True):
-                none = _tokenless(which, first, found, batch.column(1).slice(at, to - at))
-                distinct, number = np.unique(found.pairs, return_inverse=True)
-                counts, best = (x[number] for x in table.look_up(distinct))
-                per_stretch = [*found.sums, *(np.diff(np.append(0, np.cumsum(x, dtype=np.int64))[found.pair_first]) for x in (best, counts))]
-                sums = [np.diff(np.append(0, np.cumsum(x[which]))[first]) * ~none for x in per_stretch]
-                numbers, cuts = which.tolist(), first.tolist()
-                digests = ["" if empty else hashlib.sha256(
-                    "".join(map(found.texts.__getitem__, numbers[i:j]))[:-1].encode()).hexdigest()
-                    for i, j, empty in zip(cuts[:-1], cuts[1:], none.tolist())]
-                yield pa.record_batch([batch.column(0).slice(at, to - at), *map(pa.array, sums), pa.array(digests, pa.string())],
+            for at, distinct, number, cuts in _link_blocks(batch.column(6)):
+                counts, best = (np.diff(np.append(0, np.cumsum(x[number], dtype=np.int64))[cuts]) for x in table.look_up(distinct))
+                rows = batch.slice(at, len(cuts) - 1)
+                yield pa.record_batch([*rows.columns[:5], pa.array(best), pa.array(counts), rows.column(5)],
                                       ["doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(align, ALIGNED)
+    return linked.mapInArrow(look_up, ALIGNED)
 
 
 def align_tokenizers(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
@@ -318,12 +355,13 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
     empty, or that a tokenizer changes, has no tokens: zeros and an empty digest. Repeated rows are
     documents of their own. No rows in, none out.
 
-    Counts are broadcast for up to `PAIRS_PER_PASS` pairs, and texts are aligned once for each such
-    part. The vocabularies bound the number of pairs, and so of parts, at any size of corpus.
+    Texts are aligned once. Counts are broadcast for up to `PAIRS_PER_PASS` pairs, and the stored links are
+    read once for each such part. The vocabularies bound the number of pairs, and so of parts, at any size of corpus.
     """
     with open(a_file, "rb") as a, open(b_file, "rb") as b:
         files = a.read(), b.read()
-    partial = stored(pair_counts(docs, *files), "token_alignment")
+    linked = stored(linked_documents(docs, *files), "token_alignment")
+    partial = stored(pair_counts(linked), "token_alignment")
     pairs = stored(partial.select("pair").distinct(), "token_alignment")
     rows = partial.count()
     by_a = pairs.groupBy(F.shiftright("pair", B_BITS).alias("a")).count().orderBy("a").toPandas()
@@ -338,7 +376,7 @@ def align_tokenizers(docs: DataFrame, a_file: str, b_file: str) -> DataFrame:
         keys = np.asarray(pairs.filter(inside).toArrow()["pair"], dtype=np.int64)
         number = PerfectHash(keys)
         counts = count_vector(partial.filter(inside), number, max(1, rows // max(1, int(total.iloc[-1]) if len(total) else 1)))
-        one = _aligned(docs, *files, PairTable(keys, number, counts))
+        one = _with_counts(linked, PairTable(keys, number, counts))
         found = one if found is None else found.unionByName(one)
         n_parts += 1
     if n_parts == 1:

@@ -73,6 +73,19 @@ def test_equals_whole_texts(spark, documents, monkeypatch, pairs_per_pass):
     assert Counter(map(tuple, got)) == Counter(want)
 
 
+def test_texts_are_encoded_once(spark, documents, scratch):
+    docs = documents.select("doc_id", "text").limit(20)
+    calls = spark.sparkContext.accumulator(0)
+
+    def seen(batches):
+        for batch in batches:
+            calls.add(batch.num_rows)
+            yield batch
+
+    rows = token_alignment.align_tokenizers(docs.mapInArrow(seen, docs.schema), *files()).collect()
+    assert len(rows) == calls.value == 20
+
+
 def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert token_alignment.align_tokenizers(docs, *files()).collect() == []
