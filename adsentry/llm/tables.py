@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from adsentry.session import run_dir
 
 #: Most rows that `in_cells` ever broadcasts.
-CELLS = 1 << 19
+CELL_ROWS = 1 << 19
 
 
 def stored(df: DataFrame, job: str) -> DataFrame:
@@ -21,12 +21,16 @@ def stored(df: DataFrame, job: str) -> DataFrame:
 def in_cells(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
     """Drop most rows of `df` whose long `column` isn't among `keys`, without moving `df`.
 
-    Keys are folded into `CELLS` cells, so at most that many rows are broadcast whatever the
-    number of keys. Rows that share a cell with a key stay: an exact join has to follow.
+    Keys are hashed into 64 cells for each of `CELL_ROWS` rows, one bit a cell, so at most that many rows are
+    broadcast whatever the number of keys. Rows that share a cell with a key stay: an exact join has to follow.
     """
-    cell = lambda name: F.col(name).bitwiseAND(F.lit(CELLS - 1))
-    hit = keys.select(cell(key).cast("int").alias("_cell")).distinct()
-    return df.join(F.broadcast(hit), cell(column).cast("int") == F.col("_cell"), "left_semi")
+    # ids can be numbers in a row or have equal low bits, so cells are taken from a hash
+    cells = lambda name: F.xxhash64(F.col(name))
+    group = lambda name: cells(name).bitwiseAND(F.lit(CELL_ROWS - 1)).cast("int")
+    bit = lambda name: F.shiftrightunsigned(cells(name), 58).cast("int")
+    hit = keys.groupBy(group(key).alias("_cells")).agg(
+        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), bit(key))).alias("_hit"))
+    return df.join(F.broadcast(hit), (group(column) == F.col("_cells")) & (F.getbit("_hit", bit(column)) == 1), "left_semi")
 
 
 def unused_name(df: DataFrame, name: str) -> str:
