@@ -8,9 +8,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from adsentry.llm.tables import stored, unused_name
+from adsentry.llm.tables import numbered, stored, unused_name, with_marks
 
-#: Most copies of a document, and of a source's size.
+#: Most copies of a document, and of a source's size. Marks of rows, which carry the copies, end at 3.
 MOST_COPIES = 3
 #: Documents that one task balances at once.
 BLOCK_DOCUMENTS = 20_000
@@ -131,10 +131,11 @@ def mix_sources(docs: DataFrame, seed: int = 1) -> DataFrame:
 def mixed_documents(docs: DataFrame, seed: int = 1) -> DataFrame:
     """`docs`, all columns, each row as often as the mix takes it; see `mix_sources`."""
     row, copies = unused_name(docs, "row"), unused_name(docs, "copies")
-    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), "mixing")
+    keyed = numbered(docs, row, "mixing")
     taken = _sampled(keyed.select(F.col(row).alias("row"), "doc_id", "text", "source"), seed).filter(
         "copies > 0").select(F.col("row").alias(row), F.col("copies").alias(copies))
-    return keyed.join(taken, row).withColumn(copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
+    return with_marks(keyed, row, taken, copies, "mixing").filter(F.col(copies) > 0).withColumn(
+        copies, F.explode(F.sequence(F.lit(1), F.col(copies)))).select(*docs.columns)
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from adsentry.llm.linking import alike_in_block, block_pairs, link_groups, shared_buckets, with_texts
-from adsentry.llm.tables import in_cells, stored, unused_name
+from adsentry.llm.tables import in_cells, numbered, stored, unused_name, with_marks
 from adsentry.llm.words import WordBlock, distinct, mix, word_blocks
 
 SHINGLE_WORDS = 5
@@ -206,8 +206,8 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
     are no copies of each other, but of the rows that give one doc_id such a text one stays.
     """
     job = "near_documents"
-    row = unused_name(docs, "row")
-    keyed = stored(docs.withColumn(row, F.monotonically_increasing_id()), job)
+    row, rejected = unused_name(docs, "row"), unused_name(docs, "rejected")
+    keyed = numbered(docs, row, job)
     classes = near_duplicates(keyed.select(F.col(row).alias("doc_id"), "text")).select(
         F.col("doc_id").alias("row"), "class_id")
     blank = ~F.coalesce("text", F.lit("")).rlike(r"[^\x20\x09-\x0D]")
@@ -217,8 +217,8 @@ def distinct_documents(docs: DataFrame) -> DataFrame:
         "class_id", F.when(F.col("blank_id").isNull(), F.col("class_id"))), job)
     first = placed.groupBy("blank_id", "class_id").agg(
         F.min(F.struct(F.col("id").isNull(), "id", "order", "row")).getField("row").alias("row"))
-    rejected = stored(placed.select("row").join(first, "row", "left_anti").withColumnRenamed("row", row), job)
-    return keyed.join(rejected, row, "left_anti").select(*docs.columns)
+    others = placed.join(first, "row", "left_anti").select(F.col("row").alias(row), F.lit(1).alias(rejected))
+    return with_marks(keyed, row, others, rejected, job).filter(F.col(rejected) == 0).select(*docs.columns)
 
 
 def near_document_classes(spark: SparkSession, data_dir: str) -> DataFrame:
