@@ -40,9 +40,11 @@ def _pairs_left(grouped: DataFrame) -> DataFrame:
 
 
 def with_texts(pairs: DataFrame, bodies: DataFrame) -> DataFrame:
-    """`pairs` (a, b) with the texts of both sides from `bodies` (id, text); few other texts are moved."""
-    side = lambda name: in_cells(bodies, "id", pairs, name).select(F.col("id").alias(name), F.col("text").alias(f"text_{name}"))
-    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", "text_a", "text_b")
+    """`pairs` (a, b) with the columns of both sides from `bodies` (id, text and others), as text_a and text_b; few other texts are moved."""
+    columns = [c for c in bodies.columns if c != "id"]
+    side = lambda name: in_cells(bodies, "id", pairs, name).select(
+        F.col("id").alias(name), *[F.col(c).alias(f"{c}_{name}") for c in columns])
+    return pairs.join(side("b"), "b").join(side("a"), "a").select("a", "b", *[f"{c}_{name}" for c in columns for name in "ab"])
 
 
 def block_pairs(members: DataFrame, large: DataFrame, bodies: DataFrame) -> DataFrame:

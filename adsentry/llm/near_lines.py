@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from adsentry.llm.linking import alike_in_block, block_pairs, link_groups, shared_buckets, with_texts
 from adsentry.llm.tables import stored, unused_name
-from adsentry.llm.words import distinct, mix, range_hashes, text_blocks
+from adsentry.llm.words import distinct, mix, text_blocks
 
 SHINGLE_CHARS = 8
 SIMILARITY = 0.8
@@ -20,22 +20,44 @@ BANDS, MINIMA = 8, 3
 #: Shingles are told apart by this many bits of their hashes; the line's number in its block stands above them.
 HASH_BITS = np.uint64(44)
 _HASH = (np.uint64(1) << HASH_BITS) - np.uint64(1)
+#: Bytes of lines worked on at once: their hashes should fit into a processor's cache.
+BLOCK_BYTES = 1 << 18
+#: Pairs of lines compared at once.
+PAIRS_AT_ONCE = 250
+_BASE = np.uint64(0x9E3779B97F4A7C15)
+_FACTORS = [(step, np.uint64(pow(int(_BASE), step, 1 << 64))) for step in (1, 2, 4)]
+#: Stands for what a short line lacks; above all code points.
+_NO_CHARACTER = np.uint64(1 << 21)
 
 
-def _shingle_sets(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-    """Sorted keys, line number and hash, of the distinct runs of 8 characters of each line of a block.
+def _shingles(data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Keys, line number and hash, of all runs of 8 characters of each line of a block.
 
     A shorter line has one shingle, itself. No line is empty.
     """
-    is_start = (data & 0xC0) != 0x80
-    is_start[bounds[:-1]] = True
-    starts = np.flatnonzero(is_start)
-    first = np.searchsorted(starts, bounds)
-    runs = np.maximum(np.diff(first) - SHINGLE_CHARS + 1, 1)
-    line = np.repeat(np.arange(len(runs)), runs)
-    at = np.arange(len(line)) + (first[:-1] - np.cumsum(runs) + runs)[line]
-    ends = np.append(starts, len(data))[np.minimum(at + SHINGLE_CHARS, first[1:][line])]
-    return distinct((line.astype(np.uint64) << HASH_BITS) | (range_hashes(data, starts[at], ends) & _HASH))
+    chars = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), dtype=np.uint32)
+    first = bounds if len(chars) == len(data) else np.append(0, np.cumsum((data & 0xC0) != 0x80))[bounds]
+    size = np.diff(first)
+    # runs of 2, 4 and 8 characters, each from two of half the length
+    runs = np.zeros(len(chars) + SHINGLE_CHARS - 1, dtype=np.uint64)
+    runs[: len(chars)] = chars
+    for step, factor in _FACTORS:
+        longer = runs[:-step] * factor
+        longer += runs[step:]
+        runs = longer
+    short = np.flatnonzero(size < SHINGLE_CHARS)
+    whole = np.zeros(len(short), dtype=np.uint64)
+    for k in range(SHINGLE_CHARS):
+        inside = k < size[short]
+        whole = whole * _BASE + np.where(inside, chars[np.where(inside, first[short] + k, 0)], _NO_CHARACTER)
+    runs[first[short]] = whole
+    keys = mix(runs)
+    keys &= _HASH
+    keys |= np.repeat(np.arange(len(size), dtype=np.uint64) << HASH_BITS, size)
+    in_line = np.ones(len(keys), dtype=bool)
+    for k in range(1, SHINGLE_CHARS):
+        in_line[(first[1:] - k)[size > k]] = False
+    return keys[in_line]
 
 
 def _bands(keys: np.ndarray, lines: int) -> np.ndarray:
@@ -60,30 +82,36 @@ def _bands(keys: np.ndarray, lines: int) -> np.ndarray:
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        for at, to, data, bounds in text_blocks(batch.column(1)):
-            bands = _bands(_shingle_sets(data, bounds), to - at)
+        for at, to, data, bounds in text_blocks(batch.column(1), BLOCK_BYTES):
+            keys = distinct(_shingles(data, bounds))
+            bands = _bands(keys, to - at)
             lists = pa.ListArray.from_arrays(pa.array(np.arange(0, bands.size + 1, BANDS), pa.int32()), pa.array(bands.ravel()))
+            size = pa.array(np.bincount((keys >> HASH_BITS).astype(np.int64)))
             part = batch.slice(at, to - at)
-            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), lists], ["id", "text", "bands"])
+            yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), size, lists], ["id", "text", "size", "bands"])
 
 
 def _keep_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Pairs (a, b) whose sets of shingles have a Jaccard similarity of 0.8 or more."""
     for batch in batches:
-        for at in range(0, batch.num_rows, 1000):
-            part = batch.slice(at, 1000)
-            sets = []
-            for column in (2, 3):
+        for at in range(0, batch.num_rows, PAIRS_AT_ONCE):
+            part = batch.slice(at, PAIRS_AT_ONCE)
+            sides = []
+            for side, column in enumerate((2, 3)):
                 ((_, _, data, bounds),) = text_blocks(part.column(column), block_bytes=1 << 62)
-                sets.append(_shingle_sets(data, bounds))
-            count = lambda keys: np.bincount((keys >> HASH_BITS).astype(np.int64), minlength=part.num_rows)
-            shared = count(np.intersect1d(*sets, assume_unique=True))
-            alike = shared >= SIMILARITY * (count(sets[0]) + count(sets[1]) - shared) - 1e-9
+                sides.append(_shingles(data, bounds) << np.uint64(1) | np.uint64(side))
+            # a shingle of both lines stands there twice in a row, and only the last bit differs
+            found = distinct(np.concatenate(sides))
+            both = found[1:][(found[1:] ^ found[:-1]) == 1]
+            total, shared = (np.bincount((keys >> (HASH_BITS + np.uint64(1))).astype(np.int64), minlength=part.num_rows)
+                             for keys in (found, both))
+            alike = shared >= SIMILARITY * (total - shared) - 1e-9
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(1)], ["a", "b"]).filter(pa.array(alike))
 
 
 def _occurrences(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    keys = [_shingle_sets(data, bounds) + (np.uint64(at) << HASH_BITS) for at, _, data, bounds in text_blocks(texts)]
+    blocks = text_blocks(texts, BLOCK_BYTES)
+    keys = [distinct(_shingles(data, bounds)) + (np.uint64(at) << HASH_BITS) for at, _, data, bounds in blocks]
     found = np.concatenate(keys)
     return (found >> HASH_BITS).astype(np.int64), found & _HASH, np.ones(len(found))
 
@@ -105,15 +133,17 @@ def near_duplicate_lines(docs: DataFrame) -> DataFrame:
     job = "near_lines"
     lines = _lines(docs)
     # equal lines are signed once, and only texts are stored: sets of shingles take many times their space
-    signed = stored(lines.select("id", "line").distinct().mapInArrow(_sign, "id long, text string, bands array<long>"), job)
+    signed = stored(lines.select("id", "line").distinct().mapInArrow(_sign, "id long, text string, size long, bands array<long>"), job)
     buckets = shared_buckets(signed.select("id", F.explode("bands").alias("bucket")), job)
-    texts = stored(signed.select("id", "text").join(buckets.select("id").distinct(), "id", "left_semi"), job)
+    texts = stored(signed.drop("bands").join(buckets.select("id").distinct(), "id", "left_semi"), job)
 
     def similar(pairs: DataFrame) -> DataFrame:
-        return with_texts(pairs, texts).mapInArrow(_keep_similar, "a long, b long")
+        # sets whose sizes differ by more can't reach the similarity, whatever they share
+        near = with_texts(pairs, texts).filter(F.least("size_a", "size_b") >= SIMILARITY * F.greatest("size_a", "size_b") - 1e-9)
+        return near.select("a", "b", "text_a", "text_b").mapInArrow(_keep_similar, "a long, b long")
 
     def similar_in_blocks(members: DataFrame, large: DataFrame) -> DataFrame:
-        return block_pairs(members, large, texts).groupBy("bucket", "i", "j").applyInArrow(
+        return block_pairs(members, large, texts.drop("size")).groupBy("bucket", "i", "j").applyInArrow(
             alike_in_block(_occurrences, SIMILARITY), "a long, b long")
 
     roots = link_groups(buckets, similar, similar_in_blocks, job)

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from adsentry.llm import linking
+from adsentry.llm import linking, near_lines
 from adsentry.llm.near_documents import near_duplicates
 from adsentry.llm.near_lines import drop_lines, near_duplicate_lines
 
@@ -133,6 +133,17 @@ def test_near_lines_match_brute_force(spark):
     assert left == {999: None} | {d: "\n".join(kept(d)) for d in range(len(lines) // 5)}
 
 
+def test_lines_are_signed_with_the_size_of_their_shingle_set():
+    """Sizes let pairs that can't be similar be left out before their texts are compared."""
+    draw = random.Random(7)
+    lines = ["".join(draw.choices("abé漢😀 ", k=draw.choice([1, 2, 7, 8, 9, 10, 40]))) for _ in range(2000)] + ["x " * 30_000]
+    sets = [{line[i : i + 8] for i in range(max(1, len(line) - 7))} for line in lines]
+    (signed,) = near_lines._sign([pa.record_batch({"id": pa.array(range(len(lines))), "text": pa.array(lines)})])
+    assert signed["size"].to_pylist() == [len(s) for s in sets]
+    bands = {}
+    assert all(bands.setdefault(line, band) == band for line, band in zip(lines, signed["bands"].to_pylist()))
+
+
 @pytest.mark.parametrize("empty", [False, True])
 def test_near_lines_with_odd_rows(odd_docs, empty):
     rows = near_duplicate_lines(odd_docs.limit(0) if empty else odd_docs).collect()
